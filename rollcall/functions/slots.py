@@ -55,7 +55,11 @@ def slot_of(ts: Column | str, slots=CLASS_SLOTS, otherwise: int | None = None) -
 
 
 def slot_start(session_date: Column | str, slot: Column | str, slots=CLASS_SLOTS) -> Column:
-    """Wall-clock start of ``slot`` on ``session_date`` as a ``timestamp_ntz``."""
+    """Start of ``slot`` on ``session_date`` as a ``timestamp``, increasing with (date, slot).
+
+    Used as the event-time column of streaming deduplication, which needs a
+    ``timestamp``; only its order matters.
+    """
     starts = F.create_map(*[x for s, a, _ in check_slots(slots) for x in (F.lit(s), F.lit(a))])
-    day = as_column(session_date).cast("timestamp_ntz")
-    return F.timestampadd("MICROSECOND", F.element_at(starts, as_column(slot)), day)
+    midnight = F.unix_micros(F.to_timestamp(as_column(session_date)))
+    return F.timestamp_micros(midnight + F.element_at(starts, as_column(slot)))
