@@ -1,50 +1,32 @@
 """Face identity: the enrolment gallery, matching sightings to it, and gallery audits.
 
-Embeddings are ``array<float>`` columns and distances are Spark higher-order
-functions, so matching runs in the JVM with no Python per row. The gallery
-(one row per enrolled student) is the small side of every match: it is
-broadcast only after its row count is checked against a bound, and the
-sightings stream past it without a shuffle until the final per-sighting
-aggregate.
+The gallery (one row per enrolled student) is the small side of every
+match: it is counted against a bound, then broadcast, and the distance work
+runs per Arrow batch with NumPy (see ``facematch``), so sightings stream
+past it without a shuffle. The one shuffle of a match is the final
+deduplication of re-sent sightings, on small label rows.
 """
 
 from __future__ import annotations
 
-import random
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions import euclidean_distance, valid_embedding
+from rollcall.operators.facematch import (
+    MAX_BROADCAST_GALLERY,
+    GalleryTooLarge,
+    broadcast_gallery,
+    close_pairs,
+    lsh_batches,
+    lsh_planes,
+    match_batches,
+)
 from rollcall.sources.tables import scratch_root
 
 UNKNOWN = "Unknown"
 # Euclidean distance at or under which two face embeddings are one person.
 DEFAULT_TOLERANCE = 0.6
-# Largest gallery broadcast to every task: 200,000 students of 128 floats is
-# about 100 MB, a campus far larger than any single university.
-MAX_BROADCAST_GALLERY = 200_000
-
-
-class GalleryTooLarge(ValueError):
-    """Raised when a gallery exceeds the broadcast bound of exact matching."""
-
-
-def checked_broadcast(gallery: DataFrame, max_rows: int = MAX_BROADCAST_GALLERY) -> DataFrame:
-    """Broadcast ``gallery`` after proving its size: one count, then a broadcast hint.
-
-    Exact first-match compares every sighting with every gallery entry, so
-    it needs the gallery beside each sighting partition. Beyond ``max_rows``
-    use ``approximate_match``, whose hash join shuffles both sides.
-    """
-    n = gallery.count()
-    if n > max_rows:
-        raise GalleryTooLarge(
-            f"gallery has {n} entries, over the broadcast bound of {max_rows}; use approximate_match"
-        )
-    return F.broadcast(gallery)
-
 
 def valid_templates(templates: DataFrame) -> DataFrame:
     """Templates whose embedding is complete: non-NULL, 128 values, no NULL value."""
@@ -69,11 +51,21 @@ def enrol_gallery(templates: DataFrame) -> DataFrame:
     )
 
 
-def _gallery_side(gallery: DataFrame) -> DataFrame:
-    return gallery.select(
-        F.col("student_id").alias("g_student"),
-        F.col("enrol_order").alias("g_order"),
-        F.col("embedding").alias("g_embedding"),
+def label_sightings(
+    sightings: DataFrame,
+    gallery: DataFrame,
+    tolerance: float = DEFAULT_TOLERANCE,
+    rule: str = "first",
+    max_gallery: int = MAX_BROADCAST_GALLERY,
+) -> DataFrame:
+    """Label every sighting row (copies included): (sighting_id, ts, confirmed, student_id, distance).
+
+    Narrow: no shuffle, so it serves batch and streaming alike.
+    """
+    bc = broadcast_gallery(gallery, max_rows=max_gallery)
+    schema = "sighting_id bigint, ts timestamp_ntz, confirmed boolean, student_id string, distance double"
+    return sightings.select("sighting_id", "ts", "confirmed", "embedding").mapInPandas(
+        match_batches(bc, tolerance, rule, UNKNOWN, ["sighting_id", "ts", "confirmed"]), schema
     )
 
 
@@ -88,39 +80,21 @@ def match_identity(
 
     ``rule="first"`` takes the matching entry earliest in enrolment order
     (ties: smaller student id), as the capture desk does; ``rule="nearest"``
-    takes the closest (ties: enrolment order, then student id) and adds its
-    ``distance``. An entry matches when its distance is at most
-    ``tolerance``; a sighting with an incomplete embedding matches nothing.
-
-    Plan: sightings left-join the checked broadcast gallery on the distance
-    condition (no shuffle), then one partial aggregate per sighting id both
-    picks the match and folds re-sent copies of a sighting together.
+    takes the closest (ties: enrolment order, then student id) and keeps its
+    ``distance``. An entry matches when its Euclidean distance, in double
+    precision, is at most ``tolerance``; a sighting with a NULL, short or
+    NULL-holding embedding matches nothing.
+
+    Plan: a narrow labelling pass against the broadcast gallery, then one
+    deduplication by sighting id over the small label rows, which folds
+    re-sent copies (identical rows) together.
     Returns (sighting_id, ts, confirmed, student_id[, distance]).
     """
-    g = checked_broadcast(_gallery_side(gallery), max_gallery)
-    s = sightings.select("sighting_id", "ts", "confirmed", "embedding")
-    dist = euclidean_distance(s.embedding, g.g_embedding)
-    pairs = s.join(g, valid_embedding(s.embedding) & (dist <= tolerance), "left").withColumn(
-        "d", F.when(F.col("g_student").isNotNull(), dist)
-    )
-    if rule == "first":
-        best = F.min(F.struct("g_order", "g_student", "d"))
-    elif rule == "nearest":
-        best = F.min(F.struct("d", "g_order", "g_student"))
-    else:
-        raise ValueError(f"unknown rule {rule!r}")
-    out = pairs.groupBy("sighting_id").agg(
-        F.first("ts").alias("ts"), F.first("confirmed").alias("confirmed"), best.alias("best")
-    )
-    cols = [
-        "sighting_id",
-        "ts",
-        "confirmed",
-        F.coalesce(F.col("best.g_student"), F.lit(UNKNOWN)).alias("student_id"),
-    ]
+    labelled = label_sightings(sightings, gallery, tolerance, rule, max_gallery).dropDuplicates(["sighting_id"])
+    cols = ["sighting_id", "ts", "confirmed", "student_id"]
     if rule == "nearest":
-        cols.append(F.col("best.d").alias("distance"))
-    return out.select(*cols)
+        cols.append("distance")
+    return labelled.select(*cols)
 
 
 def confirmed_checkins(matches: DataFrame) -> DataFrame:
@@ -133,30 +107,6 @@ def confirmed_checkins(matches: DataFrame) -> DataFrame:
 # --- approximate matching for large galleries ------------------------------------
 
 
-def _projections(dim: int, n_tables: int, n_bits: int, bucket: float, seed: int):
-    rnd = random.Random(seed)
-    return [
-        [([rnd.gauss(0.0, 1.0) for _ in range(dim)], rnd.uniform(0.0, bucket)) for _ in range(n_bits)]
-        for _ in range(n_tables)
-    ]
-
-
-def _lsh_keys(emb: F.Column, planes, bucket: float) -> F.Column:
-    """Array of (table, key) hash keys, one per table; a key is ``n_bits`` bucket numbers."""
-    tables = []
-    for t, bits in enumerate(planes):
-        parts = []
-        for vec, offset in bits:
-            dot = F.aggregate(
-                F.zip_with(emb, F.array(*[F.lit(v) for v in vec]), lambda x, y: x.cast("double") * y),
-                F.lit(0.0).cast("double"),
-                lambda a, b: a + b,
-            )
-            parts.append(F.floor((dot + F.lit(offset)) / F.lit(bucket)))
-        tables.append(F.struct(F.lit(t).alias("t"), F.concat_ws(":", *parts).alias("k")))
-    return F.array(*tables)
-
-
 def approximate_match(
     sightings: DataFrame,
     gallery: DataFrame,
@@ -169,53 +119,50 @@ def approximate_match(
 ) -> DataFrame:
     """Nearest-face labels through a locality-sensitive hash join: (sighting_id, student_id).
 
-    Each embedding gets ``n_tables`` keys, each the bucket numbers of
-    ``n_bits`` random projections of width ``bucket``. Sightings and gallery
-    are equi-joined on (table, key), so both sides shuffle and neither is
-    broadcast; only pairs sharing a key have their exact distance computed.
-    A returned student is always within ``tolerance``. A true nearest match
-    at distance 0.35 shares some key with probability above 99.8 percent
-    with the defaults; the rest are reported ``Unknown``.
+    For galleries too large to broadcast. Each embedding gets ``n_tables``
+    hash keys, each the bucket numbers of ``n_bits`` random projections of
+    width ``bucket`` (computed per Arrow batch). Sightings and gallery are
+    equi-joined on (table, key), so both sides shuffle and neither is
+    broadcast; only pairs sharing a key have their exact distance computed,
+    and only those within ``tolerance`` are kept. A true match at distance
+    0.35 shares a key with probability above 99.8 percent with the
+    defaults; a sighting whose match is missed may get the next-nearest
+    student within tolerance, or ``Unknown``.
     """
-    planes = _projections(dim, n_tables, n_bits, bucket, seed)
-    s = (
-        sightings.select("sighting_id", "embedding")
-        .dropDuplicates(["sighting_id"])
-        .where(valid_embedding("embedding", dim))
-    )
-    g = gallery.select(
-        F.col("student_id").alias("g_student"), F.col("enrol_order").alias("g_order"), F.col("embedding").alias("g_emb")
+    planes, offsets = lsh_planes(dim, n_tables, n_bits, bucket, seed)
+    schema_s = "sighting_id bigint, t int, h string"
+    schema_g = "student_id string, t int, h string"
+    s = sightings.select("sighting_id", "embedding").dropDuplicates(["sighting_id"])
+    sk = s.mapInPandas(lsh_batches("sighting_id", planes, offsets, bucket, n_tables, n_bits, dim), schema_s)
+    gk = gallery.select("student_id", "embedding").mapInPandas(
+        lsh_batches("student_id", planes, offsets, bucket, n_tables, n_bits, dim), schema_g
     )
-    sk = s.select("sighting_id", "embedding", F.explode(_lsh_keys(F.col("embedding"), planes, bucket)).alias("h"))
-    gk = g.select("*", F.explode(_lsh_keys(F.col("g_emb"), planes, bucket)).alias("h"))
-    cand = (
-        sk.join(gk, (sk.h.t == gk.h.t) & (sk.h.k == gk.h.k))
-        .select("sighting_id", "embedding", "g_student", "g_order", "g_emb")
-        .dropDuplicates(["sighting_id", "g_student"])
-        .withColumn("d", euclidean_distance("embedding", "g_emb"))
+    cand = sk.join(gk, ["t", "h"]).select("sighting_id", "student_id").distinct()
+    emb_s = s.select("sighting_id", F.col("embedding").alias("es"))
+    emb_g = gallery.select("student_id", "enrol_order", F.col("embedding").alias("eg"))
+    scored = (
+        cand.join(emb_s, "sighting_id").join(emb_g, "student_id")
+        .withColumn("d", euclidean_distance("es", "eg"))
         .where(F.col("d") <= tolerance)
     )
-    best = cand.groupBy("sighting_id").agg(F.min(F.struct("d", "g_order", "g_student")).alias("b"))
-    ids = sightings.select("sighting_id").distinct()
-    return ids.join(best, "sighting_id", "left").select(
-        "sighting_id", F.coalesce(F.col("b.g_student"), F.lit(UNKNOWN)).alias("student_id")
+    best = scored.groupBy("sighting_id").agg(F.min(F.struct("d", "enrol_order", "student_id")).alias("b"))
+    return s.select("sighting_id").join(best, "sighting_id", "left").select(
+        "sighting_id", F.coalesce(F.col("b.student_id"), F.lit(UNKNOWN)).alias("student_id")
     )
 
 
 # --- gallery audits ----------------------------------------------------------------
 
 
-def _self_pairs(gallery: DataFrame, max_gallery: int, within: float | None) -> DataFrame:
-    """Ordered pairs of distinct gallery students with their distance (within ``within`` if given)."""
-    a = gallery.select(F.col("student_id").alias("a"), F.col("embedding").alias("ea"))
-    b = checked_broadcast(
-        gallery.select(F.col("student_id").alias("b"), F.col("embedding").alias("eb")), max_gallery
-    )
-    d = euclidean_distance("ea", "eb")
-    cond = F.col("a") != F.col("b")
-    if within is not None:
-        cond = cond & (d <= within)
-    return a.join(b, cond).select("a", "b", d.alias("d"))
+def _self_pairs(gallery: DataFrame, max_gallery: int, within: float | None, nearest_only: bool = False) -> DataFrame:
+    """(a, b, d): gallery students against the broadcast gallery, self excluded.
+
+    All pairs within ``within``, or with ``nearest_only`` each student's
+    nearest other student.
+    """
+    bc = broadcast_gallery(gallery, max_rows=max_gallery)
+    pairs = close_pairs(gallery, "student_id", bc, within, exclude_same=True, nearest_only=nearest_only)
+    return pairs.select(F.col("student_id").alias("a"), F.col("other").alias("b"), "d")
 
 
 def lookalike_groups(
@@ -303,10 +250,8 @@ def template_quality_audit(
     valid = valid_templates(templates)
     counts = valid.groupBy("student_id").agg(F.count(F.lit(1)).alias("n_templates"))
     spread = _template_pairs(valid).groupBy("student_id").agg(F.max("d").alias("max_self_distance"))
-    nearest = (
-        _self_pairs(gallery, max_gallery, None)
-        .groupBy(F.col("a").alias("student_id"))
-        .agg(F.min(F.struct("d", "b")).alias("n"))
+    nearest = _self_pairs(gallery, max_gallery, None, nearest_only=True).select(
+        F.col("a").alias("student_id"), F.struct("d", "b").alias("n")
     )
     out = (
         gallery.select("student_id")
@@ -344,11 +289,8 @@ def calibrate_tolerance(
     valid = valid_templates(templates).select("student_id", "embedding")
     t_max = hi / 100.0
     genuine = _template_pairs(valid_templates(templates)).select("d")
-    g = checked_broadcast(
-        gallery.select(F.col("student_id").alias("g_student"), F.col("embedding").alias("g_emb")), max_gallery
-    )
-    dist = euclidean_distance("embedding", "g_emb")
-    impostor = valid.join(g, (F.col("student_id") != F.col("g_student")) & (dist <= t_max)).select(dist.alias("d"))
+    bc = broadcast_gallery(gallery, max_rows=max_gallery)
+    impostor = close_pairs(valid, "student_id", bc, t_max, exclude_same=True).select("d")
 
     def first_accepting(d: F.Column) -> F.Column:
         # Smallest i with d <= (lo + i) / 100, or NULL when d exceeds every threshold.
@@ -393,6 +335,3 @@ def calibrate_tolerance(
         n_impostor.cast("long").alias("n_impostor"),
     )
 
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

@@ -1,14 +1,9 @@
 """Live presence and live counts from a stream of camera sightings.
 
 The sightings arrive as files in a folder (or any streaming source with the
-sightings schema). Each stream labels sightings against a static, checked
-broadcast gallery with stream-static joins only, so identification itself
-keeps no state:
-
-* first match: a sighting pairs with every gallery entry within tolerance
-  (inner join), and a left anti join drops the pairs for which an earlier
-  entry in enrolment order also matches; what remains is the first match;
-* unknown: a left anti join keeps the sightings no entry matches.
+sightings schema). Each micro-batch is labelled against the static,
+size-checked broadcast gallery by the same narrow kernel as batch matching,
+so identification itself keeps no state.
 
 Deduplication is the one stateful step. Its key includes an event-time
 column with a watermark of ``LATENESS``, longer than the two days a
@@ -26,8 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions import euclidean_distance, slot_of, slot_start, valid_embedding
-from rollcall.operators.identity import DEFAULT_TOLERANCE, checked_broadcast, enrol_gallery
+from rollcall.functions import slot_of, slot_start
+from rollcall.operators.identity import DEFAULT_TOLERANCE, UNKNOWN, enrol_gallery, label_sightings
 from rollcall.plans import attendance as _att
 from rollcall.schemas import RAW_SCHEMAS
 from rollcall.sources.files import is_file, path_exists
@@ -49,43 +44,10 @@ def sighting_stream(spark: SparkSession, source: str, files_per_trigger: int | N
     return reader.parquet(source)
 
 
-def first_matches(sightings: DataFrame, gallery: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
-    """(sighting_id, ts, confirmed, student_id) of recognised sightings, first match in enrolment order.
-
-    Stateless: stream-static inner and anti joins against the broadcast
-    gallery, so it runs on a stream or a batch alike.
-    """
-    g = checked_broadcast(
-        gallery.select(
-            F.col("student_id").alias("g_student"), F.col("enrol_order").alias("g_order"),
-            F.col("embedding").alias("g_emb"),
-        )
-    )
-    earlier = gallery.select(
-        F.col("student_id").alias("e_student"), F.col("enrol_order").alias("e_order"),
-        F.col("embedding").alias("e_emb"),
-    )
-    s = sightings.where(valid_embedding("embedding")).select("sighting_id", "ts", "confirmed", "embedding")
-    pairs = s.join(g, euclidean_distance("embedding", "g_emb") <= tolerance)
-    before = (F.col("e_order") < F.col("g_order")) | (
-        (F.col("e_order") == F.col("g_order")) & (F.col("e_student") < F.col("g_student"))
-    )
-    first = pairs.join(
-        F.broadcast(earlier), before & (euclidean_distance("embedding", "e_emb") <= tolerance), "left_anti"
-    )
-    return first.select("sighting_id", "ts", "confirmed", F.col("g_student").alias("student_id"))
-
-
-def unknown_sightings(sightings: DataFrame, gallery: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
-    """Sightings no gallery entry matches (including incomplete embeddings): stateless anti join."""
-    g = checked_broadcast(gallery.select(F.col("embedding").alias("g_emb")))
-    cond = valid_embedding("embedding") & (euclidean_distance("embedding", "g_emb") <= tolerance)
-    return sightings.join(g, cond, "left_anti").select("sighting_id", "ts", "confirmed")
-
-
 def presence_events(sightings: DataFrame, gallery: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
     """Distinct (student_id, session_date, slot) presences, deduplicated within the watermark."""
-    checkins = first_matches(sightings, gallery, tolerance).where(F.coalesce("confirmed", F.lit(False)))
+    labels = label_sightings(sightings, gallery, tolerance)
+    checkins = labels.where(F.coalesce("confirmed", F.lit(False)) & (F.col("student_id") != UNKNOWN))
     slotted = (
         checkins.withColumn("session_date", F.to_date("ts"))
         .withColumn("slot", slot_of("ts"))
@@ -101,7 +63,8 @@ def presence_events(sightings: DataFrame, gallery: DataFrame, tolerance: float =
 
 def unknown_events(sightings: DataFrame, gallery: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
     """Distinct unknown sightings with (session_date, slot), slot 0 outside every class slot."""
-    unknown = unknown_sightings(sightings, gallery, tolerance).withColumn("event_time", F.col("ts").cast("timestamp"))
+    labels = label_sightings(sightings, gallery, tolerance)
+    unknown = labels.where(F.col("student_id") == UNKNOWN).withColumn("event_time", F.col("ts").cast("timestamp"))
     return (
         unknown.withWatermark("event_time", LATENESS)
         .dropDuplicates(["sighting_id", "event_time"])
