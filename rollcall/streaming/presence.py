@@ -3,17 +3,19 @@
 The sightings arrive as files in a folder (or any streaming source with the
 sightings schema). Each micro-batch is labelled against the static,
 size-checked broadcast gallery by the same narrow kernel as batch matching,
-so identification itself keeps no state.
-
-Deduplication is the one stateful step. Its key includes an event-time
-column with a watermark of ``LATENESS``, longer than the two days a
-sighting may arrive late plus the two-hour slot span, so state is evicted
-once no copy can still arrive, and a copy or repeat check-in never passes
-twice. State and source progress live in the query's checkpoint folder, so
-a stopped query restarts where it stopped. Counts are kept as tables: each
-micro-batch writes its new rows to a log folder named by its batch id (a
-replayed batch rewrites the same folder), then recomputes the counts of the
-dates it touched from the log and overwrites those dates' partitions.
+so identification keeps no state.
+
+A sighting may arrive days after later-stamped ones, and a copy may be
+re-sent, yet each presence (or unknown sighting) must count exactly once,
+however late. A watermark would drop rows older than its delay, so the
+streams keep no event-time state at all: the record of what was already
+counted is the sink table itself, partitioned by date. Each micro-batch
+anti-joins its rows against the partitions of the dates it touches and
+appends only new rows. Replaying a batch after a failure therefore adds
+nothing, and the query's checkpoint folder holds the source progress, so a
+stopped query restarts where it stopped with nothing lost or repeated.
+Count tables are recomputed for the touched dates from the row tables and
+overwrite only those dates' partitions.
 """
 
 from __future__ import annotations
@@ -21,15 +23,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions import slot_of, slot_start
+from rollcall.functions import slot_of
 from rollcall.operators.identity import DEFAULT_TOLERANCE, UNKNOWN, enrol_gallery, label_sightings
 from rollcall.plans import attendance as _att
 from rollcall.schemas import RAW_SCHEMAS
 from rollcall.sources.files import is_file, path_exists
 from rollcall.sources.tables import new_run_dir, read_table, table_path
 
-# How far behind the newest event a sighting may still arrive and be counted.
-LATENESS = "3 days"
+PRESENCE_KEY = ["student_id", "session_date", "slot"]
 
 
 def sighting_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -45,95 +46,97 @@ def sighting_stream(spark: SparkSession, source: str, files_per_trigger: int | N
 
 
 def presence_events(sightings: DataFrame, gallery: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
-    """Distinct (student_id, session_date, slot) presences, deduplicated within the watermark."""
+    """(student_id, session_date, slot) of confirmed, recognised check-ins in a class slot. Stateless."""
     labels = label_sightings(sightings, gallery, tolerance)
-    checkins = labels.where(F.coalesce("confirmed", F.lit(False)) & (F.col("student_id") != UNKNOWN))
-    slotted = (
-        checkins.withColumn("session_date", F.to_date("ts"))
-        .withColumn("slot", slot_of("ts"))
-        .where(F.col("slot").isNotNull())
-        .withColumn("slot_time", slot_start("session_date", "slot"))
-    )
     return (
-        slotted.withWatermark("slot_time", LATENESS)
-        .dropDuplicates(["student_id", "slot_time"])
-        .select("student_id", "session_date", "slot")
+        labels.where(F.coalesce("confirmed", F.lit(False)) & (F.col("student_id") != UNKNOWN))
+        .select("student_id", F.to_date("ts").alias("session_date"), slot_of("ts").alias("slot"))
+        .where(F.col("slot").isNotNull())
     )
 
 
 def unknown_events(sightings: DataFrame, gallery: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
-    """Distinct unknown sightings with (session_date, slot), slot 0 outside every class slot."""
+    """(sighting_id, session_date, slot) of unrecognised sightings, slot 0 outside every class slot. Stateless."""
     labels = label_sightings(sightings, gallery, tolerance)
-    unknown = labels.where(F.col("student_id") == UNKNOWN).withColumn("event_time", F.col("ts").cast("timestamp"))
-    return (
-        unknown.withWatermark("event_time", LATENESS)
-        .dropDuplicates(["sighting_id", "event_time"])
-        .select("sighting_id", F.to_date("ts").alias("session_date"), slot_of("ts", otherwise=0).alias("slot"))
+    return labels.where(F.col("student_id") == UNKNOWN).select(
+        "sighting_id", F.to_date("ts").alias("session_date"), slot_of("ts", otherwise=0).alias("slot")
     )
 
 
-def run_presence(
-    spark: SparkSession, sightings: DataFrame, gallery: DataFrame, sink: str, checkpoint: str,
-    tolerance: float = DEFAULT_TOLERANCE,
-) -> None:
-    """Append presence rows to the Parquet table ``sink`` until the available input is processed.
+def append_new_rows(spark: SparkSession, batch: DataFrame, table: str, keys: list[str]) -> DataFrame:
+    """Append to ``table`` the rows of ``batch`` whose ``keys`` it does not hold yet; return the batch's dates.
 
-    The file sink commits each micro-batch once, through its own log, so a
-    restart from ``checkpoint`` neither loses nor repeats rows.
+    Only the partitions of the dates in the batch are read (the dates are
+    few per micro-batch and broadcast), so the work per batch does not grow
+    with the history kept in the table.
     """
-    q = (
-        presence_events(sightings, gallery, tolerance)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(sink)
+    rows = batch.dropDuplicates(keys)
+    dates = rows.select("session_date").distinct()
+    if path_exists(spark, table):
+        held = spark.read.parquet(table).join(F.broadcast(dates), "session_date", "left_semi").select(*keys)
+        rows = rows.join(held, keys, "left_anti")
+    rows.write.mode("append").partitionBy("session_date").parquet(table)
+    return dates
+
+
+def refresh_counts(spark: SparkSession, rows_table: str, counts_table: str, dates: DataFrame,
+                   distinct_col: str, count_col: str) -> None:
+    """Recount distinct ``distinct_col`` per (session_date, slot) for ``dates``; overwrite those partitions."""
+    current = (
+        spark.read.parquet(rows_table)
+        .join(F.broadcast(dates), "session_date", "left_semi")
+        .groupBy("session_date", "slot")
+        .agg(F.count_distinct(distinct_col).alias(count_col))
+    )
+    (
+        current.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("session_date")
+        .parquet(counts_table)
     )
-    q.awaitTermination()
 
 
-def _count_sink(spark: SparkSession, events: DataFrame, keys: list[str], count_col: str, distinct_col: str,
-                table: str, checkpoint: str) -> None:
-    log = f"{table}/_log"
-    counts = f"{table}/counts"
+def _run(events: DataFrame, merge, checkpoint: str) -> None:
+    def batch_fn(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            merge(batch)
+        finally:
+            batch.unpersist()
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("session_date").parquet(f"{log}/batch={batch_id}")
-        dates = batch.select("session_date").distinct()
-        current = (
-            spark.read.parquet(log)
-            .join(F.broadcast(dates), "session_date", "left_semi")
-            .groupBy(*keys)
-            .agg(F.count_distinct(distinct_col).alias(count_col))
-        )
-        (
-            current.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("session_date")
-            .parquet(counts)
-        )
-
-    q = (
-        events.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    q = events.writeStream.foreachBatch(batch_fn).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
 
 
+def run_presence(
+    spark: SparkSession, sightings: DataFrame, gallery: DataFrame, sink: str, checkpoint: str,
+    tolerance: float = DEFAULT_TOLERANCE,
+) -> None:
+    """Record each (student, date, slot) presence once in the Parquet table ``sink``."""
+    _run(presence_events(sightings, gallery, tolerance),
+         lambda b: append_new_rows(spark, b, sink, PRESENCE_KEY), checkpoint)
+
+
 def run_unknown_counts(spark: SparkSession, sightings: DataFrame, gallery: DataFrame, table: str, checkpoint: str,
                        tolerance: float = DEFAULT_TOLERANCE) -> None:
-    """Keep ``table/counts``: distinct unknown sightings per (session_date, slot)."""
-    _count_sink(spark, unknown_events(sightings, gallery, tolerance), ["session_date", "slot"], "n_unknown",
-                "sighting_id", table, checkpoint)
+    """Keep ``table/counts``: distinct unknown sightings per (session_date, slot); ids in ``table/rows``."""
+
+    def merge(batch: DataFrame) -> None:
+        dates = append_new_rows(spark, batch, f"{table}/rows", ["sighting_id", "session_date", "slot"])
+        refresh_counts(spark, f"{table}/rows", f"{table}/counts", dates, "sighting_id", "n_unknown")
+
+    _run(unknown_events(sightings, gallery, tolerance), merge, checkpoint)
 
 
 def run_slot_headcount(spark: SparkSession, sightings: DataFrame, gallery: DataFrame, table: str, checkpoint: str,
                        tolerance: float = DEFAULT_TOLERANCE) -> None:
-    """Keep ``table/counts``: distinct present students per (session_date, slot)."""
-    _count_sink(spark, presence_events(sightings, gallery, tolerance), ["session_date", "slot"], "n_present",
-                "student_id", table, checkpoint)
+    """Keep ``table/counts``: distinct present students per (session_date, slot); presences in ``table/rows``."""
+
+    def merge(batch: DataFrame) -> None:
+        dates = append_new_rows(spark, batch, f"{table}/rows", PRESENCE_KEY)
+        refresh_counts(spark, f"{table}/rows", f"{table}/counts", dates, "student_id", "n_present")
+
+    _run(presence_events(sightings, gallery, tolerance), merge, checkpoint)
 
 
 def read_counts(spark: SparkSession, table: str, count_col: str) -> DataFrame:
@@ -151,12 +154,18 @@ def _inputs(spark: SparkSession, base_dir: str):
     return sighting_stream(spark, table_path(base_dir, "sightings")), gallery
 
 
+def read_presence(spark: SparkSession, sink: str) -> DataFrame:
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], "student_id string, session_date date, slot int")
+    return spark.read.parquet(sink).select("student_id", "session_date", F.col("slot").cast("int"))
+
+
 def presence_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the folder's sightings into a new presence table; return the table."""
     root = new_run_dir(spark, "presence")
     stream, gallery = _inputs(spark, base_dir)
     run_presence(spark, stream, gallery, f"{root}/table", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/table").select("student_id", "session_date", "slot")
+    return read_presence(spark, f"{root}/table")
 
 
 def unknown_sightings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
