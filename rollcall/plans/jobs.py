@@ -47,12 +47,13 @@ def upsert_register(
     date is untouched and applying the same rows again changes nothing.
     """
     rows = updates.where(F.col("session_date").between(F.lit(start), F.lit(end))).select(*REGISTER_COLUMNS)
-    if path_exists(spark, register_path):
-        existing = read_register(spark, register_path).where(
-            F.col("session_date").between(F.lit(start), F.lit(end))
-        )
-        rows = att.merge_register(existing, rows)
-    staged_overwrite(spark, rows, register_path, new_run_dir(spark, "register-stage"), ["session_date"])
+    if not path_exists(spark, register_path):
+        # Nothing is read from the target, so nothing needs staging.
+        write_table(rows, register_path, ["session_date"])
+        return
+    existing = read_register(spark, register_path).where(F.col("session_date").between(F.lit(start), F.lit(end)))
+    merged = att.merge_register(existing, rows)
+    staged_overwrite(spark, merged, register_path, new_run_dir(spark, "register-stage"), ["session_date"])
 
 
 def enrolled_routed(spark: SparkSession, base_dir: str, start: dt.date, end: dt.date) -> DataFrame:
@@ -251,24 +252,27 @@ def records_ingest_to(spark: SparkSession, base_dir: str, out_dir: str) -> DataF
                 )
             )
     write_table(reduce(DataFrame.unionByName, quarantine), f"{out_dir}/quarantine")
-    counts = []
+    stats = []
     for name in CLEAN_TABLES:
         written = spark.read.parquet(f"{out_dir}/{name}")
-        n = written.select(F.count(F.lit(1))).scalar()
         keys = CLEAN_KEYS.get(name)
         if keys:
-            bad = quality.key_violations(written, keys).select(F.coalesce(F.sum("n_rows"), F.lit(0))).scalar()
+            # One pass: group by the key, then total the rows and the rows of
+            # keys that repeat or hold a NULL.
+            any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+            per_key = written.groupBy(*keys).agg(F.count(F.lit(1)).alias("c"), F.max(any_null).alias("hn"))
+            bad = F.when((F.col("c") > 1) | F.col("hn"), F.col("c")).otherwise(0)
+            part = per_key.agg(F.sum("c").alias("n_rows"), F.sum(bad).alias("n_key_violations"))
         else:
-            bad = F.lit(0)
-        counts.append((name, n, bad))
-    first = spark.range(1)
-    return reduce(
-        DataFrame.unionByName,
-        [
-            first.select(F.lit(name).alias("table_name"), n.alias("n_rows"), bad.cast("long").alias("n_key_violations"))
-            for name, n, bad in counts
-        ],
-    )
+            part = written.agg(F.count(F.lit(1)).alias("n_rows"), F.lit(0).alias("n_key_violations"))
+        stats.append(
+            part.select(
+                F.lit(name).alias("table_name"),
+                F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
+                F.coalesce("n_key_violations", F.lit(0)).cast("long").alias("n_key_violations"),
+            )
+        )
+    return reduce(DataFrame.unionByName, stats)
 
 
 def records_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -302,8 +306,8 @@ def run_reports(spark: SparkSession, clean_dir: str, out_dir: str) -> DataFrame:
     parts = []
     for name, df in out.items():
         write_table(df, f"{out_dir}/{name}")
-        n = spark.read.parquet(f"{out_dir}/{name}").select(F.count(F.lit(1))).scalar()
-        parts.append(spark.range(1).select(F.lit(name).alias("report_name"), n.alias("n_rows")))
+        written = spark.read.parquet(f"{out_dir}/{name}")
+        parts.append(written.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("report_name"), "n_rows"))
     return reduce(DataFrame.unionByName, parts)
 
 

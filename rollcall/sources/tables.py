@@ -15,10 +15,15 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, declared: bool = False) -> DataFrame:
-    """Read one input table. With ``declared`` the stored columns are bound to the declared schema."""
+def read_table(spark: SparkSession, base_dir: str, name: str, declared: bool = True) -> DataFrame:
+    """Read one input table, binding the stored columns to its declared schema.
+
+    A declared schema also spares the driver a read of the file footers to
+    infer one. Tables without a declared schema (or ``declared=False``) are
+    read with the schema stored in the files.
+    """
     reader = spark.read
-    if declared:
+    if declared and name in RAW_SCHEMAS:
         reader = reader.schema(RAW_SCHEMAS[name])
     return reader.parquet(table_path(base_dir, name))
 
