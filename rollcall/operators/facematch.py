@@ -10,9 +10,10 @@ the differences, so every accept/reject decision equals the plain
 definition ``sqrt(sum((x - g)^2)) <= tolerance`` in double precision.
 
 The gallery is a small dimension (one row per enrolled student). It is
-counted first and refused beyond ``max_rows``; within the bound it is sorted
-by (enrol_order, student_id) and shipped once to every executor as a
-broadcast variable. Sightings are never shuffled by these kernels.
+refused beyond ``max_rows`` (a top-k read of at most one row more than the
+bound); within the bound it is sorted by (enrol_order, student_id) and
+shipped once to every executor as a broadcast variable. Sightings are never
+shuffled by these kernels.
 """
 
 from __future__ import annotations
@@ -38,15 +39,17 @@ class GalleryTooLarge(ValueError):
 
 
 def broadcast_gallery(gallery: DataFrame, dim: int = 128, max_rows: int = MAX_BROADCAST_GALLERY):
-    """Count, then collect and broadcast a gallery of (student_id, enrol_order, embedding).
+    """Collect and broadcast a gallery of (student_id, enrol_order, embedding), at most ``max_rows``.
 
-    Rows are ordered by (enrol_order, student_id), so the first True in a
-    row of the match mask is the first match in enrolment order.
+    At most ``max_rows + 1`` rows ever reach the driver: one more than the
+    bound proves the gallery too large. Rows are ordered by (enrol_order,
+    student_id), so the first True in a row of the match mask is the first
+    match in enrolment order.
     """
-    n = gallery.count()
-    if n > max_rows:
-        raise GalleryTooLarge(f"gallery has {n} entries, over the broadcast bound of {max_rows}")
-    rows = gallery.select("student_id", "enrol_order", "embedding").orderBy("enrol_order", "student_id").collect()
+    ordered = gallery.select("student_id", "enrol_order", "embedding").orderBy("enrol_order", "student_id")
+    rows = ordered.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise GalleryTooLarge(f"gallery has over {max_rows} entries, the broadcast bound of exact matching")
     ids = np.array([r[0] for r in rows], dtype=object)
     orders = np.array([r[1] for r in rows], dtype=np.int64)
     mat = np.array([r[2] for r in rows], dtype=np.float64).reshape(len(rows), dim)

@@ -111,8 +111,8 @@ def approximate_match(
     sightings: DataFrame,
     gallery: DataFrame,
     tolerance: float = DEFAULT_TOLERANCE,
-    n_tables: int = 24,
-    n_bits: int = 4,
+    n_tables: int = 40,
+    n_bits: int = 6,
     bucket: float = 1.0,
     dim: int = 128,
     seed: int = 17,
@@ -124,10 +124,12 @@ def approximate_match(
     width ``bucket`` (computed per Arrow batch). Sightings and gallery are
     equi-joined on (table, key), so both sides shuffle and neither is
     broadcast; only pairs sharing a key have their exact distance computed,
-    and only those within ``tolerance`` are kept. A true match at distance
-    0.35 shares a key with probability above 99.8 percent with the
-    defaults; a sighting whose match is missed may get the next-nearest
-    student within tolerance, or ``Unknown``.
+    and only those within ``tolerance`` are kept. With the defaults a true
+    match at distance 0.35 shares a key with probability 99.8 percent (98.6
+    at 0.40), while a face at distance 1.0 does so with about 8 percent, so
+    each sighting is scored against a small share of the gallery. A
+    sighting whose match is missed may get the next-nearest student within
+    tolerance, or ``Unknown``.
     """
     planes, offsets = lsh_planes(dim, n_tables, n_bits, bucket, seed)
     schema_s = "sighting_id bigint, t int, h string"

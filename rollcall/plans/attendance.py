@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollcall.operators import attendance as att
 from rollcall.operators import identity as idn
@@ -35,8 +36,15 @@ def matches(spark: SparkSession, base_dir: str, rule: str = "first") -> DataFram
     return idn.match_identity(read_table(spark, base_dir, "sightings"), gallery(spark, base_dir), TOLERANCE, rule)
 
 
+def labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every sighting row labelled (copies included), before deduplication."""
+    return idn.label_sightings(read_table(spark, base_dir, "sightings"), gallery(spark, base_dir), TOLERANCE)
+
+
 def checkins(spark: SparkSession, base_dir: str) -> DataFrame:
-    return idn.confirmed_checkins(matches(spark, base_dir))
+    """Confirmed check-ins; re-sent copies are identical, so they are dropped after the filter,
+    which keeps the deduplicating shuffle to the confirmed, recognised rows."""
+    return idn.confirmed_checkins(labels(spark, base_dir)).dropDuplicates(["sighting_id"])
 
 
 def slotted(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,7 +111,8 @@ def confirmed_checkins(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unknown_sightings_by_slot(spark: SparkSession, base_dir: str) -> DataFrame:
-    return att.unknown_by_slot(matches(spark, base_dir))
+    unknown = labels(spark, base_dir).where(F.col("student_id") == idn.UNKNOWN)
+    return att.unknown_by_slot(unknown.dropDuplicates(["sighting_id"]))
 
 
 def daily_campus_span(spark: SparkSession, base_dir: str) -> DataFrame:
