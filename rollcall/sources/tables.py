@@ -51,3 +51,8 @@ def scratch_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder name under the scratch root for one run of a job."""
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def literal_table(spark: SparkSession, rows: list[tuple], schema) -> DataFrame:
+    """A small dimension (a timetable, a lookup) from rows given in code or configuration."""
+    return spark.createDataFrame(rows, schema)
