@@ -252,27 +252,24 @@ def records_ingest_to(spark: SparkSession, base_dir: str, out_dir: str) -> DataF
                 )
             )
     write_table(reduce(DataFrame.unionByName, quarantine), f"{out_dir}/quarantine")
-    stats = []
-    for name in CLEAN_TABLES:
-        written = spark.read.parquet(f"{out_dir}/{name}")
-        keys = CLEAN_KEYS.get(name)
-        if keys:
-            # One pass: group by the key, then total the rows and the rows of
-            # keys that repeat or hold a NULL.
-            any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-            per_key = written.groupBy(*keys).agg(F.count(F.lit(1)).alias("c"), F.max(any_null).alias("hn"))
-            bad = F.when((F.col("c") > 1) | F.col("hn"), F.col("c")).otherwise(0)
-            part = per_key.agg(F.sum("c").alias("n_rows"), F.sum(bad).alias("n_key_violations"))
-        else:
-            part = written.agg(F.count(F.lit(1)).alias("n_rows"), F.lit(0).alias("n_key_violations"))
-        stats.append(
-            part.select(
-                F.lit(name).alias("table_name"),
-                F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
-                F.coalesce("n_key_violations", F.lit(0)).cast("long").alias("n_key_violations"),
-            )
-        )
-    return reduce(DataFrame.unionByName, stats)
+    # Row counts come from the written files; violation counts from the
+    # quarantine just written, which holds exactly the violating rows.
+    bad = (
+        spark.read.parquet(f"{out_dir}/quarantine")
+        .groupBy("table_name")
+        .agg(F.count(F.lit(1)).alias("n_key_violations"))
+    )
+    sizes = reduce(
+        DataFrame.unionByName,
+        [
+            spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("n_rows"))
+            .select(F.lit(name).alias("table_name"), "n_rows")
+            for name in CLEAN_TABLES
+        ],
+    )
+    return sizes.join(F.broadcast(bad), "table_name", "left").select(
+        "table_name", "n_rows", F.coalesce("n_key_violations", F.lit(0)).cast("long").alias("n_key_violations")
+    )
 
 
 def records_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,17 +5,23 @@ sightings schema). Each micro-batch is labelled against the static,
 size-checked broadcast gallery by the same narrow kernel as batch matching,
 so identification keeps no state.
 
-A sighting may arrive days after later-stamped ones, and a copy may be
-re-sent, yet each presence (or unknown sighting) must count exactly once,
-however late. A watermark would drop rows older than its delay, so the
-streams keep no event-time state at all: the record of what was already
-counted is the sink table itself, partitioned by date. Each micro-batch
-anti-joins its rows against the partitions of the dates it touches and
-appends only new rows. Replaying a batch after a failure therefore adds
-nothing, and the query's checkpoint folder holds the source progress, so a
-stopped query restarts where it stopped with nothing lost or repeated.
-Count tables are recomputed for the touched dates from the row tables and
-overwrite only those dates' partitions.
+Deduplication is the stateful step, and its state lives in the query's
+checkpoint folder with the source progress, so a stopped query restarts
+where it stopped with nothing lost or repeated:
+
+* presence: ``dropDuplicates`` on (student, date, slot), appended to a
+  Parquet file sink, which commits each micro-batch exactly once;
+* counts: the same deduplication (or on the sighting id for unknown faces)
+  feeds a streaming ``groupBy(date, slot).count()`` in update mode; each
+  micro-batch upserts the changed counts into a table partitioned by date,
+  staging the touched dates before overwriting them. Replaying a batch
+  writes the same counts again.
+
+A sighting may arrive days after later-stamped ones and must still count,
+so by default no watermark is set and the state keeps every key (one per
+presence, or per unknown sighting). Where lateness is known to be bounded,
+``lateness`` (for example ``"3 days"``) adds an event-time watermark that
+lets Spark evict old keys; rows later than that bound are then dropped.
 """
 
 from __future__ import annotations
@@ -23,14 +29,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions import slot_of
+from rollcall.functions import slot_of, slot_start
 from rollcall.operators.identity import DEFAULT_TOLERANCE, UNKNOWN, enrol_gallery, label_sightings
 from rollcall.plans import attendance as _att
 from rollcall.schemas import RAW_SCHEMAS
-from rollcall.sources.files import is_file, path_exists
+from rollcall.sources.files import is_file, path_exists, staged_overwrite, write_table
 from rollcall.sources.tables import new_run_dir, read_table, table_path
 
 PRESENCE_KEY = ["student_id", "session_date", "slot"]
+COUNT_KEY = ["session_date", "slot"]
 
 
 def sighting_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -46,104 +53,117 @@ def sighting_stream(spark: SparkSession, source: str, files_per_trigger: int | N
 
 
 def presence_events(sightings: DataFrame, gallery: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
-    """(student_id, session_date, slot) of confirmed, recognised check-ins in a class slot. Stateless."""
+    """(student_id, session_date, slot, event_time) of confirmed, recognised check-ins in a class slot.
+
+    Stateless. ``event_time`` is the slot's start, the same for every
+    check-in of one presence.
+    """
     labels = label_sightings(sightings, gallery, tolerance)
     return (
         labels.where(F.coalesce("confirmed", F.lit(False)) & (F.col("student_id") != UNKNOWN))
         .select("student_id", F.to_date("ts").alias("session_date"), slot_of("ts").alias("slot"))
         .where(F.col("slot").isNotNull())
+        .withColumn("event_time", slot_start("session_date", "slot"))
     )
 
 
 def unknown_events(sightings: DataFrame, gallery: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
-    """(sighting_id, session_date, slot) of unrecognised sightings, slot 0 outside every class slot. Stateless."""
+    """(sighting_id, session_date, slot, event_time) of unrecognised sightings; slot 0 outside every slot."""
     labels = label_sightings(sightings, gallery, tolerance)
     return labels.where(F.col("student_id") == UNKNOWN).select(
-        "sighting_id", F.to_date("ts").alias("session_date"), slot_of("ts", otherwise=0).alias("slot")
+        "sighting_id",
+        F.to_date("ts").alias("session_date"),
+        slot_of("ts", otherwise=0).alias("slot"),
+        F.col("ts").cast("timestamp").alias("event_time"),
     )
 
 
-def append_new_rows(spark: SparkSession, batch: DataFrame, table: str, keys: list[str]) -> DataFrame:
-    """Append to ``table`` the rows of ``batch`` whose ``keys`` it does not hold yet; return the batch's dates.
+def deduplicate(events: DataFrame, keys: list[str], lateness: str | None) -> DataFrame:
+    """Keep the first row of each key, with the keys held in checkpointed state.
 
-    Only the partitions of the dates in the batch are read (the dates are
-    few per micro-batch and broadcast), so the work per batch does not grow
-    with the history kept in the table.
+    Without ``lateness`` every key is kept for good, so rows of any lateness
+    count once. With it, a watermark on ``event_time`` (which the key
+    determines) lets Spark evict keys older than the bound.
     """
-    rows = batch.dropDuplicates(keys)
-    dates = rows.select("session_date").distinct()
-    if path_exists(spark, table):
-        held = spark.read.parquet(table).join(F.broadcast(dates), "session_date", "left_semi").select(*keys)
-        rows = rows.join(held, keys, "left_anti")
-    rows.write.mode("append").partitionBy("session_date").parquet(table)
-    return dates
-
-
-def refresh_counts(spark: SparkSession, rows_table: str, counts_table: str, dates: DataFrame,
-                   distinct_col: str, count_col: str) -> None:
-    """Recount distinct ``distinct_col`` per (session_date, slot) for ``dates``; overwrite those partitions."""
-    current = (
-        spark.read.parquet(rows_table)
-        .join(F.broadcast(dates), "session_date", "left_semi")
-        .groupBy("session_date", "slot")
-        .agg(F.count_distinct(distinct_col).alias(count_col))
-    )
-    (
-        current.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("session_date")
-        .parquet(counts_table)
+    if lateness is None:
+        return events.dropDuplicates(keys)
+    return events.withWatermark("event_time", lateness).dropDuplicates([*keys, "event_time"])
+
+
+def run_presence(
+    spark: SparkSession, sightings: DataFrame, gallery: DataFrame, sink: str, checkpoint: str,
+    tolerance: float = DEFAULT_TOLERANCE, lateness: str | None = None,
+) -> None:
+    """Append each (student, date, slot) presence once to the Parquet table ``sink``."""
+    presences = deduplicate(presence_events(sightings, gallery, tolerance), PRESENCE_KEY, lateness)
+    q = (
+        presences.select(*PRESENCE_KEY)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start(sink)
     )
+    q.awaitTermination()
+
+
+def _counts_schema(count_col: str) -> str:
+    return f"slot int, {count_col} bigint, session_date date"
+
+
+def upsert_counts(spark: SparkSession, changed: DataFrame, table: str, count_col: str) -> None:
+    """Replace the rows of ``table`` (partitioned by date) whose (date, slot) is in ``changed``."""
+    if path_exists(spark, table):
+        dates = changed.select("session_date").distinct()
+        held = (
+            spark.read.schema(_counts_schema(count_col)).parquet(table)
+            .join(F.broadcast(dates), "session_date", "left_semi")
+        )
+        merged = held.join(changed.select(*COUNT_KEY), COUNT_KEY, "left_anti").unionByName(changed)
+        staged_overwrite(spark, merged, table, new_run_dir(spark, "counts-stage"), ["session_date"])
+    else:
+        write_table(changed, table, ["session_date"])
 
 
-def _run(events: DataFrame, merge, checkpoint: str) -> None:
+def _run_counts(spark: SparkSession, deduped: DataFrame, count_col: str, table: str, checkpoint: str) -> None:
+    counts = deduped.groupBy(*COUNT_KEY).agg(F.count(F.lit(1)).alias(count_col))
+
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.select("session_date", F.col("slot").cast("int").alias("slot"), count_col).persist()
         try:
-            merge(batch)
+            if not batch.isEmpty():
+                upsert_counts(spark, batch, table, count_col)
         finally:
             batch.unpersist()
 
-    q = events.writeStream.foreachBatch(batch_fn).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q = (
+        counts.writeStream.outputMode("update")
+        .foreachBatch(batch_fn)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
     q.awaitTermination()
 
 
-def run_presence(
-    spark: SparkSession, sightings: DataFrame, gallery: DataFrame, sink: str, checkpoint: str,
-    tolerance: float = DEFAULT_TOLERANCE,
-) -> None:
-    """Record each (student, date, slot) presence once in the Parquet table ``sink``."""
-    _run(presence_events(sightings, gallery, tolerance),
-         lambda b: append_new_rows(spark, b, sink, PRESENCE_KEY), checkpoint)
-
-
 def run_unknown_counts(spark: SparkSession, sightings: DataFrame, gallery: DataFrame, table: str, checkpoint: str,
-                       tolerance: float = DEFAULT_TOLERANCE) -> None:
-    """Keep ``table/counts``: distinct unknown sightings per (session_date, slot); ids in ``table/rows``."""
-
-    def merge(batch: DataFrame) -> None:
-        dates = append_new_rows(spark, batch, f"{table}/rows", ["sighting_id", "session_date", "slot"])
-        refresh_counts(spark, f"{table}/rows", f"{table}/counts", dates, "sighting_id", "n_unknown")
-
-    _run(unknown_events(sightings, gallery, tolerance), merge, checkpoint)
+                       tolerance: float = DEFAULT_TOLERANCE, lateness: str | None = None) -> None:
+    """Keep ``table``: distinct unknown sightings per (session_date, slot)."""
+    deduped = deduplicate(unknown_events(sightings, gallery, tolerance), ["sighting_id"], lateness)
+    _run_counts(spark, deduped, "n_unknown", table, checkpoint)
 
 
 def run_slot_headcount(spark: SparkSession, sightings: DataFrame, gallery: DataFrame, table: str, checkpoint: str,
-                       tolerance: float = DEFAULT_TOLERANCE) -> None:
-    """Keep ``table/counts``: distinct present students per (session_date, slot); presences in ``table/rows``."""
-
-    def merge(batch: DataFrame) -> None:
-        dates = append_new_rows(spark, batch, f"{table}/rows", PRESENCE_KEY)
-        refresh_counts(spark, f"{table}/rows", f"{table}/counts", dates, "student_id", "n_present")
-
-    _run(presence_events(sightings, gallery, tolerance), merge, checkpoint)
+                       tolerance: float = DEFAULT_TOLERANCE, lateness: str | None = None) -> None:
+    """Keep ``table``: distinct present students per (session_date, slot)."""
+    deduped = deduplicate(presence_events(sightings, gallery, tolerance), PRESENCE_KEY, lateness)
+    _run_counts(spark, deduped, "n_present", table, checkpoint)
 
 
 def read_counts(spark: SparkSession, table: str, count_col: str) -> DataFrame:
-    counts = f"{table}/counts"
-    if not path_exists(spark, counts):
+    if not path_exists(spark, table):
         return spark.createDataFrame([], f"session_date date, slot int, {count_col} bigint")
-    return spark.read.parquet(counts).select("session_date", F.col("slot").cast("int"), count_col)
+    return spark.read.schema(_counts_schema(count_col)).parquet(table).select("session_date", "slot", count_col)
 
 
 # --- queries over a folder of input tables -------------------------------------------------
@@ -155,9 +175,10 @@ def _inputs(spark: SparkSession, base_dir: str):
 
 
 def read_presence(spark: SparkSession, sink: str) -> DataFrame:
+    schema = "student_id string, session_date date, slot int"
     if not path_exists(spark, sink):
-        return spark.createDataFrame([], "student_id string, session_date date, slot int")
-    return spark.read.parquet(sink).select("student_id", "session_date", F.col("slot").cast("int"))
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(sink).select("student_id", "session_date", "slot")
 
 
 def presence_stream(spark: SparkSession, base_dir: str) -> DataFrame:

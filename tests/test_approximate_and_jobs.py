@@ -159,3 +159,20 @@ def test_unknown_count_stream_restart_counts_each_sighting_once(spark, odd_dir,
     got = sorted(tuple(r) for r in presence.read_counts(spark, table, "n_unknown").collect())
     want = sorted(duck(odd_dir).execute(presence.UNKNOWN_SIGHTINGS_STREAM_SQL).fetchall())
     assert got == want
+
+
+def test_bounded_lateness_matches_exact_when_rows_are_within_it(spark, mid_dir, tmp_path):
+    # The sf0.01 sightings are at most two days late, so a three-day bound loses nothing.
+    sightings = pq.read_table(table_path(mid_dir, "sightings"))
+    src = tmp_path / "src"
+    src.mkdir()
+    for k, i in enumerate(range(0, sightings.num_rows, 250)):
+        pq.write_table(sightings.slice(i, 250), src / f"part-{k:03d}.parquet")
+    gallery = attendance.gallery(spark, mid_dir)
+    table, ckpt = str(tmp_path / "counts"), str(tmp_path / "ckpt")
+    presence.run_slot_headcount(
+        spark, presence.sighting_stream(spark, str(src), 2), gallery, table, ckpt, lateness="3 days"
+    )
+    got = sorted(tuple(r) for r in presence.read_counts(spark, table, "n_present").collect())
+    want = sorted(duck(mid_dir).execute(presence.SLOT_HEADCOUNT_STREAM_SQL).fetchall())
+    assert got == want
