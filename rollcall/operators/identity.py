@@ -1,7 +1,7 @@
 """Face identity: the enrolment gallery, matching sightings to it, and gallery audits.
 
 The gallery (one row per enrolled student) is the small side of every
-match: it is counted against a bound, then broadcast, and the distance work
+match: it is checked against a size bound, then broadcast, and the distance work
 runs per Arrow batch with NumPy (see ``facematch``), so sightings stream
 past it without a shuffle. The one shuffle of a match is the final
 deduplication of re-sent sightings, on small label rows.
@@ -28,6 +28,13 @@ UNKNOWN = "Unknown"
 # Euclidean distance at or under which two face embeddings are one person.
 DEFAULT_TOLERANCE = 0.6
 
+__all__ = [
+    "DEFAULT_TOLERANCE", "GalleryTooLarge", "MAX_BROADCAST_GALLERY", "UNKNOWN", "approximate_match",
+    "calibrate_tolerance", "centroid_gallery", "confirmed_checkins", "enrol_gallery", "label_sightings",
+    "lookalike_groups", "match_identity", "template_quality_audit", "valid_templates",
+]
+
+
 def valid_templates(templates: DataFrame) -> DataFrame:
     """Templates whose embedding is complete: non-NULL, 128 values, no NULL value."""
     return templates.where(valid_embedding("embedding"))
