@@ -27,9 +27,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest gallery shipped to every task: 200,000 students of 128 floats is
-# about 200 MB as doubles, far above any single campus.
-MAX_BROADCAST_GALLERY = 200_000
+# Largest gallery shipped to every task: 100,000 students of 128 doubles is
+# about 100 MB per Python worker, far above any single campus.
+MAX_BROADCAST_GALLERY = 100_000
 # Work per matrix block, in gallery cells, bounding task memory.
 _BLOCK_CELLS = 1 << 22
 
@@ -47,12 +47,13 @@ def broadcast_gallery(gallery: DataFrame, dim: int = 128, max_rows: int = MAX_BR
     match in enrolment order.
     """
     ordered = gallery.select("student_id", "enrol_order", "embedding").orderBy("enrol_order", "student_id")
-    rows = ordered.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
+    table = ordered.limit(max_rows + 1).toArrow()
+    if table.num_rows > max_rows:
         raise GalleryTooLarge(f"gallery has over {max_rows} entries, the broadcast bound of exact matching")
-    ids = np.array([r[0] for r in rows], dtype=object)
-    orders = np.array([r[1] for r in rows], dtype=np.int64)
-    mat = np.array([r[2] for r in rows], dtype=np.float64).reshape(len(rows), dim)
+    ids = np.array(table.column("student_id").to_pylist(), dtype=object)
+    orders = np.array(table.column("enrol_order").to_pylist(), dtype=np.int64)
+    values = table.column("embedding").combine_chunks()
+    mat = values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(table.num_rows, dim)
     sc = gallery.sparkSession.sparkContext
     return sc.broadcast({"ids": ids, "orders": orders, "mat": mat, "sq": (mat * mat).sum(1), "dim": dim})
 
@@ -222,19 +223,43 @@ def lsh_planes(dim: int, n_tables: int, n_bits: int, bucket: float, seed: int) -
 
 
 def lsh_batches(key: str, planes: np.ndarray, offsets: np.ndarray, bucket: float, n_tables: int, n_bits: int, dim: int):
-    def run(batches):
+    """``mapInPandas`` function: (key, t, h) rows, one hash key per table for each complete embedding.
+
+    A key combines the table's ``n_bits`` bucket numbers into one 64-bit
+    integer; two different bucket tuples sharing an integer only add a
+    candidate, which the exact distance then rejects.
+    """
+    mult = np.random.default_rng(n_tables * 7919 + n_bits).integers(1, 2**62, size=n_bits, dtype=np.int64) | 1
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             x, valid = embedding_matrix(pdf["embedding"], dim)
             x, keys = x[valid], pdf[key].to_numpy()[valid]
             codes = np.floor((x @ planes + offsets) / bucket).astype(np.int64).reshape(len(x), n_tables, n_bits)
-            text = [":".join(map(str, c)) for c in codes.reshape(-1, n_bits)]
+            with np.errstate(over="ignore"):
+                h = (codes * mult).sum(-1)
             yield pd.DataFrame(
-                {key: np.repeat(keys, n_tables), "t": np.tile(np.arange(n_tables), len(x)), "h": text}
+                {key: np.repeat(keys, n_tables), "t": np.tile(np.arange(n_tables), len(x)), "h": h.reshape(-1)}
             )
 
     return run
 
 
+def pair_distance_batches(dim: int):
+    """``mapInPandas`` function over (sighting_id, student_id, enrol_order, es, eg) rows: adds exact ``d``."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            a, _ = embedding_matrix(pdf["es"], dim)
+            b, _ = embedding_matrix(pdf["eg"], dim)
+            diff = a - b
+            out = pdf[["sighting_id", "student_id", "enrol_order"]].copy()
+            out["d"] = np.sqrt((diff * diff).sum(1))
+            yield out
+
+    return run
+
+
 # Tasks receive these kernels by value, so executors need only NumPy and
 # pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

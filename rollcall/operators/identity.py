@@ -21,6 +21,7 @@ from rollcall.operators.facematch import (
     lsh_batches,
     lsh_planes,
     match_batches,
+    pair_distance_batches,
 )
 from rollcall.sources.tables import scratch_root
 
@@ -139,19 +140,22 @@ def approximate_match(
     tolerance, or ``Unknown``.
     """
     planes, offsets = lsh_planes(dim, n_tables, n_bits, bucket, seed)
-    schema_s = "sighting_id bigint, t int, h string"
-    schema_g = "student_id string, t int, h string"
+    schema_s = "sighting_id bigint, t int, h bigint"
+    schema_g = "student_id string, t int, h bigint"
     s = sightings.select("sighting_id", "embedding").dropDuplicates(["sighting_id"])
     sk = s.mapInPandas(lsh_batches("sighting_id", planes, offsets, bucket, n_tables, n_bits, dim), schema_s)
     gk = gallery.select("student_id", "embedding").mapInPandas(
         lsh_batches("student_id", planes, offsets, bucket, n_tables, n_bits, dim), schema_g
     )
     cand = sk.join(gk, ["t", "h"]).select("sighting_id", "student_id").distinct()
-    emb_s = s.select("sighting_id", F.col("embedding").alias("es"))
-    emb_g = gallery.select("student_id", "enrol_order", F.col("embedding").alias("eg"))
+    # Embedding rows compress well on disk, so file sizes understate them in
+    # memory: these joins are kept as shuffle joins rather than broadcasts.
+    emb_s = s.select("sighting_id", F.col("embedding").alias("es")).hint("shuffle_hash")
+    emb_g = gallery.select("student_id", "enrol_order", F.col("embedding").alias("eg")).hint("shuffle_hash")
     scored = (
         cand.join(emb_s, "sighting_id").join(emb_g, "student_id")
-        .withColumn("d", euclidean_distance("es", "eg"))
+        .select("sighting_id", "student_id", "enrol_order", "es", "eg")
+        .mapInPandas(pair_distance_batches(dim), "sighting_id bigint, student_id string, enrol_order bigint, d double")
         .where(F.col("d") <= tolerance)
     )
     best = scored.groupBy("sighting_id").agg(F.min(F.struct("d", "enrol_order", "student_id")).alias("b"))
@@ -241,7 +245,7 @@ def _template_pairs(valid: DataFrame) -> DataFrame:
     pairs per student stay small.
     """
     a = valid.select("student_id", F.col("face_index").alias("ia"), F.col("embedding").alias("ea"))
-    b = valid.select("student_id", F.col("face_index").alias("ib"), F.col("embedding").alias("eb"))
+    b = valid.select("student_id", F.col("face_index").alias("ib"), F.col("embedding").alias("eb")).hint("shuffle_hash")
     return a.join(b, "student_id").where(F.col("ia") < F.col("ib")).select(
         "student_id", euclidean_distance("ea", "eb").alias("d")
     )
