@@ -53,7 +53,7 @@ def upsert_register(
         return
     existing = read_register(spark, register_path).where(F.col("session_date").between(F.lit(start), F.lit(end)))
     merged = att.merge_register(existing, rows)
-    staged_overwrite(spark, merged, register_path, new_run_dir(spark, "register-stage"), ["session_date"])
+    staged_overwrite(spark, merged, register_path, ["session_date"])
 
 
 def enrolled_routed(spark: SparkSession, base_dir: str, start: dt.date, end: dt.date) -> DataFrame:

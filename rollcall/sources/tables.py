@@ -48,9 +48,10 @@ def scratch_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, unused folder name under the scratch root for one run of a job."""
-    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+def new_run_dir(spark: SparkSession, label: str, root: str | None = None) -> str:
+    """A fresh, unused folder name for one run of a job, under ``root`` or the scratch root."""
+    base = root.rstrip("/") if root else scratch_root(spark)
+    return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def literal_table(spark: SparkSession, rows: list[tuple], schema) -> DataFrame:

@@ -120,7 +120,7 @@ def upsert_counts(spark: SparkSession, changed: DataFrame, table: str, count_col
             .join(F.broadcast(dates), "session_date", "left_semi")
         )
         merged = held.join(changed.select(*COUNT_KEY), COUNT_KEY, "left_anti").unionByName(changed)
-        staged_overwrite(spark, merged, table, new_run_dir(spark, "counts-stage"), ["session_date"])
+        staged_overwrite(spark, merged, table, ["session_date"])
     else:
         write_table(changed, table, ["session_date"])
 
