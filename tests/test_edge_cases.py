@@ -149,6 +149,7 @@ def test_slot_bounds_are_inclusive_to_the_microsecond(spark):
 
 
 def test_daily_sheet_marks_once_and_keeps_off_roster_students(spark):
+    # Made-up roster ids and names.
     roster = spark.createDataFrame([("R1", "Ann "), ("R1", "Ann "), ("R2", "Bo")], RAW_SCHEMAS["roll_list"])
     day = dt.date(2024, 1, 13)  # a Saturday
     slotted = spark.createDataFrame(
