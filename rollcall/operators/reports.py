@@ -331,6 +331,38 @@ def low_performers_by_department(
     )
 
 
+def paper_resit_rates(marks: DataFrame) -> DataFrame:
+    """Per paper, students with more than one distinct mark (re-sits) out of all students marked.
+
+    Returns (paper_id, n_students, n_resit, resit_rate) with the rate
+    rounded half up to 3 decimals. Marks are aggregated per (student, paper)
+    first, so a paper with many re-sit rows costs one row per student.
+    """
+    per_student = (
+        marks.where(F.col("paper_id").isNotNull())
+        .groupBy("paper_id", "student_id")
+        .agg(_count().alias("n_marks"))
+    )
+    return (
+        per_student.groupBy("paper_id")
+        .agg(_count().alias("n_students"), F.count_if(F.col("n_marks") > 1).alias("n_resit"))
+        .withColumn("resit_rate", ratio_half_up("n_resit", "n_students", 3))
+    )
+
+
+def repeat_disciplinary_students(cases: DataFrame) -> DataFrame:
+    """Students with more than one disciplinary case: (student_id, n_cases, first_start, last_start).
+
+    Repeated rows count each time; the dates are the earliest and latest
+    suspension starts.
+    """
+    return (
+        cases.groupBy("student_id")
+        .agg(_count().alias("n_cases"), F.min("ssd").alias("first_start"), F.max("ssd").alias("last_start"))
+        .where(F.col("n_cases") > 1)
+    )
+
+
 # --- staff -----------------------------------------------------------------------
 
 

@@ -558,3 +558,25 @@ p AS (SELECT l.*, sd.department_admission, {SHORT_PCT_EXPR} AS percentage
 SELECT department_admission, paper_id, count(*) AS n_students, count(*) FILTER (WHERE percentage < 75) AS n_short
 FROM p GROUP BY 1, 2
 """
+
+
+def paper_resit_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.paper_resit_rates(marks(spark, base_dir))
+
+
+PAPER_RESIT_RATES_SQL = f"""
+WITH {MARKS_CTE},
+ps AS (SELECT paper_id, student_id, count(*) AS n FROM marks WHERE paper_id IS NOT NULL GROUP BY 1, 2),
+pp AS (SELECT paper_id, count(*) AS n_students, count(*) FILTER (WHERE n > 1) AS n_resit FROM ps GROUP BY 1)
+SELECT paper_id, n_students, n_resit, {half_up_sql('n_resit', 'n_students', 3)} AS resit_rate FROM pp
+"""
+
+
+def repeat_disciplinary_students(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.repeat_disciplinary_students(read_table(spark, base_dir, "disciplinary_cases"))
+
+
+REPEAT_DISCIPLINARY_STUDENTS_SQL = """
+SELECT student_id, count(*) AS n_cases, min(ssd) AS first_start, max(ssd) AS last_start
+FROM disciplinary_cases GROUP BY student_id HAVING count(*) > 1
+"""
