@@ -21,7 +21,7 @@ from rollcall.plans import attendance as ap
 from rollcall.plans import records as rp
 from rollcall.schemas import REGISTER_KEY
 from rollcall.sources.csv import export_daily_sheets, read_csv_report, write_csv_report
-from rollcall.sources.files import path_exists, staged_overwrite, write_table
+from rollcall.sources.files import path_exists, staged_overwrite, write_table, write_tables
 from rollcall.sources.tables import new_run_dir, read_table
 
 REGISTER_COLUMNS = [*REGISTER_KEY, "present"]
@@ -238,9 +238,9 @@ def records_ingest_to(spark: SparkSession, base_dir: str, out_dir: str) -> DataF
     written files.
     """
     tables = cleaned_records(spark, base_dir)
+    write_tables({f"{out_dir}/{name}": tables[name] for name in CLEAN_TABLES})
     quarantine = []
     for name in CLEAN_TABLES:
-        write_table(tables[name], f"{out_dir}/{name}")
         keys = CLEAN_KEYS.get(name)
         if keys:
             written = spark.read.parquet(f"{out_dir}/{name}")
@@ -300,9 +300,9 @@ def run_reports(spark: SparkSession, clean_dir: str, out_dir: str) -> DataFrame:
         ),
         "pass_reason_distribution": reports.pass_reason_distribution(t["gate_passes"]),
     }
+    write_tables({f"{out_dir}/{name}": df for name, df in out.items()})
     parts = []
-    for name, df in out.items():
-        write_table(df, f"{out_dir}/{name}")
+    for name in out:
         written = spark.read.parquet(f"{out_dir}/{name}")
         parts.append(written.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("report_name"), "n_rows"))
     return reduce(DataFrame.unionByName, parts)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,19 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     w.parquet(path)
 
 
+def write_tables(outputs: Mapping[str, DataFrame], parallelism: int = 4) -> None:
+    """Write several independent tables (path -> DataFrame), as concurrent Spark jobs.
+
+    Each write is its own job; submitting them from a few threads lets the
+    scheduler overlap small jobs instead of running them one after another.
+    The first failure is raised after all writes have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [pool.submit(write_table, df, path) for path, df in outputs.items()]
+    for f in futures:
+        f.result()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True if ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
