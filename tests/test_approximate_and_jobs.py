@@ -176,3 +176,16 @@ def test_bounded_lateness_matches_exact_when_rows_are_within_it(spark, mid_dir,
     got = sorted(tuple(r) for r in presence.read_counts(spark, table, "n_present").collect())
     want = sorted(duck(mid_dir).execute(presence.SLOT_HEADCOUNT_STREAM_SQL).fetchall())
     assert got == want
+
+
+def test_stored_reports_equal_the_report_queries(spark, odd_dir):
+    root = new_run_dir(spark, "reports-test")
+    jobs.records_ingest_to(spark, odd_dir, f"{root}/clean")
+    counts = {r.report_name: r.n_rows for r in jobs.run_reports(spark, f"{root}/clean", f"{root}/out").collect()}
+    assert len(counts) == 12
+    for name, n in counts.items():
+        stored = spark.read.parquet(f"{root}/out/{name}")
+        query = getattr(records, name)(spark, odd_dir)
+        want = sorted(map(tuple, query.collect()), key=str)
+        got = sorted(map(tuple, stored.select(*query.columns).collect()), key=str)
+        assert got == want and n == len(want), name
