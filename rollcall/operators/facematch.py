@@ -104,13 +104,15 @@ def _blocks(n: int, g: dict):
 
 
 def label(
-    x: np.ndarray, valid: np.ndarray, g: dict, tolerance: float, rule: str, exclude: np.ndarray | None = None
+    x: np.ndarray, valid: np.ndarray, g: dict, tolerance: float, rule: str, exclude: np.ndarray | None = None,
+    tie_order: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per row, the index of the chosen gallery entry (-1 for none) and its exact distance.
 
     ``rule="first"``: the first entry (enrolment order) within tolerance.
     ``rule="nearest"``: the closest within tolerance (``tolerance=None``:
-    the closest at any distance); ties go to the earlier entry.
+    the closest at any distance); equal distances go to the entry with the
+    smallest ``tie_order`` (by default the earlier entry in enrolment order).
     ``exclude`` gives, per row, a gallery index the row may not match (itself).
     """
     n = len(x)
@@ -141,7 +143,8 @@ def label(
             for r in np.nonzero(close.sum(1) > 1)[0]:
                 cand = np.nonzero(close[r])[0]
                 exact = _exact(xb, g, np.full(len(cand), r), cand)
-                idx[r] = cand[np.argmin(exact)]
+                ties = cand if tie_order is None else tie_order[cand]
+                idx[r] = cand[np.lexsort((ties, exact))[0]]
         idx = np.where(has, idx, -1)
         pick[a:b] = idx
         rows = np.nonzero(idx >= 0)[0]
@@ -171,18 +174,21 @@ def pair_batches(bc, within: float | None, key: str, exclude_same: bool, nearest
 
     Emits (key, other, d): every gallery entry within ``within`` (excluding
     the row's own key when ``exclude_same``), or with ``nearest_only`` the
-    single nearest such entry.
+    single nearest such entry, equal distances going to the smaller id.
     """
+    if within is None and not nearest_only:
+        raise ValueError("all pairs at any distance would be the full product; give a bound or ask for the nearest")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         g = bc.value
         pos = {k: i for i, k in enumerate(g["ids"])}
+        by_id = np.argsort(np.argsort(g["ids"].astype(str), kind="stable"), kind="stable")
         for pdf in batches:
             x, valid = embedding_matrix(pdf["embedding"], g["dim"])
             keys = pdf[key].to_numpy(dtype=object)
             own = np.array([pos.get(k, -1) for k in keys], dtype=np.int64) if exclude_same else None
             if nearest_only:
-                idx, dist = label(x, valid, g, within, "nearest", own)
+                idx, dist = label(x, valid, g, within, "nearest", own, by_id)
                 ok = idx >= 0
                 yield pd.DataFrame({key: keys[ok], "other": g["ids"][idx[ok]], "d": dist[ok]})
                 continue
@@ -218,6 +224,7 @@ def close_pairs(
 
 
 def lsh_planes(dim: int, n_tables: int, n_bits: int, bucket: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Gaussian projection directions (dim x tables*bits) and bucket offsets, fixed by ``seed``."""
     rnd = np.random.default_rng(seed)
     return rnd.normal(size=(dim, n_tables * n_bits)), rnd.uniform(0.0, bucket, size=n_tables * n_bits)
 

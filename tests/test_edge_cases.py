@@ -222,3 +222,17 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir, partitions):
     base = read_table(spark, odd_dir, "exam_results")
     expected = reports.student_semester_results(prepare.marks_fact(base), base)
     assert rows(reports.semester_toppers(results)) == rows(reports.semester_toppers(expected))
+
+
+def test_equal_distances_break_by_rule(spark):
+    # Made-up embeddings: Z (enrolled first) and Y are both exactly 0.5 from X.
+    gallery = spark.createDataFrame(
+        [("Z", 0, _vec(1, 0.5)), ("Y", 1, _vec(2, 0.5)), ("X", 2, [0.0] * 128)],
+        "student_id string, enrol_order bigint, embedding array<float>",
+    )
+    templates = gallery.select("student_id", "enrol_order", F.lit(0).alias("face_index"), "embedding")
+    audit = {r.student_id: r.nearest_other_id for r in idn.template_quality_audit(templates, gallery).collect()}
+    assert audit["X"] == "Y"
+    sightings = spark.createDataFrame([(1, dt.datetime(2024, 1, 8, 9), [0.0] * 128, True)], RAW_SCHEMAS["sightings"])
+    near = idn.match_identity(sightings, gallery.where(F.col("student_id") != "X"), 0.6, rule="nearest").collect()
+    assert near[0].student_id == "Z"
