@@ -29,10 +29,12 @@ TERM_END = dt.date(2024, 3, 31)
 
 
 def gallery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The recognition gallery: each enrolled student's first valid template."""
     return idn.enrol_gallery(read_table(spark, base_dir, "face_templates"))
 
 
 def matches(spark: SparkSession, base_dir: str, rule: str = "first") -> DataFrame:
+    """Each distinct sighting labelled with a student or Unknown."""
     return idn.match_identity(read_table(spark, base_dir, "sightings"), gallery(spark, base_dir), TOLERANCE, rule)
 
 
@@ -52,19 +54,23 @@ def slotted(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sheet(spark: SparkSession, base_dir: str, start: dt.date = TERM_START, end: dt.date = TERM_END) -> DataFrame:
+    """Daily attendance sheets for the dates given."""
     roster = read_table(spark, base_dir, "roll_list")
     return att.daily_sheet(roster, slotted(spark, base_dir), start, end)
 
 
 def schedule(spark: SparkSession, base_dir: str, start: dt.date = TERM_START, end: dt.date = TERM_END) -> DataFrame:
+    """The course taught in each slot of each date."""
     return att.scheduled_classes(read_table(spark, base_dir, "timetable"), att.class_dates(spark, start, end))
 
 
 def routed(spark: SparkSession, base_dir: str, start: dt.date = TERM_START, end: dt.date = TERM_END) -> DataFrame:
+    """Sheet flags routed to the courses taught in each slot."""
     return att.route_to_courses(sheet(spark, base_dir, start, end), schedule(spark, base_dir, start, end))
 
 
 def enrolments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every timetabled course seeded with the whole roll list."""
     return att.init_enrolments(read_table(spark, base_dir, "roll_list"), read_table(spark, base_dir, "timetable"))
 
 
@@ -77,45 +83,55 @@ def term_register(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def identity_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sightings labelled with the first enrolled student within tolerance, or Unknown."""
     return matches(spark, base_dir)
 
 
 def nearest_identity_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sightings labelled with the nearest enrolled student within tolerance, with the distance."""
     return matches(spark, base_dir, "nearest").select("sighting_id", "student_id", "distance")
 
 
 def approximate_identity_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nearest-face labels through a locality-sensitive hash join."""
     return idn.approximate_match(read_table(spark, base_dir, "sightings"), gallery(spark, base_dir), TOLERANCE)
 
 
 def centroid_gallery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A gallery of per-student mean embeddings."""
     return idn.centroid_gallery(read_table(spark, base_dir, "face_templates"))
 
 
 def template_quality_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Students whose templates disagree or whose face is near another's."""
     templates = read_table(spark, base_dir, "face_templates")
     return idn.template_quality_audit(templates, idn.enrol_gallery(templates), TOLERANCE)
 
 
 def lookalike_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connected groups of students whose reference faces are within tolerance."""
     return idn.lookalike_groups(gallery(spark, base_dir), TOLERANCE)
 
 
 def match_tolerance_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The tolerance minimising false accepts plus false rejects."""
     templates = read_table(spark, base_dir, "face_templates")
     return idn.calibrate_tolerance(templates, idn.enrol_gallery(templates))
 
 
 def confirmed_checkins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recognised sightings confirmed by a person."""
     return checkins(spark, base_dir)
 
 
 def unknown_sightings_by_slot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unrecognised sightings per date and slot (0 outside every slot)."""
     unknown = labels(spark, base_dir).where(F.col("student_id") == idn.UNKNOWN)
     return att.unknown_by_slot(unknown.dropDuplicates(["sighting_id"]))
 
 
 def daily_campus_span(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last confirmed check-in per student and day."""
     return att.daily_campus_span(checkins(spark, base_dir))
 
 
@@ -123,30 +139,37 @@ def daily_campus_span(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def slot_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confirmed check-ins placed in their class slot; others dropped."""
     return slotted(spark, base_dir).select("sighting_id", "student_id", "ts", "session_date", "slot")
 
 
 def approximate_daily_headcount(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct students checked in per day."""
     return att.approximate_daily_headcount(slotted(spark, base_dir))
 
 
 def off_roster_checkins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check-ins of recognised students who are not on the roll list."""
     return att.off_roster_checkins(slotted(spark, base_dir), read_table(spark, base_dir, "roll_list"))
 
 
 def daily_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The term's daily sheets: 0/1 per slot for every rostered or checked-in student."""
     return sheet(spark, base_dir).select("session_date", "student_id", "slot1", "slot2", "slot3")
 
 
 def scheduled_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The course taught in each slot of each term date."""
     return schedule(spark, base_dir)
 
 
 def course_routing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each sheet row's flags routed to the course taught in that slot."""
     return routed(spark, base_dir)
 
 
 def course_enrolment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The seeded enrolment of every course, not written to storage."""
     return enrolments(spark, base_dir)
 
 
@@ -154,26 +177,32 @@ def course_enrolment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def course_session_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Presence rate of every held class session."""
     return att.register_sessions(term_register(spark, base_dir))
 
 
 def weekly_course_presence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly presence rate per course."""
     return att.weekly_presence(term_register(spark, base_dir))
 
 
 def student_course_attendance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each enrolled student's term attendance per course, with classes still needed."""
     return att.student_course_attendance(term_register(spark, base_dir))
 
 
 def register_shortfall_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per course, enrolled students below 75 percent of held sessions."""
     return att.register_shortfall_summary(att.student_course_attendance(term_register(spark, base_dir)))
 
 
 def session_absentees(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Absent enrolled students per held session."""
     return att.session_absentees(term_register(spark, base_dir))
 
 
 def term_dates() -> list[dt.date]:
+    """Every date of the term, as Python dates."""
     n = (TERM_END - TERM_START).days
     return [TERM_START + dt.timedelta(days=i) for i in range(n + 1)]
 

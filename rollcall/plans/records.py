@@ -38,25 +38,30 @@ LOW_COHORT, LOW_SEMESTER, LOW_CUTOFF = "SID2014", "SEMI005", 80
 
 
 def admissions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Admission requests collapsed to one row per admission."""
     return prepare.collapse_admissions(read_table(spark, base_dir, "admission_requests"))
 
 
 def marks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exam results as the marks fact (exact repeats removed)."""
     return prepare.marks_fact(read_table(spark, base_dir, "exam_results"))
 
 
 def long_attendance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lettered attendance counts resolved to one row per student and paper."""
     return prepare.attendance_long(
         read_table(spark, base_dir, "attendance_counts"), read_table(spark, base_dir, "paper_totals")
     )
 
 
 def semester_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per student and semester: papers, total marks and percentage over seven papers."""
     exam = read_table(spark, base_dir, "exam_results")
     return reports.student_semester_results(prepare.marks_fact(exam), exam)
 
 
 def staff_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staff ids with department ids cut to nine characters."""
     staff = read_table(spark, base_dir, "staff")
     return prepare.clean_keys(staff.select("employee_id", "department_id"), {"department_id": prepare.DEPARTMENT_ID_WIDTH})
 
@@ -65,6 +70,7 @@ def staff_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staff with birth and joining dates read as calendar dates."""
     return prepare.clean_dates(read_table(spark, base_dir, "staff"), ["dob", "doj"]).select(
         "employee_id", "dob", "doj", "department_id"
     )
@@ -76,6 +82,7 @@ SELECT employee_id, {iso_date_sql('dob')} AS dob, {iso_date_sql('doj')} AS doj,
 
 
 def clean_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staff department ids cut to their fixed width of nine characters."""
     return staff_keys(spark, base_dir)
 
 
@@ -83,6 +90,7 @@ CLEAN_KEYS_SQL = "SELECT employee_id, substr(department_id, 1, 9) AS department_
 
 
 def strip_carriage_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Admission requests with every carriage return deleted from the admitted department."""
     return prepare.strip_carriage_returns(read_table(spark, base_dir, "admission_requests"), ["department_admission"])
 
 
@@ -93,6 +101,7 @@ FROM admission_requests
 
 
 def papers_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct papers with name and semester, exactly as stored."""
     return prepare.papers_dimension(read_table(spark, base_dir, "exam_results"))
 
 
@@ -100,6 +109,7 @@ PAPERS_DIMENSION_SQL = "SELECT DISTINCT paper_id, paper_name, semester_name FROM
 
 
 def marks_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Marks with exact repeats removed and conflicting re-sit marks kept."""
     return marks(spark, base_dir)
 
 
@@ -107,6 +117,7 @@ MARKS_FACT_SQL = "SELECT DISTINCT student_id, paper_id, marks FROM exam_results"
 
 
 def admissions_collapse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per admission with its sorted, distinct department choices."""
     return admissions(spark, base_dir)
 
 
@@ -114,6 +125,7 @@ ADMISSIONS_COLLAPSE_SQL = f"WITH {ADMISSIONS_CTE} SELECT * FROM admissions"
 
 
 def attendance_long(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One attendance row per student and paper, from the lettered count columns."""
     return long_attendance(spark, base_dir)
 
 
@@ -124,6 +136,7 @@ ATTENDANCE_LONG_SQL = f"WITH {LONG_CTE} SELECT student_id, paper_id, attended, t
 
 
 def primary_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeated or NULL values of the five declared primary keys."""
     exam = read_table(spark, base_dir, "exam_results")
     return quality.primary_key_violations(
         [
@@ -158,6 +171,7 @@ UNION ALL {_pk_sql('staff', 'staff_keys', ['employee_id', 'department_id'])}
 
 
 def foreign_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """References from marks, staff and admissions to papers or departments that do not exist."""
     exam = read_table(spark, base_dir, "exam_results")
     departments = read_table(spark, base_dir, "departments")
     return quality.foreign_key_violations(
@@ -190,6 +204,7 @@ UNION ALL {_fk_sql('admissions.department_admission', 'admissions', 'department_
 
 
 def column_rule_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of raw values breaking NOT NULL, length and date rules, one row per rule."""
     specs = []
     for name in ("staff", "departments", "exam_results", "admission_requests"):
         rules = {
@@ -223,6 +238,7 @@ COLUMN_RULE_VIOLATIONS_SQL = _rules_sql()
 
 
 def approved_reason_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each reason's share of approved gate passes, to three decimals."""
     return reports.approved_reason_share(read_table(spark, base_dir, "gate_passes"))
 
 
@@ -233,6 +249,7 @@ SELECT reason, {half_up_sql('n', '(SELECT sum(n) FROM c)', 3)} AS probability FR
 
 
 def best_pass_reason(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The reason with the largest share of approved gate passes."""
     return reports.best_pass_reason(read_table(spark, base_dir, "gate_passes"))
 
 
@@ -242,6 +259,7 @@ SELECT * FROM ({APPROVED_REASON_SHARE_SQL}) s ORDER BY probability DESC, reason
 
 
 def medical_pass_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approval-status shares of Medical Emergency pass requests, to two decimals."""
     return reports.pass_outcome_probability(read_table(spark, base_dir, "gate_passes"))
 
 
@@ -252,6 +270,7 @@ SELECT approval_status, {half_up_sql('n', '(SELECT sum(n) FROM c)', 2)} AS proba
 
 
 def pass_reason_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests per reason with each reason's percentage of all requests."""
     return reports.pass_reason_distribution(read_table(spark, base_dir, "gate_passes"))
 
 
@@ -262,6 +281,7 @@ SELECT reason, n_requests, {half_up_sql('n_requests', '(SELECT sum(n_requests) F
 
 
 def pass_approval_rate_by_reason(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chance that a request with each reason is approved."""
     return reports.pass_approval_rate_by_reason(read_table(spark, base_dir, "gate_passes"))
 
 
@@ -275,6 +295,7 @@ SELECT reason, n_requests, n_approved, {half_up_sql('n_approved', 'n_requests',
 
 
 def suspended_pass_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pass requests starting inside a suspension of the same student."""
     return reports.suspended_pass_requests(
         read_table(spark, base_dir, "gate_passes"), read_table(spark, base_dir, "disciplinary_cases")
     )
@@ -291,6 +312,7 @@ FROM gate_passes p JOIN disciplinary_cases c
 
 
 def substance_incidents_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alcohol and cigarette incidents per admitted department."""
     return reports.substance_incidents_by_department(
         read_table(spark, base_dir, "disciplinary_cases"), admissions(spark, base_dir)
     )
@@ -307,6 +329,7 @@ FROM inc JOIN sd ON inc.student_id = sd.student_id GROUP BY sd.department_admiss
 
 
 def most_wanted_departments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five departments whose id equals most admissions' whole choice list."""
     return reports.most_wanted_departments(admissions(spark, base_dir), read_table(spark, base_dir, "departments"))
 
 
@@ -319,6 +342,7 @@ ORDER BY n_students DESC, department_id LIMIT 5
 
 
 def most_wanted_departments_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five departments listed among the choices of most admissions."""
     return reports.most_wanted_departments(
         admissions(spark, base_dir), read_table(spark, base_dir, "departments"), split_choices=True
     )
@@ -335,6 +359,7 @@ ORDER BY n_students DESC, department_id LIMIT 5
 
 
 def smallest_departments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five departments with the fewest admissions."""
     return reports.smallest_departments(admissions(spark, base_dir))
 
 
@@ -346,6 +371,7 @@ WHERE department_admission IS NOT NULL GROUP BY 1 ORDER BY n_students, departmen
 
 
 def admission_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly admissions to the trend department."""
     return reports.admission_trend(admissions(spark, base_dir), TREND_DEPARTMENT)
 
 
@@ -357,6 +383,7 @@ WHERE contains(department_admission, '{TREND_DEPARTMENT}') GROUP BY 1
 
 
 def admission_trend_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Admissions to the trend department per admission date, labelled by year."""
     return reports.admission_trend(admissions(spark, base_dir), TREND_DEPARTMENT, grain="date")
 
 
@@ -368,6 +395,7 @@ WHERE contains(department_admission, '{TREND_DEPARTMENT}') GROUP BY doa
 
 
 def admission_choice_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per admitted department, admissions that had listed it among their choices."""
     return reports.admission_choice_match(admissions(spark, base_dir))
 
 
@@ -380,6 +408,7 @@ FROM admissions GROUP BY department_admission
 
 
 def department_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Admissions, staff headcount and substance incidents per department."""
     adm = admissions(spark, base_dir)
     incidents = reports.substance_incidents_by_department(read_table(spark, base_dir, "disciplinary_cases"), adm)
     return reports.department_scorecard(
@@ -412,6 +441,7 @@ LEFT JOIN incidents ON incidents.department_id = d.department_id
 
 
 def student_semester_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each student's papers, total marks and percentage per semester."""
     return semester_results(spark, base_dir).select(
         "student_id", "semester_name", "n_papers", "total_marks", "percentage"
     )
@@ -421,6 +451,7 @@ STUDENT_SEMESTER_RESULTS_SQL = f"WITH {MARKS_CTE}, {RESULTS_CTE} SELECT * FROM r
 
 
 def semester_toppers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The top student of each semester across cohorts."""
     return reports.semester_toppers(semester_results(spark, base_dir))
 
 
@@ -432,6 +463,7 @@ FROM results GROUP BY semester_name
 
 
 def department_semester_toppers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The top student of each admitted department in each semester."""
     return reports.department_semester_toppers(semester_results(spark, base_dir), admissions(spark, base_dir))
 
 
@@ -445,6 +477,7 @@ FROM results r JOIN sd ON r.student_id = sd.student_id GROUP BY 1, 2
 
 
 def cohort_semester_averages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean unrounded percentage per admission cohort and semester."""
     return reports.cohort_semester_averages(semester_results(spark, base_dir))
 
 
@@ -457,6 +490,7 @@ FROM results GROUP BY 1, 2
 
 
 def semester_percentage_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentiles of percentages per semester."""
     return reports.semester_percentage_quantiles(semester_results(spark, base_dir))
 
 
@@ -472,6 +506,7 @@ FROM results GROUP BY semester_name
 
 
 def low_performers_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Low performers of the 2014 cohort in semester five per admitted department."""
     return reports.low_performers_by_department(
         marks(spark, base_dir), admissions(spark, base_dir), LOW_COHORT, LOW_SEMESTER, LOW_CUTOFF
     )
@@ -493,6 +528,7 @@ GROUP BY 1 HAVING count(*) FILTER (WHERE tot.total / 7.0 <= {LOW_CUTOFF}) > 0
 
 
 def senior_faculty(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The earliest joiners of each department, ties kept, with years of service."""
     return reports.senior_faculty(prepare.clean_staff(read_table(spark, base_dir, "staff")), SERVICE_AS_OF)
 
 
@@ -509,6 +545,7 @@ FROM r WHERE rk = 1
 
 
 def attendance_shortfall(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Students below 75 percent attendance per paper and the classes they still need."""
     return reports.attendance_shortfall(long_attendance(spark, base_dir))
 
 
@@ -522,6 +559,7 @@ FROM p WHERE percentage < 75
 
 
 def attendance_shortfall_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per paper, attendance rows short of 75 percent out of all rows."""
     return reports.attendance_shortfall_summary(long_attendance(spark, base_dir), read_table(spark, base_dir, "paper_totals"))
 
 
@@ -535,6 +573,7 @@ GROUP BY t.paper_id
 
 
 def average_attendance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean classes attended per student and paper."""
     return reports.average_attendance(long_attendance(spark, base_dir), read_table(spark, base_dir, "paper_totals"))
 
 
@@ -547,6 +586,7 @@ GROUP BY t.paper_id
 
 
 def attendance_risk_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attendance rows and shortfalls per admitted department and paper."""
     return reports.attendance_risk_by_department(long_attendance(spark, base_dir), admissions(spark, base_dir))
 
 
@@ -561,6 +601,7 @@ FROM p GROUP BY 1, 2
 
 
 def paper_resit_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per paper, the share of marked students with more than one distinct mark."""
     return reports.paper_resit_rates(marks(spark, base_dir))
 
 
@@ -573,6 +614,7 @@ SELECT paper_id, n_students, n_resit, {half_up_sql('n_resit', 'n_students', 3)}
 
 
 def repeat_disciplinary_students(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Students with more than one disciplinary case."""
     return reports.repeat_disciplinary_students(read_table(spark, base_dir, "disciplinary_cases"))
 
 
