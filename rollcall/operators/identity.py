@@ -94,15 +94,15 @@ def match_identity(
     NULL-holding embedding matches nothing.
 
     Plan: a narrow labelling pass against the broadcast gallery, then one
-    deduplication by sighting id over the small label rows, which folds
-    re-sent copies (identical rows) together.
+    hash deduplication of the small label rows. Re-sent copies of a sighting
+    are identical rows and get identical labels, so distinct label rows are
+    distinct sightings.
     Returns (sighting_id, ts, confirmed, student_id[, distance]).
     """
-    labelled = label_sightings(sightings, gallery, tolerance, rule, max_gallery).dropDuplicates(["sighting_id"])
     cols = ["sighting_id", "ts", "confirmed", "student_id"]
     if rule == "nearest":
         cols.append("distance")
-    return labelled.select(*cols)
+    return label_sightings(sightings, gallery, tolerance, rule, max_gallery).select(*cols).distinct()
 
 
 def confirmed_checkins(matches: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Every report takes DataFrames and returns a lazy DataFrame; the caller runs
 the single action. Totals that a share needs stay in the plan as scalar
-subqueries, top-1-per-group uses an aggregate of an ordered struct (a partial
-aggregate, so no group is ever gathered in one task), and top-k is a sort
-with a limit, which Spark plans as a per-partition top-k.
+subqueries, top-1-per-group is a hash aggregate of the best value joined
+back to the rows (so no group is ever gathered in one task), and top-k is a
+sort with a limit, which Spark plans as a per-partition top-k.
 """
 
 from __future__ import annotations
@@ -35,13 +35,14 @@ def _count() -> F.Column:
 def top_one(df: DataFrame, group: Sequence[str], value: str, tie: str, out_id: str, out_value: str) -> DataFrame:
     """Per group, the row with the largest ``value``; ties go to the smallest ``tie``.
 
-    Uses ``min`` over ``struct(-value, tie)``, a partial aggregate: each map
-    task keeps one candidate per group, so a hot group costs no memory.
+    Hash aggregation only: the best value per group is a numeric ``max``
+    (a partial aggregate), the groups' maxima are joined back to the rows
+    (one row per group, a small broadcast side), and only rows tied at the
+    maximum reach the final ``min`` of the tie column. No step sorts all rows.
     """
-    best = F.min(F.struct((-F.col(value)).alias("neg"), F.col(tie).alias("tie"), F.col(value).alias("v")))
-    return df.groupBy(*group).agg(best.alias("best")).select(
-        *group, F.col("best.tie").alias(out_id), F.col("best.v").alias(out_value)
-    )
+    best = df.groupBy(*group).agg(F.max(value).alias("_best"))
+    at_best = df.join(F.broadcast(best), [*group]).where(F.col(value) == F.col("_best"))
+    return at_best.groupBy(*group).agg(F.min(tie).alias(out_id), F.max(value).alias(out_value))
 
 
 # --- gate passes -----------------------------------------------------------

@@ -44,9 +44,9 @@ def labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def checkins(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Confirmed check-ins; re-sent copies are identical, so they are dropped after the filter,
-    which keeps the deduplicating shuffle to the confirmed, recognised rows."""
-    return idn.confirmed_checkins(labels(spark, base_dir)).dropDuplicates(["sighting_id"])
+    """Confirmed check-ins; re-sent copies are identical rows, so they are folded by a hash
+    ``distinct`` after the filter, which keeps that shuffle to the confirmed, recognised rows."""
+    return idn.confirmed_checkins(labels(spark, base_dir)).distinct()
 
 
 def slotted(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -127,7 +127,7 @@ def confirmed_checkins(spark: SparkSession, base_dir: str) -> DataFrame:
 def unknown_sightings_by_slot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unrecognised sightings per date and slot (0 outside every slot)."""
     unknown = labels(spark, base_dir).where(F.col("student_id") == idn.UNKNOWN)
-    return att.unknown_by_slot(unknown.dropDuplicates(["sighting_id"]))
+    return att.unknown_by_slot(unknown.select("sighting_id", "ts", "student_id").distinct())
 
 
 def daily_campus_span(spark: SparkSession, base_dir: str) -> DataFrame:
