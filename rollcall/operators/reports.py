@@ -37,15 +37,16 @@ def top_one(df: DataFrame, group: Sequence[str], value: str, tie: str, out_id: s
 
     Hash aggregation only: the best value per group is a numeric ``max``
     (a partial aggregate), the groups' maxima are joined back to the rows
-    (one row per group, a small broadcast side), and only rows tied at the
-    maximum reach the final ``min`` of the tie column. No step sorts all rows.
+    (one row per group; the planner broadcasts it when its measured size is
+    small), and only rows tied at the maximum reach the final ``min`` of the
+    tie column. No step sorts all rows.
     """
     best = df.groupBy(*group).agg(F.max(value).alias("_best")).select(
         *[F.col(g).alias(f"_g_{g}") for g in group], "_best"
     )
     # NULL is a group of its own, so the group columns match null-safely.
     same = [df[g].eqNullSafe(best[f"_g_{g}"]) for g in group]
-    at_best = df.join(F.broadcast(best), [*same, df[value] == best["_best"]])
+    at_best = df.join(best, [*same, df[value] == best["_best"]])
     return at_best.groupBy(*group).agg(F.min(tie).alias(out_id), F.max(value).alias(out_value))
 
 
