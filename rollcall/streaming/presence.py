@@ -114,6 +114,7 @@ def _counts_schema(count_col: str) -> str:
 def upsert_counts(spark: SparkSession, changed: DataFrame, table: str, count_col: str) -> None:
     """Replace the rows of ``table`` (partitioned by date) whose (date, slot) is in ``changed``."""
     if path_exists(spark, table):
+        # A micro-batch changes the counts of a bounded set of dates.
         dates = changed.select("session_date").distinct()
         held = (
             spark.read.schema(_counts_schema(count_col)).parquet(table)
