@@ -9,11 +9,13 @@ distance lies within a hair of the tolerance are recomputed exactly from
 the differences, so every accept/reject decision equals the plain
 definition ``sqrt(sum((x - g)^2)) <= tolerance`` in double precision.
 
-The gallery is a small dimension (one row per enrolled student). It is
-refused beyond ``max_rows`` (a top-k read of at most one row more than the
-bound); within the bound it is sorted by (enrol_order, student_id) and
-shipped once to every executor as a broadcast variable. Sightings are never
-shuffled by these kernels.
+The gallery is a small dimension (one row per enrolled student). A
+broadcast holds at most ``max_rows`` entries (proved by a top-k read of at
+most one row more than the bound); within it the entries are sorted by
+(enrol_order, student_id) and shipped once to every executor as a broadcast
+variable. Larger galleries are matched in blocks of that size (see
+``identity.label_sightings``). Sightings are never shuffled by these
+kernels.
 """
 
 from __future__ import annotations
@@ -154,7 +156,8 @@ def label(
 
 
 def match_batches(bc, tolerance: float, rule: str, unknown: str, keep: list[str]):
-    """``mapInPandas`` function: label each row; keeps the ``keep`` columns and adds student_id, distance."""
+    """``mapInPandas`` function: label each row; keeps the ``keep`` columns and adds
+    student_id, distance and the chosen entry's enrol_order (NULL when unknown)."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         g = bc.value
@@ -162,8 +165,14 @@ def match_batches(bc, tolerance: float, rule: str, unknown: str, keep: list[str]
             x, valid = embedding_matrix(pdf["embedding"], g["dim"])
             idx, dist = label(x, valid, g, tolerance, rule)
             out = pdf[keep].copy()
-            out["student_id"] = np.where(idx >= 0, g["ids"][np.maximum(idx, 0)], unknown)
-            out["distance"] = np.where(idx >= 0, dist, np.nan)
+            hit = idx >= 0
+            safe = np.where(hit, idx, 0)
+            ids = g["ids"][safe] if len(g["ids"]) else np.full(len(idx), unknown, dtype=object)
+            orders = g["orders"][safe] if len(g["orders"]) else np.zeros(len(idx), dtype=np.int64)
+            out["student_id"] = np.where(hit, ids, unknown)
+            out["distance"] = np.where(hit, dist, np.nan)
+            out["enrol_order"] = pd.array(orders, dtype="Int64")
+            out.loc[~hit, "enrol_order"] = pd.NA
             yield out
 
     return run

@@ -1,14 +1,17 @@
 """Face identity: the enrolment gallery, matching sightings to it, and gallery audits.
 
 The gallery (one row per enrolled student) is the small side of every
-match: it is checked against a size bound, then broadcast, and the distance work
-runs per Arrow batch with NumPy (see ``facematch``), so sightings stream
-past it without a shuffle. The one shuffle of a match is the final
-deduplication of re-sent sightings, on small label rows.
+match: it is checked against a size bound, then broadcast, and the distance
+work runs per Arrow batch with NumPy (see ``facematch``), so sightings
+stream past it without a shuffle. The one shuffle of a match is the final
+deduplication of re-sent sightings, on small label rows. A gallery beyond
+the bound is matched exactly in broadcast blocks.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +62,33 @@ def enrol_gallery(templates: DataFrame) -> DataFrame:
     )
 
 
+LABEL_SCHEMA = (
+    "sighting_id bigint, ts timestamp_ntz, confirmed boolean, student_id string, distance double, enrol_order bigint"
+)
+
+
+def _label_with(sightings: DataFrame, bc, tolerance: float, rule: str) -> DataFrame:
+    return sightings.select("sighting_id", "ts", "confirmed", "embedding").mapInPandas(
+        match_batches(bc, tolerance, rule, UNKNOWN, ["sighting_id", "ts", "confirmed"]), LABEL_SCHEMA
+    )
+
+
+def gallery_blocks(gallery: DataFrame, max_rows: int) -> tuple[DataFrame, int]:
+    """Split a gallery into hash blocks of at most ``max_rows`` entries: (gallery with ``_block``, count).
+
+    The number of blocks doubles until the largest block, measured by a
+    small aggregate, fits the bound.
+    """
+    n = gallery.count()
+    blocks = max(2, 2 * -(-n // max_rows))
+    while True:
+        tagged = gallery.withColumn("_block", F.pmod(F.xxhash64("student_id"), F.lit(blocks)).cast("int"))
+        largest = tagged.groupBy("_block").count().agg(F.max("count")).first()[0] or 0
+        if largest <= max_rows:
+            return tagged, blocks
+        blocks *= 2
+
+
 def label_sightings(
     sightings: DataFrame,
     gallery: DataFrame,
@@ -66,14 +96,40 @@ def label_sightings(
     rule: str = "first",
     max_gallery: int = MAX_BROADCAST_GALLERY,
 ) -> DataFrame:
-    """Label every sighting row (copies included): (sighting_id, ts, confirmed, student_id, distance).
-
-    Narrow: no shuffle, so it serves batch and streaming alike.
+    """Label sighting rows: (sighting_id, ts, confirmed, student_id, distance, enrol_order).
+
+    A gallery within ``max_gallery`` rows is broadcast once and the pass is
+    narrow (one output row per input row, copies included), for batch and
+    streaming alike. A larger gallery is matched exactly in hash blocks of at
+    most ``max_gallery`` entries: the sightings are labelled against each
+    block's broadcast in turn and each sighting keeps the winner across
+    blocks (first in enrolment order, or nearest), one row per sighting id.
+    The work is sightings x gallery either way, as exact first-match needs;
+    the blocks bound what any task holds. The block path is batch only.
     """
-    bc = broadcast_gallery(gallery, max_rows=max_gallery)
-    schema = "sighting_id bigint, ts timestamp_ntz, confirmed boolean, student_id string, distance double"
-    return sightings.select("sighting_id", "ts", "confirmed", "embedding").mapInPandas(
-        match_batches(bc, tolerance, rule, UNKNOWN, ["sighting_id", "ts", "confirmed"]), schema
+    try:
+        return _label_with(sightings, broadcast_gallery(gallery, max_rows=max_gallery), tolerance, rule)
+    except GalleryTooLarge:
+        if sightings.isStreaming:
+            raise
+    tagged, blocks = gallery_blocks(gallery, max_gallery)
+    parts = [
+        _label_with(sightings, broadcast_gallery(tagged.where(F.col("_block") == b).drop("_block"), max_rows=max_gallery),
+                    tolerance, rule)
+        for b in range(blocks)
+    ]
+    labelled = reduce(DataFrame.unionByName, parts)
+    known = F.col("student_id") != UNKNOWN
+    key = ["enrol_order", "student_id", "distance"] if rule == "first" else ["distance", "enrol_order", "student_id"]
+    best = F.min(F.when(known, F.struct(*key)))
+    out = labelled.groupBy("sighting_id").agg(
+        F.first("ts").alias("ts"), F.first("confirmed").alias("confirmed"), best.alias("b")
+    )
+    return out.select(
+        "sighting_id", "ts", "confirmed",
+        F.coalesce(F.col("b.student_id"), F.lit(UNKNOWN)).alias("student_id"),
+        F.col("b.distance").alias("distance"),
+        F.col("b.enrol_order").alias("enrol_order"),
     )
 
 

@@ -189,3 +189,12 @@ def test_stored_reports_equal_the_report_queries(spark, odd_dir):
         want = sorted(map(tuple, query.collect()), key=str)
         got = sorted(map(tuple, stored.select(*query.columns).collect()), key=str)
         assert got == want and n == len(want), name
+
+
+@pytest.mark.parametrize("rule", ["first", "nearest"])
+def test_gallery_beyond_the_broadcast_bound_matches_in_blocks(spark, odd_dir, rule):
+    sightings = spark.read.parquet(table_path(odd_dir, "sightings"))
+    gallery = attendance.gallery(spark, odd_dir)
+    whole = sorted(map(tuple, idn.match_identity(sightings, gallery, 0.6, rule).collect()), key=str)
+    blocked = sorted(map(tuple, idn.match_identity(sightings, gallery, 0.6, rule, max_gallery=2).collect()), key=str)
+    assert blocked == whole
