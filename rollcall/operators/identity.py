@@ -223,14 +223,45 @@ def approximate_match(
 # --- gallery audits ----------------------------------------------------------------
 
 
+def gallery_pairs(
+    rows: DataFrame, key: str, gallery: DataFrame, within: float | None, exclude_same: bool = True,
+    nearest_only: bool = False, max_gallery: int = MAX_BROADCAST_GALLERY,
+) -> DataFrame:
+    """(key, other, d): rows with ``key`` and ``embedding`` against the gallery.
+
+    Every gallery entry within ``within`` (the row's own key excluded when
+    ``exclude_same``), or with ``nearest_only`` each row's nearest entry
+    (equal distances to the smaller id). The gallery is broadcast when it
+    fits ``max_gallery``; otherwise the rows meet each hash block of the
+    gallery in turn and, for the nearest, the best over blocks is kept.
+    """
+    try:
+        bc = broadcast_gallery(gallery, max_rows=max_gallery)
+        return close_pairs(rows, key, bc, within, exclude_same, nearest_only)
+    except GalleryTooLarge:
+        pass
+    tagged, blocks = gallery_blocks(gallery, max_gallery)
+    parts = [
+        close_pairs(
+            rows, key, broadcast_gallery(tagged.where(F.col("_block") == b).drop("_block"), max_rows=max_gallery),
+            within, exclude_same, nearest_only,
+        )
+        for b in range(blocks)
+    ]
+    pairs = reduce(DataFrame.unionByName, parts)
+    if not nearest_only:
+        return pairs
+    best = pairs.groupBy(key).agg(F.min(F.struct("d", "other")).alias("b"))
+    return best.select(key, F.col("b.other").alias("other"), F.col("b.d").alias("d"))
+
+
 def _self_pairs(gallery: DataFrame, max_gallery: int, within: float | None, nearest_only: bool = False) -> DataFrame:
-    """(a, b, d): gallery students against the broadcast gallery, self excluded.
+    """(a, b, d): gallery students against the gallery, self excluded.
 
     All pairs within ``within``, or with ``nearest_only`` each student's
     nearest other student.
     """
-    bc = broadcast_gallery(gallery, max_rows=max_gallery)
-    pairs = close_pairs(gallery, "student_id", bc, within, exclude_same=True, nearest_only=nearest_only)
+    pairs = gallery_pairs(gallery, "student_id", gallery, within, True, nearest_only, max_gallery)
     return pairs.select(F.col("student_id").alias("a"), F.col("other").alias("b"), "d")
 
 
@@ -358,8 +389,7 @@ def calibrate_tolerance(
     valid = valid_templates(templates).select("student_id", "embedding")
     t_max = hi / 100.0
     genuine = _template_pairs(valid_templates(templates)).select("d")
-    bc = broadcast_gallery(gallery, max_rows=max_gallery)
-    impostor = close_pairs(valid, "student_id", bc, t_max, exclude_same=True).select("d")
+    impostor = gallery_pairs(valid, "student_id", gallery, t_max, True, False, max_gallery).select("d")
 
     def first_accepting(d: F.Column) -> F.Column:
         # Smallest i with d <= (lo + i) / 100, or NULL when d exceeds every threshold.

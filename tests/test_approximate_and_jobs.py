@@ -198,3 +198,14 @@ def test_gallery_beyond_the_broadcast_bound_matches_in_blocks(spark, odd_dir, ru
     whole = sorted(map(tuple, idn.match_identity(sightings, gallery, 0.6, rule).collect()), key=str)
     blocked = sorted(map(tuple, idn.match_identity(sightings, gallery, 0.6, rule, max_gallery=2).collect()), key=str)
     assert blocked == whole
+
+
+def test_gallery_audits_beyond_the_broadcast_bound_use_blocks(spark, odd_dir):
+    templates = spark.read.parquet(table_path(odd_dir, "face_templates"))
+    gallery = idn.enrol_gallery(templates)
+    for make in (
+        lambda m: idn.template_quality_audit(templates, gallery, 0.6, max_gallery=m),
+        lambda m: idn.lookalike_groups(gallery, 0.6, max_gallery=m),
+        lambda m: idn.calibrate_tolerance(templates, gallery, max_gallery=m),
+    ):
+        assert sorted(map(tuple, make(3).collect()), key=str) == sorted(map(tuple, make(1000).collect()), key=str)
