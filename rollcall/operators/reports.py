@@ -241,22 +241,25 @@ def paper_semesters(exam_results: DataFrame) -> DataFrame:
 def student_paper_totals(marks: DataFrame) -> DataFrame:
     """Sum of each student's distinct marks per paper (re-sits add), NULL papers dropped.
 
-    Aggregating per (student, paper) before joining to the paper semesters
+    ``marks`` may be the marks fact or the raw results: exact repeats add
+    once either way, because the sum is over distinct marks. Spark plans
+    that distinct sum with a single shuffle on (student, paper), and
+    aggregating per (student, paper) before joining to the paper semesters
     removes the re-sit rows that make one paper a hot key.
     """
     return (
         marks.where(F.col("paper_id").isNotNull())
         .groupBy("student_id", "paper_id")
-        .agg(F.sum("marks").alias("paper_marks"))
+        .agg(F.sum_distinct("marks").alias("paper_marks"))
     )
 
 
 def student_semester_results(marks: DataFrame, exam_results: DataFrame, n_papers: int = PAPERS_PER_SEMESTER) -> DataFrame:
     """(student_id, semester_name, n_papers, total_marks, percentage) per student and semester.
 
-    ``marks`` are the marks-fact rows, so every distinct re-sit mark adds to
-    the total; the percentage is the total over ``n_papers`` papers whatever
-    was taken, rounded half up to 2 decimals.
+    ``marks`` are the marks-fact rows (or the raw results), and every
+    distinct re-sit mark adds to the total; the percentage is the total over
+    ``n_papers`` papers whatever was taken, rounded half up to 2 decimals.
     """
     per_paper = student_paper_totals(marks)
     return (

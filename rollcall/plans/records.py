@@ -57,7 +57,7 @@ def long_attendance(spark: SparkSession, base_dir: str) -> DataFrame:
 def semester_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per student and semester: papers, total marks and percentage over seven papers."""
     exam = read_table(spark, base_dir, "exam_results")
-    return reports.student_semester_results(prepare.marks_fact(exam), exam)
+    return reports.student_semester_results(exam, exam)
 
 
 def staff_keys(spark: SparkSession, base_dir: str) -> DataFrame:
