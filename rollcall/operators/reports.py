@@ -451,8 +451,16 @@ def _per_paper(long: DataFrame, paper_totals: DataFrame, aggs: list) -> DataFram
     return paper_totals.select("paper_id").distinct().join(per, "paper_id", "left")
 
 
-def attendance_shortfall_summary(long: DataFrame, paper_totals: DataFrame, threshold: float = ATTENDANCE_THRESHOLD) -> DataFrame:
-    """Per paper: rows short of ``threshold`` percent out of all rows, NULL counts included."""
+def attendance_shortfall_summary(
+    long: DataFrame, paper_totals: DataFrame, threshold: float = ATTENDANCE_THRESHOLD, paper_id: str | None = None
+) -> DataFrame:
+    """Per paper: rows short of ``threshold`` percent out of all rows, NULL counts included.
+
+    ``paper_id`` limits it to one paper (no row for an unknown paper).
+    """
+    if paper_id is not None:
+        long = long.where(F.col("paper_id") == paper_id)
+        paper_totals = paper_totals.where(F.col("paper_id") == paper_id)
     short = F.count_if(F.coalesce(shortfall_percentage() < threshold, F.lit(False)))
     return _per_paper(long, paper_totals, [short.alias("n_short"), _count().alias("n_students")]).fillna(
         0, ["n_short", "n_students"]

@@ -236,3 +236,14 @@ def test_equal_distances_break_by_rule(spark):
     sightings = spark.createDataFrame([(1, dt.datetime(2024, 1, 8, 9), [0.0] * 128, True)], RAW_SCHEMAS["sightings"])
     near = idn.match_identity(sightings, gallery.where(F.col("student_id") != "X"), 0.6, rule="nearest").collect()
     assert near[0].student_id == "Z"
+
+
+def test_one_paper_summary_and_unknown_paper(spark):
+    long = spark.createDataFrame(
+        [("s1", "P", 68, 91), ("s2", "P", 69, 91), ("s3", "Q", 1, 10)],
+        "student_id string, paper_id string, attended int, total_classes int",
+    )
+    totals = spark.createDataFrame([("P", 91, "A"), ("Q", 10, "B")], RAW_SCHEMAS["paper_totals"])
+    assert rows(reports.attendance_shortfall_summary(long, totals, paper_id="P")) == [("P", 1, 2)]
+    assert rows(reports.attendance_shortfall_summary(long, totals, paper_id="Z")) == []
+    assert rows(reports.attendance_shortfall(long, paper_id="Z")) == []
