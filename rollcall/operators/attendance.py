@@ -155,7 +155,7 @@ def register_wide(register: DataFrame, enrolments: DataFrame, course_id: str, da
     The pivot values are the given dates, which bounds the columns and spares
     the extra job that discovers them. Two slots of the course on one day
     show as present if either was attended; an enrolled student missing from
-    a date keeps a NULL cell.
+    a date keeps a NULL cell. Rows are ordered by student id, as a sheet.
     """
     values = [d.isoformat() for d in dates]
     wide = (
@@ -166,7 +166,7 @@ def register_wide(register: DataFrame, enrolments: DataFrame, course_id: str, da
         .agg(F.max("present"))
     )
     roster = enrolments.where(F.col("course_id") == course_id).select("student_id", "student_name")
-    return roster.join(wide, "student_id", "left")
+    return roster.join(wide, "student_id", "left").orderBy("student_id")
 
 
 def register_sessions(register: DataFrame) -> DataFrame:
