@@ -322,3 +322,9 @@ SELECT * FROM ({rp.PASS_REASON_DISTRIBUTION_SQL}) a
 UNION ALL
 SELECT * FROM ({rp.PASS_REASON_DISTRIBUTION_SQL}) b
 """
+
+# The exported sheets read back: every daily sheet row with its weekday name.
+DAILY_SHEET_EXPORT_SQL = (
+    f"WITH {ap.REGISTER_CTE} SELECT session_date, dayname(session_date) AS day, student_id, slot1, slot2, slot3 "
+    "FROM sheet"
+)
