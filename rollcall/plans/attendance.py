@@ -409,3 +409,19 @@ SELECT t AS tolerance, far AS false_accept_rate, frr AS false_reject_rate,
        (SELECT count(*) FROM gen) AS n_genuine, (SELECT count(*) FROM imp) AS n_impostor
 FROM rates ORDER BY far + frr, t LIMIT 1
 """
+
+# Connected components by recursive reachability over the links.
+LOOKALIKE_GROUPS_SQL = f"""WITH RECURSIVE {GALLERY_CTE},
+links AS (
+    SELECT a.student_id AS src, b.student_id AS dst FROM gallery a JOIN gallery b
+    ON a.student_id <> b.student_id AND {_dist('a.embedding', 'b.embedding')} <= {TOLERANCE}
+),
+reach(src, dst) AS (
+    SELECT src, dst FROM links
+    UNION
+    SELECT r.src, l.dst FROM reach r JOIN links l ON r.dst = l.src
+),
+grp AS (SELECT src AS student_id, least(src, min(dst)) AS group_id FROM reach GROUP BY src),
+sizes AS (SELECT group_id, count(*) AS group_size FROM grp GROUP BY group_id)
+SELECT g.student_id, g.group_id, s.group_size FROM grp g JOIN sizes s USING (group_id)
+"""
