@@ -19,6 +19,7 @@ from rollcall.operators import attendance as att
 from rollcall.operators import prepare, quality, reports
 from rollcall.plans import attendance as ap
 from rollcall.plans import records as rp
+from rollcall.plans.sql_fragments import ADMISSIONS_CTE, LONG_CTE, MARKS_CTE, PAPERS_CTE
 from rollcall.schemas import REGISTER_KEY
 from rollcall.sources.csv import export_daily_sheets, read_csv_report, write_csv_report
 from rollcall.sources.files import path_exists, staged_overwrite, write_table, write_tables
@@ -328,3 +329,45 @@ DAILY_SHEET_EXPORT_SQL = (
     f"WITH {ap.REGISTER_CTE} SELECT session_date, dayname(session_date) AS day, student_id, slot1, slot2, slot3 "
     "FROM sheet"
 )
+
+
+def _ingest_sql() -> str:
+    def kv(source: str, keys: list[str]) -> str:
+        any_null = " OR ".join(f"{k} IS NULL" for k in keys)
+        return (
+            f"(SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n, bool_or({any_null}) AS hn FROM {source} "
+            f"GROUP BY {', '.join(keys)}) x WHERE n > 1 OR hn)"
+        )
+
+    sources = {
+        "papers": "papers", "marks": "marks", "admissions": "admissions", "departments": "departments",
+        "staff": "staff_c", "gate_passes": "gate_passes", "suspensions": "disciplinary_cases",
+        "attendance_long": "long",
+    }
+    parts = []
+    for name in CLEAN_TABLES:
+        keys = CLEAN_KEYS.get(name)
+        bad = kv(sources[name], keys) if keys else "0"
+        parts.append(
+            f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {sources[name]}) AS n_rows, "
+            f"CAST({bad} AS BIGINT) AS n_key_violations"
+        )
+    return (
+        f"WITH {ADMISSIONS_CTE}, {MARKS_CTE}, {PAPERS_CTE}, {LONG_CTE},\n"
+        "staff_c AS (SELECT employee_id, substr(department_id, 1, 9) AS department_id FROM staff)\n"
+        + "\nUNION ALL ".join(parts)
+    )
+
+
+# Rows and key violations of each cleaned table, as the ingest reports them.
+RECORDS_INGEST_SQL = _ingest_sql()
+
+# Rows of each stored report: those of the report queries themselves.
+RECORDS_REPORTS_RUN_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS report_name, (SELECT count(*) FROM ({getattr(rp, name.upper() + '_SQL')}) q) AS n_rows"
+    for name in (
+        "approved_reason_share", "best_pass_reason", "substance_incidents_by_department", "most_wanted_departments",
+        "semester_toppers", "smallest_departments", "medical_pass_outcomes", "senior_faculty", "attendance_shortfall",
+        "admission_trend", "low_performers_by_department", "pass_reason_distribution",
+    )
+)
