@@ -180,10 +180,17 @@ def approximate_match(
     bucket: float = 1.0,
     dim: int = 128,
     seed: int = 17,
+    method: str = "auto",
+    max_gallery: int = MAX_BROADCAST_GALLERY,
 ) -> DataFrame:
-    """Nearest-face labels through a locality-sensitive hash join: (sighting_id, student_id).
+    """Nearest-face labels that may miss a small share of matches: (sighting_id, student_id).
+
+    ``method="auto"`` labels exactly (the broadcast nearest match, no
+    misses) when the gallery fits ``max_gallery``, which is also the faster
+    route there, and uses the hash join otherwise; ``method="lsh"`` always
+    uses the hash join.
 
-    For galleries too large to broadcast. Each embedding gets ``n_tables``
+    Hash join: for galleries too large to broadcast. Each embedding gets ``n_tables``
     hash keys, each the bucket numbers of ``n_bits`` random projections of
     width ``bucket`` (computed per Arrow batch). Sightings and gallery are
     equi-joined on (table, key), so both sides shuffle and neither is
@@ -195,6 +202,15 @@ def approximate_match(
     sighting whose match is missed may get the next-nearest student within
     tolerance, or ``Unknown``.
     """
+    if method not in ("auto", "lsh"):
+        raise ValueError(f"unknown method {method!r}")
+    if method == "auto":
+        try:
+            bc = broadcast_gallery(gallery, max_rows=max_gallery)
+        except GalleryTooLarge:
+            bc = None
+        if bc is not None:
+            return _label_with(sightings, bc, tolerance, "nearest").select("sighting_id", "student_id").distinct()
     planes, offsets = lsh_planes(dim, n_tables, n_bits, bucket, seed)
     schema_s = "sighting_id bigint, t int, h bigint"
     schema_g = "student_id string, t int, h bigint"

@@ -20,9 +20,11 @@ def mid(mid_dir):
     return mid_dir
 
 
-def test_approximate_match_stays_within_stated_error(spark, mid):
+@pytest.mark.parametrize("method", ["auto", "lsh"])
+def test_approximate_match_stays_within_stated_error(spark, mid, method):
     exact = {r[0]: r[1] for r in attendance.nearest_identity_match(spark, mid).select("sighting_id", "student_id").collect()}
-    approx = {r[0]: r[1] for r in attendance.approximate_identity_match(spark, mid).collect()}
+    sightings = spark.read.parquet(table_path(mid, "sightings"))
+    approx = {r[0]: r[1] for r in idn.approximate_match(sightings, attendance.gallery(spark, mid), method=method).collect()}
     assert approx.keys() == exact.keys()
     known = [k for k, v in exact.items() if v != idn.UNKNOWN]
     same = sum(approx[k] == exact[k] for k in known)
