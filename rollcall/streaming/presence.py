@@ -162,6 +162,7 @@ def run_slot_headcount(spark: SparkSession, sightings: DataFrame, gallery: DataF
 
 
 def read_counts(spark: SparkSession, table: str, count_col: str) -> DataFrame:
+    """A count table kept by ``run_unknown_counts`` or ``run_slot_headcount``."""
     if not path_exists(spark, table):
         return spark.createDataFrame([], f"session_date date, slot int, {count_col} bigint")
     return spark.read.schema(_counts_schema(count_col)).parquet(table).select("session_date", "slot", count_col)
@@ -171,11 +172,13 @@ def read_counts(spark: SparkSession, table: str, count_col: str) -> DataFrame:
 
 
 def _inputs(spark: SparkSession, base_dir: str):
+    """The folder's sightings as a stream, and the gallery built from its templates."""
     gallery = enrol_gallery(read_table(spark, base_dir, "face_templates"))
     return sighting_stream(spark, table_path(base_dir, "sightings")), gallery
 
 
 def read_presence(spark: SparkSession, sink: str) -> DataFrame:
+    """The presence table written by ``run_presence`` (empty before the first batch)."""
     schema = "student_id string, session_date date, slot int"
     if not path_exists(spark, sink):
         return spark.createDataFrame([], schema)
@@ -191,6 +194,7 @@ def presence_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unknown_sightings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the folder's sightings into a new live count of unknown faces; return the counts."""
     root = new_run_dir(spark, "unknown-live")
     stream, gallery = _inputs(spark, base_dir)
     run_unknown_counts(spark, stream, gallery, f"{root}/table", f"{root}/checkpoint")
@@ -198,6 +202,7 @@ def unknown_sightings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def slot_headcount_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the folder's sightings into a new live headcount per slot; return the counts."""
     root = new_run_dir(spark, "headcount-live")
     stream, gallery = _inputs(spark, base_dir)
     run_slot_headcount(spark, stream, gallery, f"{root}/table", f"{root}/checkpoint")
