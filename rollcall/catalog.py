@@ -19,6 +19,7 @@ def _public_queries(module) -> dict[str, Callable[[SparkSession, str], DataFrame
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Query name -> function of (spark, tables_dir), sorted by name."""
     out: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
     for module in (records, attendance):
         out.update(_public_queries(module))

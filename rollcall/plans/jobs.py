@@ -101,6 +101,7 @@ def store_gallery(spark: SparkSession, base_dir: str, gallery_path: str) -> None
 
 
 def gallery_enrolment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build and store the gallery in a new folder; return the stored rows."""
     path = new_run_dir(spark, "gallery")
     store_gallery(spark, base_dir, path)
     return spark.read.parquet(path).select("student_id", "enrol_order", "embedding")
@@ -112,6 +113,7 @@ def seed_enrolments(spark: SparkSession, base_dir: str, enrolment_path: str) ->
 
 
 def course_enrolment_seed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seed and store every course's enrolment in a new folder; return the stored rows."""
     path = new_run_dir(spark, "enrolments")
     seed_enrolments(spark, base_dir, path)
     return spark.read.parquet(path).select("course_id", "student_id", "student_name")
@@ -274,6 +276,7 @@ def records_ingest_to(spark: SparkSession, base_dir: str, out_dir: str) -> DataF
 
 
 def records_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest the folder's records into a new folder; return one count row per written table."""
     return records_ingest_to(spark, base_dir, new_run_dir(spark, "records"))
 
 
