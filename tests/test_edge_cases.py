@@ -247,3 +247,29 @@ def test_one_paper_summary_and_unknown_paper(spark):
     assert rows(reports.attendance_shortfall_summary(long, totals, paper_id="P")) == [("P", 1, 2)]
     assert rows(reports.attendance_shortfall_summary(long, totals, paper_id="Z")) == []
     assert rows(reports.attendance_shortfall(long, paper_id="Z")) == []
+
+
+def test_overlapping_slots_are_rejected():
+    from rollcall.functions.slots import check_slots
+
+    with pytest.raises(ValueError):
+        check_slots(((1, "08:00:00", "10:00:00"), (2, "09:59:59", "11:00:00")))
+    assert check_slots(((2, "10:20:00", "12:20:00"), (1, "08:00:00", "10:00:00")))[0][0] == 1
+
+
+def test_stream_refuses_a_gallery_beyond_the_broadcast_bound(spark, odd_dir, tmp_path):
+    from rollcall.operators.facematch import GalleryTooLarge
+    from rollcall.sources.tables import table_path
+    from rollcall.streaming.presence import sighting_stream
+
+    gallery = idn.enrol_gallery(spark.read.parquet(table_path(odd_dir, "face_templates")))
+    stream = sighting_stream(spark, table_path(odd_dir, "sightings"))
+    with pytest.raises(GalleryTooLarge):
+        idn.label_sightings(stream, gallery, 0.6, max_gallery=2)
+
+
+def test_all_pairs_at_any_distance_is_refused():
+    from rollcall.operators.facematch import pair_batches
+
+    with pytest.raises(ValueError):
+        pair_batches(None, None, "student_id", True, False)
