@@ -29,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions import slot_of, slot_start
+from rollcall.functions import CLASS_SLOTS, slot_of, slot_start
 from rollcall.operators.identity import DEFAULT_TOLERANCE, UNKNOWN, enrol_gallery, label_sightings
 from rollcall.plans import attendance as _att
 from rollcall.schemas import RAW_SCHEMAS
@@ -52,7 +52,9 @@ def sighting_stream(spark: SparkSession, source: str, files_per_trigger: int | N
     return reader.parquet(source)
 
 
-def presence_events(sightings: DataFrame, gallery: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
+def presence_events(
+    sightings: DataFrame, gallery: DataFrame, tolerance: float = DEFAULT_TOLERANCE, slots=CLASS_SLOTS
+) -> DataFrame:
     """(student_id, session_date, slot, event_time) of confirmed, recognised check-ins in a class slot.
 
     Stateless. ``event_time`` is the slot's start, the same for every
@@ -61,19 +63,21 @@ def presence_events(sightings: DataFrame, gallery: DataFrame, tolerance: float =
     labels = label_sightings(sightings, gallery, tolerance)
     return (
         labels.where(F.coalesce("confirmed", F.lit(False)) & (F.col("student_id") != UNKNOWN))
-        .select("student_id", F.to_date("ts").alias("session_date"), slot_of("ts").alias("slot"))
+        .select("student_id", F.to_date("ts").alias("session_date"), slot_of("ts", slots).alias("slot"))
         .where(F.col("slot").isNotNull())
-        .withColumn("event_time", slot_start("session_date", "slot"))
+        .withColumn("event_time", slot_start("session_date", "slot", slots))
     )
 
 
-def unknown_events(sightings: DataFrame, gallery: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
+def unknown_events(
+    sightings: DataFrame, gallery: DataFrame, tolerance: float = DEFAULT_TOLERANCE, slots=CLASS_SLOTS
+) -> DataFrame:
     """(sighting_id, session_date, slot, event_time) of unrecognised sightings; slot 0 outside every slot."""
     labels = label_sightings(sightings, gallery, tolerance)
     return labels.where(F.col("student_id") == UNKNOWN).select(
         "sighting_id",
         F.to_date("ts").alias("session_date"),
-        slot_of("ts", otherwise=0).alias("slot"),
+        slot_of("ts", slots, otherwise=0).alias("slot"),
         F.col("ts").cast("timestamp").alias("event_time"),
     )
 
@@ -92,10 +96,10 @@ def deduplicate(events: DataFrame, keys: list[str], lateness: str | None) -> Dat
 
 def run_presence(
     spark: SparkSession, sightings: DataFrame, gallery: DataFrame, sink: str, checkpoint: str,
-    tolerance: float = DEFAULT_TOLERANCE, lateness: str | None = None,
+    tolerance: float = DEFAULT_TOLERANCE, lateness: str | None = None, slots=CLASS_SLOTS,
 ) -> None:
     """Append each (student, date, slot) presence once to the Parquet table ``sink``."""
-    presences = deduplicate(presence_events(sightings, gallery, tolerance), PRESENCE_KEY, lateness)
+    presences = deduplicate(presence_events(sightings, gallery, tolerance, slots), PRESENCE_KEY, lateness)
     q = (
         presences.select(*PRESENCE_KEY)
         .writeStream.format("parquet")
