@@ -152,16 +152,16 @@ def _run_counts(spark: SparkSession, deduped: DataFrame, count_col: str, table:
 
 
 def run_unknown_counts(spark: SparkSession, sightings: DataFrame, gallery: DataFrame, table: str, checkpoint: str,
-                       tolerance: float = DEFAULT_TOLERANCE, lateness: str | None = None) -> None:
+                       tolerance: float = DEFAULT_TOLERANCE, lateness: str | None = None, slots=CLASS_SLOTS) -> None:
     """Keep ``table``: distinct unknown sightings per (session_date, slot)."""
-    deduped = deduplicate(unknown_events(sightings, gallery, tolerance), ["sighting_id"], lateness)
+    deduped = deduplicate(unknown_events(sightings, gallery, tolerance, slots), ["sighting_id"], lateness)
     _run_counts(spark, deduped, "n_unknown", table, checkpoint)
 
 
 def run_slot_headcount(spark: SparkSession, sightings: DataFrame, gallery: DataFrame, table: str, checkpoint: str,
-                       tolerance: float = DEFAULT_TOLERANCE, lateness: str | None = None) -> None:
+                       tolerance: float = DEFAULT_TOLERANCE, lateness: str | None = None, slots=CLASS_SLOTS) -> None:
     """Keep ``table``: distinct present students per (session_date, slot)."""
-    deduped = deduplicate(presence_events(sightings, gallery, tolerance), PRESENCE_KEY, lateness)
+    deduped = deduplicate(presence_events(sightings, gallery, tolerance, slots), PRESENCE_KEY, lateness)
     _run_counts(spark, deduped, "n_present", table, checkpoint)
 
 
