@@ -219,12 +219,13 @@ def find_spans(cut: DataFrame) -> DataFrame:
     return dealt.mapInArrow(scan, "doc_id long, begin long, end long")
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
+def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> DataFrame:
     """All columns of the documents, with ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     Removes each byte of ``text`` covered by a string of 200 bytes that also
     starts anywhere else, in the same document or another. Columns of the added
-    names are replaced. NULL texts count as empty. Rows without a ``doc_id`` are
+    names are replaced. With ``whole_characters``, a character of which any byte
+    is covered goes as a whole, so that the rest is valid UTF-8. NULL texts count as empty. Rows without a ``doc_id`` are
     left whole; a row that repeats another is a copy like any other, and all of
     it goes if it has 200 bytes.
     """
@@ -258,6 +259,9 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                     np.add.at(edge, np.minimum(begin, len(text)), 1)
                     np.add.at(edge, np.minimum(end, len(text)), -1)
                 gone = np.cumsum(edge[:-1]) > 0
+                if whole_characters and gone.any():
+                    first = (text & 0xC0) != 0x80
+                    gone = np.logical_or.reduceat(gone, np.flatnonzero(first))[np.cumsum(first) - 1]
                 kept.append(text[~gone].tobytes())
                 removed.append(int(gone.sum()))
                 runs_removed.append(int((gone & ~np.append(False, gone[:-1])).sum()) if len(gone) else 0)
