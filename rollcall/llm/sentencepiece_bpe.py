@@ -20,21 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollcall.llm.text_arrays import characters, flat_bytes, pieces, span_hashes
+from rollcall.llm.text_arrays import WordCache, characters, flat_bytes, pieces, ragged
 from rollcall.sources.tables import read_table
 
-#: Distinct words that a task remembers before it starts afresh.
-REMEMBERED_WORDS = 2_000_000
 _NEVER = np.iinfo(np.int32).max
 _MARK = "▁"  # stands for a blank in pieces
 
 
-def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The indices ``start .. start + length - 1`` of all spans, one after another."""
-    ends = np.cumsum(lengths)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
-
-
 def packed(char: str) -> int:
     """A character's UTF-8 bytes as one integer, as in ``characters``."""
     return int.from_bytes(char.encode(), "little")
@@ -55,7 +47,7 @@ class PieceModel:
     byte_pieces: np.ndarray
     text_bytes: np.ndarray
     text_offsets: np.ndarray
-    known: dict = field(default_factory=dict)
+    words: WordCache = field(default_factory=WordCache)
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
@@ -174,40 +166,17 @@ class PieceModel:
         begins[offsets] = True
         begins[1:-1] |= (blank[1:] & ~blank[:-1]) | line[1:] | line[:-1]
         starts = np.flatnonzero(begins[:-1])
-        lengths = np.diff(starts, append=len(data))
-        prints = span_hashes(data, starts, starts + lengths)
-        distinct, example, which = np.unique(prints, return_index=True, return_inverse=True)
-        ids, begin, count = self.look_up(distinct, data, starts[example], lengths[example])
-
+        ids, sizes = self.words.ids_of(data, starts, lambda begin, length: self.merge_words(data, begin, length))
         first = np.searchsorted(starts, offsets)
-        sizes = count[which]
         sums = np.concatenate([[0], np.cumsum(sizes)])[first]
         ends = sums + 2 * np.arange(len(first))
         out = np.empty(ends[-1], np.int32)
         inside = np.ones(len(out), bool)
         inside[ends[:-1]] = inside[ends[1:] - 1] = False
-        out[inside] = ids[ragged(begin[which], sizes)]
+        out[inside] = ids
         out[ends[:-1]], out[ends[1:] - 1] = self.begin, self.end
         return out, ends
 
-    def look_up(self, prints: np.ndarray, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All remembered ids, and where those of each word (with distinct, sorted prints) begin and how many there are."""
-        known, begin, count, ids = self.known.get("words") or (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 2, np.zeros(0, np.int32))
-        if len(known) > REMEMBERED_WORDS:
-            known, begin, count, ids = known[:0], begin[:0], count[:0], ids[:0]
-        at = np.searchsorted(known, prints)
-        new = np.ones(len(prints), bool)
-        new[at < len(known)] = known[at[at < len(known)]] != prints[at < len(known)]
-        if new.any():
-            made, sizes = self.merge_words(data, starts[new], lengths[new])
-            known = np.insert(known, at[new], prints[new])
-            begin = np.insert(begin, at[new], len(ids) + np.cumsum(sizes) - sizes)
-            count = np.insert(count, at[new], sizes)
-            ids = np.concatenate([ids, made])
-            self.known["words"] = (known, begin, count, ids)
-            at = np.searchsorted(known, prints)
-        return ids, begin[at], count[at]
-
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
         """The text of each run of ids, in UTF-8; the blank that encoding puts in front is taken off."""
         sizes = np.diff(self.text_offsets)[ids]

@@ -7,7 +7,7 @@ run of very long documents doesn't fill a worker's memory.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -106,6 +106,50 @@ def characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return codes, np.searchsorted(at, offsets)
 
 
+def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The indices ``start .. start + length - 1`` of all spans, one after another."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
+
+
+class WordCache:
+    """The token ids of the words that a task has met, by their hashes."""
+
+    def __init__(self, limit: int = 2_000_000) -> None:
+        self.limit = limit
+        self.clear()
+
+    def clear(self) -> None:
+        self.known, self.begin = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.count, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def ids_of(
+        self, data: np.ndarray, starts: np.ndarray, make: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the words that begin at ``starts`` and fill ``data``, and how many each word has.
+
+        ``make`` gives the same for the starts and lengths of new words. Beyond
+        ``limit`` words the cache starts afresh.
+        """
+        lengths = np.diff(starts, append=len(data))
+        prints, example, which = np.unique(span_hashes(data, starts, starts + lengths), return_index=True, return_inverse=True)
+        if len(self.known) > self.limit:
+            self.clear()
+        at = np.searchsorted(self.known, prints)
+        new = np.ones(len(prints), bool)
+        inside = at < len(self.known)
+        new[inside] = self.known[at[inside]] != prints[inside]
+        if new.any():
+            made, sizes = make(starts[example[new]], lengths[example[new]])
+            self.known = np.insert(self.known, at[new], prints[new])
+            self.begin = np.insert(self.begin, at[new], len(self.ids) + np.cumsum(sizes) - sizes)
+            self.count = np.insert(self.count, at[new], sizes)
+            self.ids = np.concatenate([self.ids, made])
+            at = np.searchsorted(self.known, prints)
+        sizes = self.count[at][which]
+        return self.ids[ragged(self.begin[at][which], sizes)], sizes
+
+
 #: ASCII marks that end a word in ``word_ngrams``; others, such as ``@`` or ``*``, may stand for a letter.
 WORD_ENDS = frozenset(b' \t\n\v\f\r.,;:?!"()[]{}|')
 
