@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm.text_arrays import flat_bytes, mix, pieces
+from rollcall.llm.text_arrays import flat_bytes, mix, pieces, ragged
 from rollcall.llm.workspace import Workspace
 from rollcall.sources.tables import read_table
 
@@ -50,12 +50,13 @@ def run_hashes(data: np.ndarray, sizes: Iterable[int]) -> dict[int, np.ndarray]:
         size *= 2
 
 
-def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of consecutive windows with one anchor: the anchor's hash, the first and the last window's start."""
+def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of consecutive windows with one anchor: hashes of the anchor and of all their bytes, the first and the last window's start."""
     width = LENGTH - ANCHOR + 1
-    hashes = run_hashes(data, [ANCHOR])[ANCHOR]
-    if len(hashes) < width:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    if len(data) < LENGTH:
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    hashed = run_hashes(data, [ANCHOR, 128])
+    hashes = hashed[ANCHOR]
     hashes = hashes ^ (hashes >> np.uint64(31))
     least, size = hashes, 1
     while 2 * size <= width:
@@ -73,23 +74,24 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     starts = np.flatnonzero(fresh & valid)
     closes = np.append(valid[:-1] & ~valid[1:], valid[-1:])
     stops = np.flatnonzero(valid & (np.append(fresh[1:], True) | closes))
-    return least[starts], starts, stops
+    # Three runs of 128 bytes cover the bytes of any run of windows.
+    ends = stops + LENGTH - 128
+    whole = mix(hashed[128][starts] + mix(hashed[128][(starts + ends) // 2] + mix(hashed[128][ends] + (stops - starts).astype(np.uint64))))
+    return least[starts], whole, starts, stops
 
 
 def anchors(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``print`` and, for each run of windows, ``value``, ``start`` and ``stop``, of texts of ``LENGTH`` bytes or more."""
+    """``doc_id`` and, for each run of windows, ``value``, ``whole``, ``start`` and ``stop``, of texts of ``LENGTH`` bytes or more."""
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
-            data, offsets = flat_bytes(piece.column(2))
-            value, start, stop = anchored_runs(data, offsets)
+            data, offsets = flat_bytes(piece.column(1))
+            value, whole, start, stop = anchored_runs(data, offsets)
             text = np.searchsorted(offsets, start, side="right") - 1
-            columns = [piece.column(k).take(pa.array(text)) for k in (0, 1)]
-            numbers = [value.view(np.int64), start - offsets[text], stop - offsets[text]]
-            yield pa.record_batch([*columns, *map(pa.array, numbers)], names=["doc_id", "print", "value", "start", "stop"])
+            columns = [value.view(np.int64), whole.view(np.int64), start - offsets[text], stop - offsets[text]]
+            yield pa.record_batch([piece.column(0).take(pa.array(text)), *map(pa.array, columns)], names=["doc_id", "value", "whole", "start", "stop"])
 
-    schema = "doc_id long, print long, value long, start long, stop long"
-    return documents.select("doc_id", "print", "text").mapInArrow(find, schema)
+    return documents.select("doc_id", "text").mapInArrow(find, "doc_id long, value long, whole long, start long, stop long")
 
 
 def maximal_repeats(suffixes: np.ndarray, lengths: np.ndarray, before: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -161,38 +163,40 @@ def before_bytes(data: np.ndarray, at: np.ndarray, first: np.ndarray) -> np.ndar
 
 
 def stretches(runs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The bytes that the windows of each run span: ``doc_id``, ``value``, ``blocks``, ``start`` and ``stretch``."""
+    """The runs (``doc_id``, ``value``, ``whole``, ``copies``, ``start``, ``stop``) with the bytes that their windows span as ``stretch``."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
-            data, offsets = flat_bytes(piece.column(1))
-            lists = piece.column(2)
+            data, offsets = flat_bytes(piece.column(0))
+            lists = piece.column(1)
             text = np.repeat(np.arange(piece.num_rows), np.diff(lists.offsets.to_numpy()))
-            value, blocks, start, stop = (x.to_numpy() for x in lists.flatten().flatten())
+            value, whole, copies, start, stop = (x.to_numpy() for x in lists.flatten().flatten())
             begin = np.minimum(offsets[text] + start, offsets[text + 1])
             size = np.minimum(offsets[text] + stop + LENGTH, offsets[text + 1]) - begin
             ends = np.cumsum(np.concatenate([[0], size]))
-            body = data[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], size)]
-            stretch = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(body)])
-            columns = [piece.column(0).take(pa.array(text)), pa.array(value), pa.array(blocks), pa.array(start), stretch]
+            stretch = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data[ragged(begin, size)])])
+            columns = [pa.array(value), pa.array(whole), pa.array(copies), stretch]
             for at in range(0, len(size), 20_000):
-                yield pa.record_batch([c.slice(at, 20_000) for c in columns], names=["doc_id", "value", "blocks", "start", "stretch"])
+                yield pa.record_batch([c.slice(at, 20_000) for c in columns], names=["value", "whole", "copies", "stretch"])
 
-    of_document = runs.groupBy("doc_id").agg(F.collect_list(F.struct("value", "blocks", "start", "stop")).alias("runs"))
-    joined = documents.select("doc_id", "text").join(of_document, "doc_id")
-    return joined.mapInArrow(cut, "doc_id long, value long, blocks long, start long, stretch binary")
+    of_document = runs.groupBy("doc_id").agg(F.collect_list(F.struct("value", "whole", "copies", "start", "stop")).alias("runs"))
+    joined = documents.join(of_document, "doc_id").select("text", "runs")
+    return joined.mapInArrow(cut, "value long, whole long, copies long, stretch binary")
 
 
 def find_spans(cut: DataFrame) -> DataFrame:
-    """``doc_id``, ``begin`` and ``end`` of the repeated strings in stretches with equal anchors."""
+    """``value``, ``whole``, ``begin`` and ``end`` of the repeated strings in stretches (with ``blocks``) of equal anchors.
+
+    A stretch with two copies is put into the suffix array twice.
+    """
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def spans(table: pa.Table) -> pa.RecordBatch:
-            table = table.combine_chunks()
-            data, offsets = flat_bytes(table["stretch"].chunk(0)) if table.num_rows else (np.zeros(0, np.uint8), np.zeros(1, np.int64))
+            table = table.take(pa.array(np.repeat(np.arange(table.num_rows), table["copies"].to_numpy()))).combine_chunks()
+            data, offsets = flat_bytes(table["stretch"].chunk(0))
             which, begin, end = repeated_spans(data, offsets, table["group"].to_numpy())
-            place = table["start"].to_numpy()[which]
-            return pa.record_batch([table["doc_id"].to_numpy()[which], place + begin, place + end], names=["doc_id", "begin", "end"])
+            columns = [table[c].to_numpy()[which] for c in ("value", "whole")]
+            return pa.record_batch([*columns, begin, end], names=["value", "whole", "begin", "end"])
 
         waiting: list[pa.RecordBatch] = []
         held = 0
@@ -202,21 +206,21 @@ def find_spans(cut: DataFrame) -> DataFrame:
             if held > CHUNK_BYTES:
                 table = pa.Table.from_batches(waiting)
                 group = table["group"].to_numpy()
-                whole = int(np.searchsorted(group, group[-1])) if len(group) else 0
+                whole = int(np.searchsorted(group, group[-1]))
                 if whole:
                     yield spans(table.slice(0, whole))
                     waiting = table.slice(whole).combine_chunks().to_batches()
                     held = sum(b.nbytes for b in waiting)
-        if waiting:
+        if sum(b.num_rows for b in waiting):
             yield spans(pa.Table.from_batches(waiting))
 
     # A group too large for one task is split in blocks, and every two blocks meet under a key of their own.
-    block = F.pmod(F.xxhash64("doc_id", "start"), F.col("blocks"))
+    block = F.pmod(F.xxhash64("whole"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     paired = cut.withColumn("block", block).withColumn("other", other)
     group = F.xxhash64("value", F.least("block", "other"), F.greatest("block", "other"))
-    dealt = paired.select("doc_id", "start", "stretch", group.alias("group")).repartition("group").sortWithinPartitions("group")
-    return dealt.mapInArrow(scan, "doc_id long, begin long, end long")
+    dealt = paired.select("value", "whole", "copies", "stretch", group.alias("group")).repartition("group").sortWithinPartitions("group")
+    return dealt.mapInArrow(scan, "value long, whole long, begin long, end long")
 
 
 def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> DataFrame:
@@ -232,29 +236,25 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
     workspace = Workspace(documents.sparkSession)
     documents = documents.drop("kept", "n_bytes", "n_removed", "n_spans").withColumn("doc_id", F.col("doc_id").cast("long"))
     texts = documents.select("doc_id", "text").where("doc_id is not null")
-    prints = texts.where(F.octet_length("text") >= LENGTH).select("doc_id", F.xxhash64("text").alias("print"), F.xxhash64(F.lit(1), "text").alias("second"))
-    copied = prints.groupBy("print", "second").agg(F.count("*").alias("n")).where("n > 1")
-    copies = prints.join(copied, ["print", "second"]).select("doc_id").distinct().withColumn("copied", F.lit(True))
-
-    found = workspace.store(anchors(texts.withColumn("print", F.xxhash64("text"))))
-    place = F.xxhash64("print", "start")
-    repeated = found.groupBy("value").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.count("*").alias("n")).where("low != high")
-    repeated = repeated.select("value", F.ceil(F.col("n") / BLOCK).alias("blocks"))
-    # Exact copies take part once.
-    runs = found.join(repeated, "value").groupBy("value", "blocks", "print", "start", "stop").agg(F.min("doc_id").alias("doc_id"))
-    spans = workspace.store(find_spans(stretches(runs, texts)).distinct())
+    found = workspace.store(anchors(texts))
+    repeated = found.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value")
+    runs = workspace.store(found.join(repeated, "value"))
+    workspace.drop(found)
+    # Runs of equal bytes are compared once, whatever their number.
+    example = F.min(F.struct("doc_id", "start", "stop")).alias("example")
+    distinct = workspace.store(runs.groupBy("value", "whole").agg(F.least(F.count("*"), F.lit(2)).alias("copies"), example).select("value", "whole", "copies", "example.*"))
+    blocks = distinct.groupBy("value").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    spans = workspace.store(find_spans(stretches(distinct, texts).join(blocks, "value")).distinct())
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
             names = piece.schema.names
             data, offsets = flat_bytes(piece.column("text"))
             kept, removed, runs_removed = [], [], []
-            for k, (spans, all_of_it) in enumerate(zip(piece.column("_spans"), piece.column("_copied"), strict=True)):
+            for k, spans in enumerate(piece.column("_spans")):
                 text = data[offsets[k] : offsets[k + 1]]
                 edge = np.zeros(len(text) + 1, np.int64)
-                if all_of_it.as_py():
-                    edge[0] = 1
-                elif spans.is_valid and len(spans.values):
+                if spans.is_valid and len(spans.values):
                     begin, end = (x.to_numpy() for x in spans.values.flatten())
                     np.add.at(edge, np.minimum(begin, len(text)), 1)
                     np.add.at(edge, np.minimum(end, len(text)), -1)
@@ -266,12 +266,13 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
                 removed.append(int(gone.sum()))
                 runs_removed.append(int((gone & ~np.append(False, gone[:-1])).sum()) if len(gone) else 0)
             added = [pa.array(kept, pa.binary()), pa.array(np.diff(offsets)), pa.array(removed, pa.int64()), pa.array(runs_removed, pa.int64())]
-            shown = [c for c in names if c not in ("_spans", "_copied")]
+            shown = [c for c in names if c != "_spans"]
             yield pa.record_batch([*(piece.column(c) for c in shown), *added], names=[*shown, "kept", "n_bytes", "n_removed", "n_spans"])
 
-    of_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("_spans"))
-    marked = documents.join(of_document, "doc_id", "left").join(copies.withColumnRenamed("copied", "_copied"), "doc_id", "left")
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select(*marked.columns[:-2]).schema.fields)
+    placed = runs.join(spans, ["value", "whole"]).select("doc_id", (F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end"))
+    of_document = placed.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("_spans"))
+    marked = documents.join(of_document, "doc_id", "left")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select(*marked.columns[:-1]).schema.fields)
     return marked.mapInArrow(cut, f"{columns}, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
