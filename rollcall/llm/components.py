@@ -1,13 +1,28 @@
-"""Connected components of a large graph."""
+"""Connected components: of a large graph in Spark, and of the few links that one task holds."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.workspace import Workspace
 
 
+def first_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``size`` places, the first one that links ``left[k] - right[k]`` lead to."""
+    first = np.arange(size)
+    while True:
+        least = np.minimum(first[left], first[right])
+        new = first.copy()
+        np.minimum.at(new, left, least)
+        np.minimum.at(new, right, least)
+        new = new[new]
+        if (new == first).all():
+            return first
+        first = new
+
+
 def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
     """``id`` and ``component`` (its smallest reachable id) for every end of the links ``(a, b)``.
 

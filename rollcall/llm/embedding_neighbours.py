@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm.components import connected_components
+from rollcall.llm.components import connected_components, first_reachable
 from rollcall.llm.workspace import Workspace
 from rollcall.sources.tables import read_table
 
@@ -74,20 +74,6 @@ def with_sort_keys(vectors: DataFrame, passes: int) -> DataFrame:
     return vectors.mapInArrow(keys, f"{columns}, keys array<bigint>")
 
 
-def first_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of ``size`` places, the first one that links ``left[k] - right[k]`` lead to."""
-    first = np.arange(size)
-    while True:
-        least = np.minimum(first[left], first[right])
-        new = first.copy()
-        np.minimum.at(new, left, least)
-        np.minimum.at(new, right, least)
-        new = new[new]
-        if (new == first).all():
-            return first
-        first = new
-
-
 def window_links(ordered: DataFrame) -> DataFrame:
     """Links ``(a, b)`` that join all vectors found alike within a window of their successors."""
 

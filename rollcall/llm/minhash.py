@@ -8,8 +8,8 @@ pairs that may pass are checked on their full shingle sets.
 Two things keep large groups cheap without losing a link. Equal shingle sets
 count as one. And only the components of the links are asked for: each list
 first proposes one member as the partner of all others, so that a group grows
-together from a few pairs for each document; every other pair of a list is
-tested only while its two documents are still in different components.
+together from a few pairs for each document. Documents that are still apart
+although a chain of lists joins them are compared in blocks, inside the tasks.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm.components import connected_components
-from rollcall.llm.text_arrays import flat_bytes, lower_ascii, mix, pieces, span_hashes, word_spans
+from rollcall.llm.components import connected_components, first_reachable
+from rollcall.llm.text_arrays import flat_bytes, lower_ascii, mix, pieces, ragged, span_hashes, word_spans
 from rollcall.llm.workspace import Workspace
 from rollcall.sources.tables import read_table
 
@@ -32,6 +32,8 @@ SIMILARITY = 75
 SKETCH = 48
 #: A pair needs this share of common hashes in its sketches. At similarity 0.75 the share is below it about once in 100,000 pairs.
 SKETCH_SHARE = 0.45
+#: Documents of a family that are compared at once, twice over.
+BLOCK = 1000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -127,22 +129,74 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def between_components(pairs: DataFrame, components: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` that no chain of links connects yet."""
-    of_a, of_b = components.toDF("a", "component_a"), components.toDF("b", "component_b")
-    apart = F.coalesce("component_a", "a") != F.coalesce("component_b", "b")
-    return pairs.join(of_a, "a", "left").join(of_b, "b", "left").where(apart).select("a", "b")
-
+def links_between(sizes: np.ndarray, values: np.ndarray, component: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of similar sets from different components. ``values`` has the sets' members one after another."""
+    many = len(sizes)
+    owner = np.repeat(np.arange(many), sizes)
+    order = np.argsort(values, kind="stable")
+    owner, ranked = owner[order], values[order]
+    first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])[: len(ranked)])
+    count = np.diff(first, append=len(ranked))
+    common = np.zeros((many, many), np.float32)
+    for holders in range(2, 9):  # rare values: add up their pairs
+        places = first[count == holders]
+        for a in range(holders):
+            for b in range(a):
+                np.add.at(common, (owner[places + a], owner[places + b]), 1)
+    common += common.T
+    places, holders = first[count > 8], count[count > 8]
+    for at in range(0, len(places), 2048):  # frequent ones: multiply matrices of who holds what
+        start, size = places[at : at + 2048], holders[at : at + 2048]
+        holds = np.zeros((many, len(start)), np.float32)
+        holds[owner[ragged(start, size)], np.repeat(np.arange(len(start)), size)] = 1
+        common += holds @ holds.T
+    alike = 100 * common >= SIMILARITY * (sizes[:, None] + sizes - common)
+    return np.nonzero(alike & (component[:, None] < component))
+
+
+def links_within_families(families: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that join all similar documents of a family which aren't in one component yet.
+
+    ``families`` has ``family``, ``doc_id``, ``component`` and ``shingles``.
+    Large families are compared block by block. Only links leave a task.
+    """
 
-def unconnected_pairs(lists: DataFrame, components: DataFrame) -> DataFrame:
-    """All pairs that share an inverted list but no component."""
-    placed = lists.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    placed = placed.select("value", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    split = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    open_lists = placed.join(split, "value", "left_semi")
-    left = open_lists.select("value", F.col("doc_id").alias("a"), F.col("component").alias("component_a"))
-    right = open_lists.select("value", F.col("doc_id").alias("b"), F.col("component").alias("component_b"))
-    return left.join(right, "value").where("component_a < component_b").select("a", "b").distinct()
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def compared(table: pa.Table) -> pa.RecordBatch:
+            table = table.combine_chunks()
+            pair, ids, component = (table[c].to_numpy() for c in ("pair", "doc_id", "component"))
+            edges = np.append(np.flatnonzero(np.append(True, pair[1:] != pair[:-1])), len(pair))
+            lists = table["shingles"].chunk(0)
+            ends, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+            for a, b in zip(edges[:-1], edges[1:], strict=True):
+                left, right = links_between(np.diff(ends[a : b + 1]), values[ends[a] : ends[b]], component[a:b])
+                first = first_reachable(b - a, left, right)
+                linked = np.flatnonzero(first < np.arange(b - a))
+                found.append((ids[a:b][first[linked]], ids[a:b][linked]))
+            return pa.record_batch([np.concatenate(x) for x in zip(*found, strict=True)], names=["a", "b"])
+
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(b.num_rows for b in held) > 2 * BLOCK:
+                table = pa.Table.from_batches(held)
+                pair = table["pair"].to_numpy()
+                whole = int(np.searchsorted(pair, pair[-1]))
+                if whole:
+                    yield compared(table.slice(0, whole))
+                    held = table.slice(whole).combine_chunks().to_batches()
+        if sum(b.num_rows for b in held):
+            yield compared(pa.Table.from_batches(held))
+
+    sizes = families.groupBy("family").agg(
+        F.ceil(F.count("*") / BLOCK).alias("blocks"), F.min("component").alias("low"), F.max("component").alias("high")
+    ).where("low != high")
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    paired = families.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))).withColumn("other", other)
+    pair = F.xxhash64("family", F.least("block", "other"), F.greatest("block", "other"))
+    dealt = paired.select(pair.alias("pair"), "doc_id", "component", "shingles").repartition("pair").sortWithinPartitions("pair")
+    return dealt.mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -172,16 +226,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     proposed = workspace.store(proposed)
     most_common = proposed.groupBy("b").agg(F.max_by("a", F.struct("times", "a")).alias("a")).select("a", "b")
 
-    components = documents.sparkSession.createDataFrame([], "id long, component long")
-    for pairs in (
-        lambda: most_common,
-        lambda: between_components(proposed.select("a", "b"), components),
-        lambda: unconnected_pairs(lists, components),
-    ):
-        links = workspace.store(verified(alike_by_sketch(pairs(), candidates), sets))
-        if not links.isEmpty():
-            known = components.toDF("a", "b")
-            components = workspace.store(connected_components(links.unionByName(known), workspace))
+    links = workspace.store(verified(alike_by_sketch(most_common, candidates), sets))
+    components = workspace.store(connected_components(links, workspace))
+
+    # Documents that can be linked share a list, and so a family of lists that overlap.
+    families = workspace.store(connected_components(proposed.select("a", "b"), workspace)).toDF("doc_id", "family")
+    placed = families.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").join(sets, "doc_id")
+    more = links_within_families(placed.select("family", "doc_id", F.coalesce("component", "doc_id").alias("component"), "shingles"))
+    components = workspace.store(connected_components(workspace.store(more).unionByName(components.toDF("a", "b")), workspace))
 
     named = sketched.join(classes, prints, "left").select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("id"))
     component = F.coalesce("component", "id")
