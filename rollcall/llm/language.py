@@ -27,7 +27,9 @@ from rollcall.sources.tables import read_table
 NGRAM_SIZES = (2, 3)
 BUCKETS = 1 << 16
 #: At most about this many documents, split evenly between the languages, are used to fit the weights.
-SAMPLE_DOCUMENTS = 4000
+SAMPLE_DOCUMENTS = 3000
+#: Bytes of text from which training takes n-grams at once; this bounds the driver's memory.
+TRAINING_BYTES = 1 << 19
 UNDETERMINED = "und"
 
 
@@ -98,12 +100,12 @@ def train_language_model(
     names = sorted(set(languages))
     label = np.searchsorted(names, languages) if names else np.zeros(0, int)
     rows: list[tuple[np.ndarray, np.ndarray]] = []
-    for piece in pieces([pa.record_batch([texts], names=["text"])], "text"):
+    for piece in pieces([pa.record_batch([texts], names=["text"])], "text", TRAINING_BYTES):
         text_of_word, word, grams = word_ngrams(piece.column(0), NGRAM_SIZES, BUCKETS)
         parts = [(np.searchsorted(text_of_word[word[at]], np.arange(piece.num_rows + 1)), bucket) for at, bucket in grams]
         for k in range(piece.num_rows):
             bucket, count = np.unique(np.concatenate([b[e[k] : e[k + 1]] for e, b in parts]), return_counts=True)
-            rows.append((bucket, count * idf[bucket] / max(1, count.sum())))
+            rows.append((bucket.astype(np.int32), (count * idf[bucket] / max(1, count.sum())).astype(np.float32)))
 
     lead, squares = np.zeros((BUCKETS, len(names))), np.zeros((BUCKETS, len(names)))
     bias = np.zeros(len(names))

@@ -27,7 +27,9 @@ DIMENSIONS = 8
 #: Every word also holds this many n-grams without a vector, so that very short words need strong evidence.
 BLANK_NGRAMS = 4
 #: At most about this many labelled documents of each class are used to fit the model.
-SAMPLE_PER_CLASS = 2500
+SAMPLE_PER_CLASS = 2000
+#: Bytes of text from which training takes n-grams at once; this bounds the driver's memory.
+TRAINING_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -64,31 +66,28 @@ def train_subword_model(texts: pa.Array, toxic: np.ndarray, passes: int = 60, ra
     (noisy or). Every pass takes one step of Adagrad on all texts, with both
     classes weighing the same.
     """
-    pairs, gram_keys, gram_words, words_seen = [], [], [], 0
-    piece_start = 0
-    for piece in pieces([pa.record_batch([texts], names=["text"])], "text"):
-        text_of_word, word, grams = word_ngrams(piece.column(0), NGRAM_SIZES, BUCKETS)
-        for at, bucket in grams:
-            gram_keys.append(bucket.astype(np.int32))
-            gram_words.append((word[at] + words_seen).astype(np.int32))
-        pairs.append(text_of_word + piece_start)
-        words_seen += len(text_of_word)
-        piece_start += piece.num_rows
-    text_of_word = np.concatenate(pairs) if pairs else np.zeros(0, np.int64)
-    bucket, word = np.concatenate(gram_keys or [[]]).astype(np.int32), np.concatenate(gram_words or [[]]).astype(np.int32)
-    del pairs, gram_keys, gram_words
-
-    # Equal words have equal n-grams: keep one of each, and the texts that hold it.
+    # Equal words have equal n-grams: one of each is kept, with the texts that hold it.
     marks = np.random.default_rng(seed).random(BUCKETS)
-    print_of_word = np.bincount(word, marks[bucket], words_seen)
-    _, kept, same = np.unique(print_of_word, return_index=True, return_inverse=True)
-    new_index = np.full(words_seen, -1, np.int32)
-    new_index[kept] = np.arange(len(kept))
-    chosen = new_index[word] >= 0
-    bucket, word = bucket[chosen], new_index[word[chosen]]
-    text_word = np.unique(text_of_word * len(kept) + same) if words_seen else np.zeros(0, np.int64)
-    text, held = text_word // max(1, len(kept)), text_word % max(1, len(kept))
-    sizes = np.bincount(word, minlength=len(kept)) + BLANK_NGRAMS
+    index: dict[float, int] = {}
+    buckets, words, pairs, done = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros((2, 0), np.int64)], 0
+    for piece in pieces([pa.record_batch([texts], names=["text"])], "text", TRAINING_BYTES):
+        text_of_word, word, grams = word_ngrams(piece.column(0), NGRAM_SIZES, BUCKETS)
+        found = [(bucket.astype(np.int32), word[at].astype(np.int32)) for at, bucket in grams]
+        if len(text_of_word):
+            bucket, of = (np.concatenate(x) for x in zip(*found, strict=True))
+            prints, example, same = np.unique(np.bincount(of, marks[bucket], len(text_of_word)), return_index=True, return_inverse=True)
+            before = len(index)
+            number = np.array([index.setdefault(p, len(index)) for p in prints.tolist()])
+            place = np.full(len(text_of_word), -1, np.int32)
+            place[example[number >= before]] = number[number >= before]
+            new = place[of] >= 0
+            buckets.append(bucket[new])
+            words.append(place[of[new]])
+            pairs.append(np.unique(np.stack([text_of_word + done, number[same]]), axis=1))
+        done += piece.num_rows
+    kept, bucket, word = len(index), np.concatenate(buckets), np.concatenate(words)
+    text, held = np.concatenate(pairs, axis=1)
+    sizes = np.bincount(word, minlength=kept) + BLANK_NGRAMS
 
     toxic = toxic.astype(bool)
     weight = np.where(toxic, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (~toxic).sum()))
@@ -99,12 +98,12 @@ def train_subword_model(texts: pa.Array, toxic: np.ndarray, passes: int = 60, ra
     seen_e, seen_d, seen_b = np.full(BUCKETS, 1e-12), 1e-12, 1e-12
     for _ in range(passes):
         folded = embedding @ direction
-        odds = np.bincount(word, folded[bucket], len(kept)) / sizes + bias
+        odds = np.bincount(word, folded[bucket], kept) / sizes + bias
         clean = np.bincount(text, np.logaddexp(0, odds)[held], len(toxic))
         chance = 1 / (1 + np.exp(-odds))
         # d loss / d log-odds of a word: its own chance, less what a toxic text gives it the credit for.
         pull = np.where(toxic, -1 / np.maximum(np.expm1(np.minimum(clean, 500)), 1e-9), 1.0) * weight
-        slope = np.bincount(held, pull[text], len(kept)) * chance
+        slope = np.bincount(held, pull[text], kept) * chance
         by_bucket = np.bincount(bucket, (slope / sizes)[word], BUCKETS)
         grad_d = by_bucket @ embedding
         seen_e += by_bucket**2
