@@ -35,9 +35,10 @@ def check_slots(slots=CLASS_SLOTS) -> list[tuple[int, int, int]]:
 
 
 def micros_of_day(ts: Column | str) -> Column:
-    """Microseconds since local midnight of a wall-clock ``timestamp_ntz``."""
+    """Microseconds on the clock of a wall-clock ``timestamp_ntz``, whatever the session's time zone."""
     t = as_column(ts)
-    return F.timestamp_diff("MICROSECOND", F.to_date(t).cast("timestamp_ntz"), t)
+    seconds = (F.hour(t) * 60 + F.minute(t)) * 60 + F.date_part(F.lit("SECOND"), t)
+    return (seconds * 1_000_000).cast("long")
 
 
 def slot_of(ts: Column | str, slots=CLASS_SLOTS, otherwise: int | None = None) -> Column:

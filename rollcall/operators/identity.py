@@ -282,14 +282,15 @@ def _self_pairs(gallery: DataFrame, max_gallery: int, within: float | None, near
 
 
 def lookalike_groups(
-    gallery: DataFrame, tolerance: float = DEFAULT_TOLERANCE, max_gallery: int = MAX_BROADCAST_GALLERY,
-    max_rounds: int = 100,
+    gallery: DataFrame, tolerance: float = DEFAULT_TOLERANCE, max_gallery: int = MAX_BROADCAST_GALLERY
 ) -> DataFrame:
     """Connected groups of students whose reference faces link within ``tolerance``.
 
     Links come from the checked-broadcast self match. Groups are connected
     components by minimum-label propagation: each round a student takes the
-    smallest label among itself and its neighbours, until no label changes.
+    smallest label among its own, its neighbours' and that of the student its
+    label names, until no label changes. Following labels doubles the reach
+    every round, so long chains settle in few rounds.
     Labels are checkpointed each round, which cuts the lineage and keeps a
     lost executor from replaying earlier rounds. Returns (student_id,
     group_id, group_size) for groups of two or more; the group id is the
@@ -299,21 +300,19 @@ def lookalike_groups(
     edges = _self_pairs(gallery, max_gallery, tolerance).select(F.col("a").alias("src"), F.col("b").alias("dst"))
     edges = edges.checkpoint()
     labels = edges.select(F.col("src").alias("student_id")).distinct().withColumn("group_id", F.col("student_id"))
-    for _ in range(max_rounds):
+    changing = True
+    while changing:
         offers = edges.join(labels.withColumnRenamed("student_id", "src"), "src").select(
             F.col("dst").alias("student_id"), F.col("group_id").alias("offer")
         )
         best = offers.groupBy("student_id").agg(F.min("offer").alias("offer"))
-        new = labels.join(best, "student_id", "left").select(
-            "student_id",
-            F.least("group_id", F.coalesce("offer", "group_id")).alias("group_id"),
-            (F.col("offer") < F.col("group_id")).alias("changed"),
+        further = labels.select(F.col("student_id").alias("group_id"), F.col("group_id").alias("further"))
+        least = F.least("group_id", "offer", "further")
+        new = labels.join(best, "student_id", "left").join(further, "group_id", "left").select(
+            "student_id", least.alias("group_id"), (least < F.col("group_id")).alias("changed")
         ).checkpoint()
         labels = new.select("student_id", "group_id")
-        if new.where(F.col("changed")).isEmpty():
-            break
-    else:
-        raise RuntimeError(f"lookalike groups did not settle in {max_rounds} rounds")
+        changing = not new.where(F.col("changed")).isEmpty()
     sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "group_id").select("student_id", "group_id", "group_size")
 

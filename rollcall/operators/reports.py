@@ -362,11 +362,11 @@ def paper_resit_rates(marks: DataFrame) -> DataFrame:
 def repeat_disciplinary_students(cases: DataFrame) -> DataFrame:
     """Students with more than one disciplinary case: (student_id, n_cases, first_start, last_start).
 
-    Repeated rows count each time; the dates are the earliest and latest
+    A row stored twice is one case; the dates are the earliest and latest
     suspension starts.
     """
     return (
-        cases.groupBy("student_id")
+        cases.distinct().groupBy("student_id")
         .agg(_count().alias("n_cases"), F.min("ssd").alias("first_start"), F.max("ssd").alias("last_start"))
         .where(F.col("n_cases") > 1)
     )

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.functions import slot_of
 from rollcall.operators import attendance as att
 from rollcall.operators import identity as idn
 from rollcall.sources.tables import read_table
@@ -43,20 +44,33 @@ def labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return idn.label_sightings(read_table(spark, base_dir, "sightings"), gallery(spark, base_dir), TOLERANCE)
 
 
-def checkins(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Confirmed check-ins; re-sent copies are identical rows, so they are folded by a hash
-    ``distinct`` after the filter, which keeps that shuffle to the confirmed, recognised rows."""
-    return idn.confirmed_checkins(labels(spark, base_dir)).distinct()
+def checkins(spark: SparkSession, base_dir: str, wanted: Column | None = None) -> DataFrame:
+    """Confirmed check-ins, of all sightings or of the wanted ones.
 
+    Sightings are filtered before their faces are matched, the expensive step.
+    Re-sent copies are identical rows, so they are folded by a hash
+    ``distinct`` at the end, which keeps that shuffle to the recognised rows.
+    """
+    seen = read_table(spark, base_dir, "sightings").where("confirmed")
+    if wanted is not None:
+        seen = seen.where(wanted)
+    return idn.confirmed_checkins(idn.label_sightings(seen, gallery(spark, base_dir), TOLERANCE)).distinct()
 
-def slotted(spark: SparkSession, base_dir: str) -> DataFrame:
-    return att.assign_slot(checkins(spark, base_dir))
+
+def slotted(spark: SparkSession, base_dir: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Check-ins within a class slot, optionally only those of the dates ``start`` to ``end``."""
+    wanted = slot_of("ts").isNotNull()
+    if start is not None:
+        wanted &= F.col("ts") >= F.lit(start.isoformat()).cast("timestamp_ntz")
+    if end is not None:
+        wanted &= F.col("ts") < F.lit((end + dt.timedelta(days=1)).isoformat()).cast("timestamp_ntz")
+    return att.assign_slot(checkins(spark, base_dir, wanted))
 
 
 def sheet(spark: SparkSession, base_dir: str, start: dt.date = TERM_START, end: dt.date = TERM_END) -> DataFrame:
     """Daily attendance sheets for the dates given."""
     roster = read_table(spark, base_dir, "roll_list")
-    return att.daily_sheet(roster, slotted(spark, base_dir), start, end)
+    return att.daily_sheet(roster, slotted(spark, base_dir, start, end), start, end)
 
 
 def schedule(spark: SparkSession, base_dir: str, start: dt.date = TERM_START, end: dt.date = TERM_END) -> DataFrame:

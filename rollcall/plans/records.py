@@ -619,5 +619,5 @@ def repeat_disciplinary_students(spark: SparkSession, base_dir: str) -> DataFram
 
 REPEAT_DISCIPLINARY_STUDENTS_SQL = """
 SELECT student_id, count(*) AS n_cases, min(ssd) AS first_start, max(ssd) AS last_start
-FROM disciplinary_cases GROUP BY student_id HAVING count(*) > 1
+FROM (SELECT DISTINCT * FROM disciplinary_cases) GROUP BY student_id HAVING count(*) > 1
 """

@@ -273,3 +273,39 @@ def test_all_pairs_at_any_distance_is_refused():
 
     with pytest.raises(ValueError):
         pair_batches(None, None, "student_id", True, False)
+
+
+def test_slots_follow_the_clock_on_the_day_a_time_zone_changes(spark):
+    clock = spark.conf.get("spark.sql.session.timeZone")
+    times = spark.sql("SELECT explode(array(timestamp_ntz'2024-03-31 08:30:00', timestamp_ntz'2024-03-31 10:10:00', timestamp_ntz'2024-03-31 10:30:00')) AS ts")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Beirut")
+        got = [row[0] for row in times.select(slot_of("ts")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", clock)
+    assert got == [1, None, 2]
+
+
+def test_a_case_stored_twice_is_one_case(spark):
+    cases = spark.createDataFrame(
+        [("S1", dt.date(2024, 1, 1)), ("S1", dt.date(2024, 1, 1)), ("S2", dt.date(2024, 1, 1)), ("S2", dt.date(2024, 2, 1))],
+        "student_id string, ssd date",
+    )
+    got = rows(reports.repeat_disciplinary_students(cases))
+    assert got == [("S2", 2, dt.date(2024, 1, 1), dt.date(2024, 2, 1))]
+
+
+def test_a_long_chain_of_lookalikes_is_one_group(spark):
+    # Made-up embeddings on a line 0.5 apart, so that only neighbours link.
+    line = [(f"S{i:03}", i, _vec(0, 0.5 * i)) for i in range(300)]
+    gallery = spark.createDataFrame(line, "student_id string, enrol_order bigint, embedding array<float>")
+    assert {row[1:] for row in rows(idn.lookalike_groups(gallery, 0.6))} == {("S000", 300)}
+
+
+def test_only_wanted_sightings_are_matched(spark, small_dir):
+    from rollcall.plans import attendance
+
+    day = dt.date(2024, 3, 4)
+    plan = attendance.slotted(spark, small_dir, day, day)._jdf.queryExecution().executedPlan().toString()
+    filters = [line for line in plan.splitlines() if "PushedFilters" in line and "confirmed" in line]
+    assert filters and all("GreaterThanOrEqual(ts" in line or "ts" in line.split("PushedFilters")[1] for line in filters)
