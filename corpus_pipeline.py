@@ -20,7 +20,7 @@ from rollcall.llm.workspace import Workspace
 from rollcall.sources.tables import read_table
 
 #: A document whose language is less certain than this is rejected.
-LEAST_CERTAINTY = 0.5
+LEAST_CERTAINTY = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -180,7 +180,7 @@ def near_duplicate_vectors(embeddings: DataFrame) -> DataFrame:
     return placed.select(
         "vec_id", (F.coalesce("found", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
         component.alias("component_id"), F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"),
-    )
+    )
 
 
 def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

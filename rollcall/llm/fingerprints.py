@@ -24,7 +24,7 @@ MOST_RANGES = 10_000
 
 def paragraphs(text: Column) -> Column:
     """A text's paragraphs, white space included, so that joined they give the text; NULL counts as empty."""
-    return F.split(F.coalesce(text, F.lit("")), r"(?<=\n)|(?<=[.!?|] )")
+    return F.split(F.coalesce(text, F.lit("")), r"(?<=\n|[.!?|] )(?=[\s\S])")
 
 
 def fingerprint(text: Column) -> Column:
@@ -95,4 +95,4 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
             likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
             F.coalesce(likeness(F.col("fingerprint"), F.col("next_fingerprint")), F.lit(0.0)).alias("near_next"),
         )
-    )
+    )

@@ -95,7 +95,7 @@ def document_frequencies(documents: DataFrame) -> tuple[np.ndarray, int]:
 def train_language_model(
     texts: pa.Array, languages: np.ndarray, idf: np.ndarray, passes: int = 2,
     rate: float = 0.5, l1: float = 1e-4, l2: float = 1e-4, seed: int = 7,
-) -> LanguageModel:
+) -> LanguageModel:
     """Fit the regression on texts in random order; every fifth text only serves to fit the temperature."""
     names = sorted(set(languages))
     label = np.searchsorted(names, languages) if names else np.zeros(0, int)
@@ -156,7 +156,7 @@ def fit_languages(documents: DataFrame) -> LanguageModel:
     frequencies, texts = document_frequencies(documents)
     sample = sample_by_language(documents)
     idf = np.log((1 + texts) / (1 + frequencies)) + 0.1
-    return train_language_model(pa.array(sample["text"], pa.string()), sample["lang"].to_numpy(), idf)
+    return train_language_model(pa.array(sample["text"].tolist(), pa.string()), sample["lang"].to_numpy(), idf)
 
 
 def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:

@@ -106,7 +106,7 @@ def inverted_lists(sketched: DataFrame) -> DataFrame:
     return (
         sketched.select("doc_id", "sketch").join(held, "doc_id")
         .select("doc_id", F.explode(F.slice("held", F.lit(1), usable)["value"]).alias("value"))
-    )
+    )
 
 
 def alike_by_sketch(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def alike_by_sketch(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
     return (
         pairs.join(of.toDF("a", "sketch_a"), "a").join(of.toDF("b", "sketch_b"), "b")
         .where(both >= F.size(union) * SKETCH_SHARE).select("a", "b")
-    )
+    )
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return (
         pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
         .where(100 * common >= SIMILARITY * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
-    )
+    )
 
 
 def links_between(sizes: np.ndarray, values: np.ndarray, component: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

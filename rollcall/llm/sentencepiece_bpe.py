@@ -87,7 +87,7 @@ class PieceModel:
             model.bos_id(), model.eos_id(), np.array([c for c, _ in chars], np.int64), np.array([n for _, n in chars], np.int32),
             keys, rank[merged].astype(np.int32), merged, alone, bytes_at,
             np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]),
-        )
+        )
 
     def merge_words(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words (spans of UTF-8 bytes), one after another, and how many each has."""

@@ -79,7 +79,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, path: str) -> N
             row = {
                 "part": part, "segment": segment, "n_ids": len(ids), "doc_ids": piece.column(0).to_pylist(), "lengths": lengths,
                 "distinct": distinct, "weights": weights, "codes": codes, "checksums": [crc32(code) for code in codes],
-            }
+            }
             yield pa.RecordBatch.from_pylist([row], schema=FILE_SCHEMA)
 
     ordered = documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")

@@ -149,7 +149,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     sample = sample_labelled(documents, labels.where(~held_out))
-    model = train_subword_model(pa.array(sample["text"], pa.string()), sample["toxic"].to_numpy())
+    model = train_subword_model(pa.array(sample["text"].tolist(), pa.string()), sample["toxic"].to_numpy())
     return score_toxicity(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
