@@ -17,10 +17,12 @@ import numpy as np
 
 BLOCK_IDS = 2048
 #: Frequencies of single ids sum to this.
+SCALE_BITS = np.uint64(18)
 SCALE = 1 << 18
 _SLOTS = 1 << 10  # remembered contexts of a block, for each order
 _DIGIT = np.uint64(31)  # bits of the coder's digits; the 32nd takes a carry
 _MASK = np.uint64((1 << 31) - 1)
+FULL = np.uint64(1 << 31)  # a shorter span takes in the next digit
 
 
 def frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -38,22 +40,25 @@ class Mixer:
     def __init__(self, blocks: int) -> None:
         self.row = np.arange(blocks) * _SLOTS
         self.table1, self.table2 = (np.full(blocks * _SLOTS, -1, np.int32) for _ in range(2))
-        self.seen = np.tile(np.array([2, 1, 4], np.uint64), (blocks * 8, 1))
-        self.state = np.arange(blocks) * 8
+        self.seen = np.repeat(np.array([2, 1, 4], np.uint64), blocks * 8)
+        self.state, self.events = np.arange(blocks) * 8, blocks * 8
         self.last = self.before = np.zeros(blocks, np.int64)
         self.right = np.zeros(blocks, np.int64)
 
     def predict(self) -> np.ndarray:
-        """For each block, the weights of: order 2 is right, order 1 is right, neither."""
+        """For each block (column), the summed weights before and after: order 2 is right, order 1 is right, neither."""
         self.slot1 = self.row + (self.last * 40503 >> 3) % _SLOTS
         self.slot2 = self.row + ((self.last * 40503 ^ self.before * 30011) >> 2) % _SLOTS
         self.guess1, self.guess2 = self.table1[self.slot1], self.table2[self.slot2]
         self.now = self.state + self.right + 2 * (self.guess2 >= 0) + 4 * (self.guess1 != self.guess2)
-        return self.seen[self.now]
+        ends = np.zeros((4, len(self.now)), np.uint64)
+        for event in range(3):
+            np.add(ends[event], self.seen[event * self.events + self.now], out=ends[event + 1])
+        return ends
 
     def learn(self, ids: np.ndarray, event: np.ndarray) -> None:
         """Take in the ids that came, and which prediction was right."""
-        self.seen[self.now, event] += np.uint64(3)
+        self.seen[event * self.events + self.now] += np.uint64(3)
         self.table1[self.slot1] = self.table2[self.slot2] = ids
         self.before, self.last = self.last, ids.astype(np.int64)
         self.right = (event < 2).astype(np.int64)
@@ -63,32 +68,34 @@ def encode_blocks(ids: np.ndarray, distinct: np.ndarray, weights: np.ndarray) ->
     """The code of each block of ``BLOCK_IDS`` ids; the last may be shorter."""
     blocks = -(-len(ids) // BLOCK_IDS)
     steps = np.append(ids, np.repeat(ids[-1:], blocks * BLOCK_IDS - len(ids))).reshape(blocks, -1).T
-    place = np.searchsorted(distinct, steps)
+    places = np.searchsorted(distinct, steps)
     weights = weights.astype(np.uint64)
     below = np.cumsum(weights) - weights
     mixer, every = Mixer(blocks), np.arange(blocks)
     low, span = np.zeros(blocks, np.uint64), np.full(blocks, 1 << 31, np.uint64)
     digits, filled = np.zeros((2 * BLOCK_IDS + 3, blocks), np.uint64), np.zeros(blocks, np.int64)
 
-    def narrow(which: np.ndarray, first: np.ndarray, size: np.ndarray, total: np.ndarray) -> None:
-        part = span[which] // total
-        low[which] += part * first
-        span[which] = part * size
-        short = which[span[which] < 1 << 31]
+    def shift() -> None:
+        short = np.flatnonzero(span < FULL)
         digits[filled[short], short] = low[short] >> _DIGIT
         filled[short] += 1
         low[short] = (low[short] & _MASK) << _DIGIT
         span[short] <<= _DIGIT
 
-    for now, at in zip(steps, place, strict=True):
-        seen = mixer.predict()
+    for now, at in zip(steps, places, strict=True):
+        ends = mixer.predict().ravel()
         event = np.where(now == mixer.guess2, 0, np.where(now == mixer.guess1, 1, 2))
-        ends = np.cumsum(seen, axis=1)
-        size = seen[every, event]
-        narrow(every, ends[every, event] - size, size, ends[:, 2])
+        place = event * blocks + every
+        part, first = span // ends[3 * blocks :], ends[place]
+        low += part * first
+        np.multiply(part, ends[place + blocks] - first, out=span)
+        shift()
+        # An id that was predicted takes the whole span.
         new = np.flatnonzero(event == 2)
-        if len(new):
-            narrow(new, below[at[new]], weights[at[new]], np.uint64(SCALE))
+        part, at = span[new] >> SCALE_BITS, at[new]
+        low[new] += part * below[at]
+        span[new] = part * weights[at]
+        shift()
         mixer.learn(now, event)
     for rest in (low >> _DIGIT, low & _MASK):
         digits[filled, every] = rest
@@ -113,29 +120,29 @@ def decode_blocks(codes: Sequence[bytes], distinct: np.ndarray, weights: np.ndar
     ahead, span, used = digits[0].copy(), np.full(blocks, 1 << 31, np.uint64), np.ones(blocks, np.int64)
     out = np.empty((BLOCK_IDS, blocks), np.int32)
 
-    def narrow(which: np.ndarray, part: np.ndarray, first: np.ndarray, size: np.ndarray) -> None:
-        ahead[which] -= part * first
-        span[which] = part * size
-        short = which[span[which] < 1 << 31]
+    def shift() -> None:
+        short = np.flatnonzero(span < FULL)
         ahead[short] = ahead[short] << _DIGIT | digits[np.minimum(used[short], len(digits) - 1), short]
         used[short] += 1
         span[short] <<= _DIGIT
 
     for step in range(BLOCK_IDS):
-        seen = mixer.predict()
-        ends = np.cumsum(seen, axis=1)
-        part = span // ends[:, 2]
-        point = ahead // part
-        event = (point >= ends[:, 0]).astype(np.int64) + (point >= ends[:, 1])
-        size = seen[every, event]
-        narrow(every, part, ends[every, event] - size, size)
+        ends = mixer.predict()
+        part = span // ends[3]
+        event = (ahead >= part * ends[1]).astype(np.int64) + (ahead >= part * ends[2])
+        ends, place = ends.ravel(), event * blocks + every
+        first = ends[place]
+        ahead -= part * first
+        np.multiply(part, ends[place + blocks] - first, out=span)
+        shift()
         ids = np.where(event == 0, mixer.guess2, mixer.guess1)
         new = np.flatnonzero(event == 2)
-        if len(new):
-            part = span[new] // np.uint64(SCALE)
-            at = owner[np.minimum(ahead[new] // part, np.uint64(SCALE - 1)).astype(np.int64)]
-            narrow(new, part, below[at], weights[at])
-            ids[new] = distinct[at]
+        part = span[new] >> SCALE_BITS
+        at = owner[np.minimum(ahead[new] // part, np.uint64(SCALE - 1)).astype(np.int64)]
+        ahead[new] -= part * below[at]
+        span[new] = part * weights[at]
+        ids[new] = distinct[at]
+        shift()
         out[step] = ids
         mixer.learn(ids, event)
     return out.T.ravel()

@@ -30,11 +30,45 @@ SCHEMA = """part int, segment int, n_ids long, doc_ids array<long>, lengths arra
     distinct array<int>, weights array<int>, codes array<binary>, checksums array<long>"""
 
 
+LETTER, DIGIT, MARK, APOSTROPHE, LINE_END = 1, 2, 3, 4, 5
+#: The kind of each ASCII character that isn't a blank or a control character, and of the line end.
+KINDS = np.zeros(256, np.int8)
+KINDS[33:127] = MARK
+KINDS[[*range(65, 91), *range(97, 123)]] = LETTER
+KINDS[48:58] = DIGIT
+KINDS[39] = APOSTROPHE
+KINDS[10] = LINE_END
+
+
+def cuts(data: np.ndarray) -> np.ndarray:
+    """The bytes before which a byte-level tokenizer always cuts, whatever else the text holds.
+
+    These are a blank before a character that isn't white space, a change
+    between letters, digits and marks, and both sides of a single line end. An
+    apostrophe joins marks before it and letters after it, so neither is cut.
+    """
+    kind = KINDS[data]
+    # Accented letters, U+00C0 to U+00FF but for the signs of multiplication and division.
+    accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7))
+    kind[accented] = kind[accented + 1] = LETTER
+    before, after = kind[:-1], kind[1:]
+    change = (before > 0) & (after > 0) & (before != after) & (before != APOSTROPHE) & ~((before == MARK) & (after == APOSTROPHE))
+    alone = np.zeros(len(change), bool)
+    alone[1:] = (kind[:-2] > 0) & (kind[:-2] != LINE_END)
+    change &= (before != LINE_END) | alone
+    change |= (before == APOSTROPHE) & (after == LINE_END)
+    begins = np.zeros(len(data), bool)
+    begins[1:] = change
+    # Some characters that begin with these bytes are white space too.
+    begins[:-1] |= (data[:-1] == 32) & ~is_space(data[1:]) & ~np.isin(data[1:], (0xC2, 0xE1, 0xE2, 0xE3))
+    return begins
+
+
 class ByteTokenizer:
     """A byte-level BPE tokenizer of the tokenizers library, asked once for each distinct word.
 
-    Texts are cut where the tokenizer cuts in any case: before a blank that has
-    no white space after it.
+    Texts are cut where the tokenizer cuts in any case (see ``cuts``), so that a
+    word is the same word with and without a comma after it.
     """
 
     def __init__(self, definition: str) -> None:
@@ -48,11 +82,8 @@ class ByteTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each with ``END_ID`` after it, and the texts' numbers of ids."""
         data, offsets = flat_bytes(texts)
-        begins = np.zeros(len(data) + 1, bool)
+        begins = np.append(cuts(data), True)
         begins[offsets] = True
-        after = data[1:]
-        # Some characters that begin with these bytes are white space too.
-        begins[:-2] |= (data[:-1] == 32) & ~is_space(after) & ~np.isin(after, (0xC2, 0xE1, 0xE2, 0xE3))
         starts = np.flatnonzero(begins[:-1])
 
         def make(first: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

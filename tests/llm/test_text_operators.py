@@ -81,6 +81,19 @@ def test_token_files_round_trip(spark, documents, texts, tmp_path):
         start += len(expected)
 
 
+def test_cuts_change_no_token():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = token_files.ByteTokenizer(file.read())
+    # Short made-up texts that put marks, digits, white space and apostrophes side by side.
+    parts = ["a", "B", "'s", "'", "''", "re", " ", "  ", "\n", "\n\n", "\r", "1", ".", "!?", "\u00e9", "\u00d7", "\u2026", "\u00a0", "\u3000", "\u4e2d", "\x00"]
+    draw = random.Random(3)
+    made = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(20_000)]
+    ids, lengths = tokenizer.encode(pa.array(made))
+    expected = [[*e.ids, 2] for e in tokenizer.tokenizer.encode_batch_fast(made, add_special_tokens=False)]
+    assert lengths.tolist() == [len(e) for e in expected]
+    assert ids.tolist() == [i for e in expected for i in e]
+
+
 def test_a_damaged_block_is_noticed():
     ids = np.arange(5000, dtype=np.int32) % 700
     distinct, weights = range_coder.frequencies(ids)
