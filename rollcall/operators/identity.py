@@ -430,7 +430,13 @@ def calibrate_tolerance(
         F.sum(F.when(F.col("kind") == "g", F.col("n")).otherwise(0)).alias("g_in"),
         F.sum(F.when(F.col("kind") == "i", F.col("n")).otherwise(0)).alias("i_in"),
     )
+    # Both rates over their common denominator, in whole numbers: equal sums tie exactly.
+    whole = "decimal(19,0)"
+    errors = F.col("i_in").cast(whole) * F.greatest(n_genuine, F.lit(1)).cast(whole) + (n_genuine - F.col("g_in")).cast(
+        whole
+    ) * F.greatest(n_impostor, F.lit(1)).cast(whole)
     rates = accepted.select(
+        errors.alias("errors"),
         ((F.lit(lo) + F.col("i")) / F.lit(100.0)).alias("tolerance"),
         F.coalesce(F.try_divide(F.col("i_in").cast("double"), n_impostor), F.lit(0.0)).alias("false_accept_rate"),
         F.coalesce(F.try_divide((n_genuine - F.col("g_in")).cast("double"), n_genuine), F.lit(0.0)).alias(
@@ -438,8 +444,7 @@ def calibrate_tolerance(
         ),
     )
     best = rates.agg(
-        F.min(F.struct(F.col("false_accept_rate") + F.col("false_reject_rate"), "tolerance",
-                       "false_accept_rate", "false_reject_rate")).alias("b")
+        F.min(F.struct("errors", "tolerance", "false_accept_rate", "false_reject_rate")).alias("b")
     )
     return best.select(
         F.col("b.tolerance").alias("tolerance"),

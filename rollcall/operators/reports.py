@@ -242,13 +242,16 @@ def student_paper_totals(marks: DataFrame) -> DataFrame:
     """Sum of each student's distinct marks per paper (re-sits add), NULL papers dropped.
 
     ``marks`` may be the marks fact or the raw results: exact repeats add
-    once either way, because the sum is over distinct marks. Spark plans
-    that distinct sum with a single shuffle on (student, paper), and
-    aggregating per (student, paper) before joining to the paper semesters
-    removes the re-sit rows that make one paper a hot key.
+    once either way, because the sum is over distinct marks. The marks are
+    shuffled once, by student: both steps of the distinct sum and later sums
+    per student find their rows in place. Aggregating per (student, paper)
+    before joining to the paper semesters removes the re-sit rows that make
+    one paper a hot key.
     """
     return (
         marks.where(F.col("paper_id").isNotNull())
+        .select("student_id", "paper_id", "marks")
+        .repartition("student_id")
         .groupBy("student_id", "paper_id")
         .agg(F.sum_distinct("marks").alias("paper_marks"))
     )

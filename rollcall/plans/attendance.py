@@ -413,15 +413,15 @@ gen AS (SELECT {_dist('a.embedding', 'b.embedding')} AS d FROM v a JOIN v b
         ON a.student_id = b.student_id AND a.face_index < b.face_index),
 imp AS (SELECT {_dist('v.embedding', 'g.embedding')} AS d FROM v JOIN gallery g ON v.student_id <> g.student_id),
 ts AS (SELECT (30 + i) / 100.0 AS t FROM range(0, 71) r(i)),
-rates AS (
-    SELECT t,
-           coalesce((SELECT count(*) FILTER (WHERE d <= t) FROM imp) / nullif((SELECT count(*) FROM imp), 0), 0.0) AS far,
-           coalesce((SELECT count(*) FILTER (WHERE d > t) FROM gen) / nullif((SELECT count(*) FROM gen), 0), 0.0) AS frr
+counts AS (
+    SELECT t, (SELECT count(*) FROM gen) AS n_genuine, (SELECT count(*) FROM imp) AS n_impostor,
+           (SELECT count(*) FILTER (WHERE d <= t) FROM imp) AS accepted,
+           (SELECT count(*) FILTER (WHERE d > t) FROM gen) AS rejected
     FROM ts
 )
-SELECT t AS tolerance, far AS false_accept_rate, frr AS false_reject_rate,
-       (SELECT count(*) FROM gen) AS n_genuine, (SELECT count(*) FROM imp) AS n_impostor
-FROM rates ORDER BY far + frr, t LIMIT 1
+SELECT t AS tolerance, coalesce(accepted / nullif(n_impostor, 0), 0.0) AS false_accept_rate,
+       coalesce(rejected / nullif(n_genuine, 0), 0.0) AS false_reject_rate, n_genuine, n_impostor
+FROM counts ORDER BY accepted::hugeint * greatest(n_genuine, 1) + rejected::hugeint * greatest(n_impostor, 1), t LIMIT 1
 """
 
 # Connected components by recursive reachability over the links.

@@ -84,3 +84,13 @@ def test_no_cartesian_products(spark, small_dir, name):
     df = all_queries()[name](spark, small_dir)
     text = df._jdf.queryExecution().sparkPlan().toString()
     assert "CartesianProduct" not in text
+
+
+def test_results_shuffle_the_marks_once(spark):
+    """Only the exchange by student carries marks; sums per student and semester reuse it."""
+    # Made-up marks: a repeated row, a re-sit and a second student.
+    rows = [("s1", "p1", "SEM1", 40), ("s1", "p1", "SEM1", 40), ("s1", "p1", "SEM1", 50), ("s2", "p1", "SEM1", 30)]
+    results = spark.createDataFrame(rows, "student_id string, paper_id string, semester_name string, marks int")
+    totals = reports.student_semester_results(results, results)
+    assert sorted((r["student_id"], r["total_marks"]) for r in totals.collect()) == [("s1", 90), ("s2", 30)]
+    assert plan_text(reports.student_paper_totals(results)).count("Exchange") == 1
