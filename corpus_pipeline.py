@@ -30,8 +30,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
+def one_row_for_each_id(docs: DataFrame) -> DataFrame:
+    """Reduce rows that repeat a ``doc_id`` to one, the same in every run and with a text if any has one; rows without an id stay.
+
+    Only the rows of repeated ids are grouped, so other texts aren't moved.
+    """
+    counts = docs.where("doc_id is not null").groupBy("doc_id").count()
+    repeated = Workspace(docs.sparkSession).store(counts.where("count > 1").select("doc_id"))
+    row = F.struct("text", *[c for c in docs.columns if c != "text"])
+    one = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max(row).alias("row")).select("row.*")
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(one).select(docs.columns)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
+    """Keep one row of the document with the smallest id of every near-duplicate group."""
+    docs = one_row_for_each_id(docs)
     surplus = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
     return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rollcall.llm import embedding_neighbours, fingerprints, language, minhash, mixing, range_coder, repeats, sentencepiece_bpe, token_files, toxicity, url_reputation
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -42,6 +43,16 @@ def test_near_duplicates(spark, documents):
     assert minhash.near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_one_row_of_a_repeated_document_passes_the_stages(spark):
+    # Made-up documents: 1 is stored twice, 2 also without its text, and two rows have no id.
+    rows = [(1, words(51, 80)), (1, words(51, 80)), (2, words(52, 80)), (2, None), (3, words(53, 80)), (None, words(54, 9)), (None, words(55, 9))]
+    docs = spark.createDataFrame([(i, text, "en", "s", len(text or "")) for i, text in rows], DOCUMENTS)
+    for stage in (corpus_pipeline.keep_one_of_each_group, corpus_pipeline.cut_repeated_passages):
+        docs = stage(spark, docs, "")
+    got = sorted((row["doc_id"] or 0, row["text"]) for row in docs.collect())
+    assert got == sorted((i or 0, text) for i, text in [*rows[1:3], *rows[4:]])
+
+
 def test_repeats_against_all_windows(documents, texts):
     data = [(t or "").encode() for t in texts]
     places = {}
