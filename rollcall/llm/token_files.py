@@ -14,6 +14,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -68,7 +69,9 @@ class ByteTokenizer:
     """A byte-level BPE tokenizer of the tokenizers library, asked once for each distinct word.
 
     Texts are cut where the tokenizer cuts in any case (see ``cuts``), so that a
-    word is the same word with and without a comma after it.
+    word is the same word with and without a comma after it. Added tokens, such
+    as ``<|endoftext|>``, reach across these cuts: texts that hold one are given
+    to the tokenizer whole.
     """
 
     def __init__(self, definition: str) -> None:
@@ -76,11 +79,22 @@ class ByteTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.words = WordCache()
 
+    def holds_added_token(self, texts: pa.Array) -> np.ndarray:
+        """Which texts contain the characters of an added token."""
+        found = np.zeros(len(texts), bool)
+        for content in self.added:
+            found |= pc.match_substring(texts, content).to_numpy(zero_copy_only=False)
+        return found
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each with ``END_ID`` after it, and the texts' numbers of ids."""
+        whole = np.flatnonzero(self.holds_added_token(texts))
+        asked = [self.tokenizer.encode(texts[int(k)].as_py(), add_special_tokens=False).ids for k in whole]
+        if len(whole):
+            texts = pc.if_else(pa.array(np.isin(np.arange(len(texts)), whole)), "", texts)
         data, offsets = flat_bytes(texts)
         begins = np.append(cuts(data), True)
         begins[offsets] = True
@@ -93,7 +107,11 @@ class ByteTokenizer:
 
         ids, sizes = self.words.ids_of(data, starts, make) if len(starts) else (np.zeros(0, np.int32), np.zeros(0, np.int64))
         ends = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, offsets)]
-        return np.insert(ids, ends[1:], END_ID), np.diff(ends) + 1
+        lengths = np.diff(ends)
+        if len(whole):
+            lengths[whole] = [len(found) for found in asked]
+            ids = np.insert(ids, np.repeat(ends[whole], lengths[whole]), np.concatenate(asked))
+        return np.insert(ids, np.cumsum(lengths), END_ID), lengths + 1
 
 
 def write_token_files(documents: DataFrame, tokenizer_path: str, path: str) -> None:

@@ -105,6 +105,20 @@ def test_cuts_change_no_token():
     assert ids.tolist() == [i for e in expected for i in e]
 
 
+def test_added_tokens_keep_their_own_ids():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    library = Tokenizer.from_str(definition)
+    made = ["a b", "x <|endoftext|> y", "", "<|endoftext|>", "it's  <|endoftext|><|endoftext|>\n1", "<|endoftext", "c"]
+    ids, lengths = token_files.ByteTokenizer(definition).encode(pa.array(made))
+    expected = [[*library.encode(text, add_special_tokens=False).ids, 2] for text in made]
+    assert 50256 in expected[1]
+    assert lengths.tolist() == [len(e) for e in expected]
+    assert ids.tolist() == [i for e in expected for i in e]
+
+
 def test_a_damaged_block_is_noticed():
     ids = np.arange(5000, dtype=np.int32) % 700
     distinct, weights = range_coder.frequencies(ids)
