@@ -1,15 +1,18 @@
 """Document fingerprints: a hash tree over sections and paragraphs.
 
-Paragraphs are lines; a long line is cut after each sentence. A section ends
-after a paragraph whose own hash says so, not after a fixed number, so an
-insertion changes one section and leaves the others alone. The root is the hash
-of the sections' hashes: equal roots mean equal texts, and where two trees
+Paragraphs are lines; a long line is cut after each sentence, and a long
+sentence after words that their hashes choose. A section ends after a paragraph
+whose own hash says so. Nothing is cut after a fixed number, so an insertion
+changes what is around it and leaves the rest alone. The root is the hash of
+the sections' hashes: equal roots mean equal texts, and where two trees
 differ, the differing branches lead to the edited paragraphs. Everything is
 made of built-in SQL functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +20,53 @@ from rollcall.sources.tables import read_table
 
 #: Hexadecimal digits that end a section when a paragraph's hash ends with one of them: one paragraph in eight.
 SECTION_ENDS = "[01]"
+#: Of so many words in a row, at least one ends a paragraph, but sentences with fewer characters than ``SHORT`` stay whole.
+WORDS = 12
+SHORT = 60
+#: Sentences end at a line end or after a mark and a blank.
+SENTENCES = r"(?<=\n|[.!?|] )(?=[\s\S])"
+#: Words end before the next one; beyond 40 characters without a blank, each character counts as a word.
+#: Java's lookbehind counts characters beyond U+FFFF as one only if the pattern holds such a character.
+WORD_ENDS = r"(?<=\s)(?=\S)|(?<=[\S%s]{40})(?=\S)(?![\uDC00-\uDFFF])" % "\U00020000"
 #: Documents that one task orders to find each document's successor, near enough.
 DOCUMENTS_PER_RANGE = 2000
 MOST_RANGES = 10_000
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of the value, which is computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def cut_sentence(sentence: Column) -> Column:
+    """The sentence cut after the word with the smallest hash of every ``WORDS`` words in a row.
+
+    Such a word depends on its neighbours only, so equal runs of words are cut
+    alike wherever they stand. Of equal words in a row only the first can end a
+    piece. Shorter sentences stay whole.
+    """
+
+    def smallest(hashes: Column) -> Column:
+        def place(start: Column) -> Column:
+            return bound(F.slice(hashes, start, WORDS), lambda near: start - 1 + F.array_position(near, F.array_min(near)).cast("int"))
+
+        found = F.array_distinct(F.transform(F.sequence(F.lit(1), F.size(hashes) - (WORDS - 1)), place))
+        inner = F.filter(found, lambda k: (k < F.size(hashes)) & ((k == 1) | (F.get(hashes, k - 1) != F.get(hashes, k - 2))))
+        return F.concat(F.array(F.lit(0)), inner, F.array(F.size(hashes)))
+
+    def pieces(words: Column) -> Column:
+        ends = bound(F.transform(words, lambda word: F.crc32(word)), smallest)
+        return bound(ends, lambda at: F.transform(
+            F.slice(at, F.lit(2), F.size(at) - 1), lambda end, k: F.array_join(F.slice(words, F.get(at, k) + 1, end - F.get(at, k)), "")
+        ))
+
+    cut = bound(F.split(sentence, WORD_ENDS), lambda words: F.when(F.size(words) < WORDS, F.array(sentence)).otherwise(pieces(words)))
+    return F.when(F.length(sentence) < SHORT, F.array(sentence)).otherwise(cut)
+
+
 def paragraphs(text: Column) -> Column:
     """A text's paragraphs, white space included, so that joined they give the text; NULL counts as empty."""
-    return F.split(F.coalesce(text, F.lit("")), r"(?<=\n|[.!?|] )(?=[\s\S])")
+    return F.flatten(F.transform(F.split(F.coalesce(text, F.lit("")), SENTENCES), cut_sentence))
 
 
 def fingerprint(text: Column) -> Column:

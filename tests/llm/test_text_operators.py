@@ -139,6 +139,19 @@ def test_fingerprints(spark, documents):
     assert 0.6 < pair.select(fingerprints.likeness(F.col("a"), F.col("b"))).first()[0] < 0.7
 
 
+def test_unchanged_parts_of_long_sentences_keep_their_leaves(spark):
+    # Made-up texts without line or sentence ends, one of them without blanks, one of astral characters, one of a single letter.
+    draw = random.Random(8)
+    firsts = [words(61, 20), words(62, 2000), "".join(draw.choices("0123456789abcdef", k=300)), "".join(map(chr, draw.choices(range(0x20000, 0x20100), k=200)))]
+    rows = [(k, first + " " + words(70 + k, 300), first + " " + words(80 + k, 20)) for k, first in enumerate(firsts)] + [(4, "x" * 5000, "x" * 5000)]
+    tree = [fingerprints.fingerprint(F.col(c)) for c in ("a", "b")]
+    table = spark.createDataFrame(rows, "k int, a string, b string").select("*", tree[0].alias("tree_a"), tree[1].alias("tree_b"))
+    for row in table.select("*", fingerprints.likeness(F.col("tree_a"), F.col("tree_b")).alias("alike"), fingerprints.paragraphs(F.col("a")).alias("parts")).collect():
+        assert row["alike"] > 0
+        assert "".join(row["parts"]) == row["a"]
+        assert len(row["parts"]) < 4 if row["k"] == 4 else len(row["parts"]) > 10
+
+
 def test_every_document_has_the_next_one(documents, monkeypatch):
     monkeypatch.setattr(fingerprints, "DOCUMENTS_PER_RANGE", 4)
     got = {row["doc_id"]: row["next"]["doc_id"] for row in fingerprints.with_next(documents, ["doc_id"]).collect()}
