@@ -1,9 +1,11 @@
 """Near-duplicate embeddings by sorted projection passes.
 
-In each pass the vectors of a label are ordered by the signs of random
-projections, strung together to one number, and every vector is compared with
-a bounded window of its successors. Verified pairs from all passes are united
-to components. All links lie within a component, so a last step compares the
+In each pass the vectors of a label, less their mean, are ordered by the signs
+of random projections, strung together to one number, and every vector is
+compared with a window of its successors. Verified pairs from all passes are
+united to components. How many true pairs these hold is measured on a sample
+of vectors that are compared with their whole label; while it is too few, more
+passes follow with twice the window, at last the whole label. All links lie within a component, so a last step compares the
 members of each component with each other, in blocks, and only counts: dense
 groups get all their links although a window shows each vector just a few.
 """
@@ -23,16 +25,18 @@ from rollcall.llm.workspace import Workspace
 from rollcall.sources.tables import read_table
 
 COSINE = 0.93
-WINDOW = 64
-#: Passes are added until a pair at the threshold is found with this probability.
+WINDOW = 512
+#: Passes are added until this share of the sampled vectors' pairs is found.
 RECALL = 0.995
+#: Vectors that are compared with their whole label to measure that share.
+QUERIES = 2000
 #: Members of a component that are compared at once.
 BLOCK = 2000
 BITS = 32
 
 
 def passes_needed(largest: int) -> int:
-    """Passes for the given number of vectors of one label: neighbours must agree in more signs the more vectors there are."""
+    """Passes to begin with for the given number of vectors of one label, enough if these are spread evenly."""
     agree = 1 - math.acos(COSINE) / math.pi
     found = agree ** max(1.0, math.log2(max(largest, 1) / WINDOW) + 1)
     return max(1, math.ceil(math.log(1 - RECALL) / math.log(1 - found)))
@@ -57,24 +61,42 @@ def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def with_sort_keys(vectors: DataFrame, passes: int) -> DataFrame:
-    """``vectors`` with ``keys``: for each pass, the signs of ``BITS`` random projections as one number."""
+def with_centres(vectors: DataFrame, length: int) -> DataFrame:
+    """``vectors`` with ``centre``, the mean of its family; zero for families that one window holds."""
+    mean = F.array(*[F.avg(F.get("unit", F.lit(k))) for k in range(length)])
+    centres = vectors.groupBy("family").agg(F.count("*").alias("n"), mean.alias("centre")).where(F.col("n") > WINDOW).drop("n")
+    zero = F.array_repeat(F.lit(0.0), length)
+    return vectors.join(F.broadcast(centres), "family", "left").withColumn("centre", F.coalesce("centre", zero))
+
+
+def with_sort_keys(vectors: DataFrame, passes: int, seed: int = 11) -> DataFrame:
+    """``vec_id``, ``family``, ``unit`` and ``keys``: for each pass, the signs of ``BITS`` random projections from the centre as one number."""
 
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                units = matrix(batch.column("unit"))
-                planes = np.random.default_rng(11).standard_normal((units.shape[1], passes * BITS))
+                units = matrix(batch.column("unit")) - matrix(batch.column("centre"))
+                planes = np.random.default_rng(seed).standard_normal((units.shape[1], passes * BITS))
                 signs = (units @ planes > 0).reshape(len(units), passes, BITS)
                 numbers = signs @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
                 offsets = np.arange(0, passes * len(units) + 1, passes, dtype=np.int32)
-                yield pa.record_batch([*batch.columns, pa.ListArray.from_arrays(offsets, numbers.ravel())], names=[*batch.schema.names, "keys"])
+                columns = [batch.column(c) for c in ("vec_id", "family", "unit")]
+                yield pa.record_batch([*columns, pa.ListArray.from_arrays(offsets, numbers.ravel())], names=["vec_id", "family", "unit", "keys"])
+
+    return vectors.mapInArrow(keys, "vec_id long, family long, unit array<double>, keys array<bigint>")
 
-    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in vectors.schema.fields)
-    return vectors.mapInArrow(keys, f"{columns}, keys array<bigint>")
 
+def joining_links(alike: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Few of the links in a matrix (places x the same and later places) that join the same places as all of them."""
+    first, places = alike.argmax(axis=0), np.arange(alike.shape[1])
+    linked = alike[first, places]
+    left, right = first[linked], places[linked]
+    root = first_reachable(len(places), left, right)
+    more = np.nonzero(alike & (root[: len(alike), None] != root))
+    return np.concatenate([left, more[0]]), np.concatenate([right, more[1]])
 
-def window_links(ordered: DataFrame) -> DataFrame:
+
+def window_links(ordered: DataFrame, window: int) -> DataFrame:
     """Links ``(a, b)`` that join all vectors found alike within a window of their successors."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,18 +108,63 @@ def window_links(ordered: DataFrame) -> DataFrame:
             units = new if units is None else np.concatenate([units, new])
             ids = np.concatenate([ids, batch.column("vec_id").to_numpy()])
             groups = np.concatenate([groups, batch.column("family").to_numpy()])
-            pairs = [np.zeros((2, 0), np.int64)]
-            for step in range(1, min(WINDOW, len(ids) - 1) + 1):
-                alike = (np.einsum("ij,ij->i", units[:-step], units[step:]) >= COSINE) & (groups[:-step] == groups[step:])
-                pairs.append(np.flatnonzero(alike) + np.array([[0], [step]]))
+            pairs = []
+            for start in range(0, len(ids), WINDOW):
+                near, far = slice(start, start + WINDOW), slice(start, start + WINDOW + window)
+                alike = (units[near] @ units[far].T >= COSINE) & (groups[near, None] == groups[far])
+                pairs.append(np.array(joining_links(alike)) + start)
             first = first_reachable(len(ids), *np.concatenate(pairs, axis=1))
             linked = np.flatnonzero(first < np.arange(len(ids)))
             yield pa.record_batch([ids[first[linked]], ids[linked]], names=["a", "b"])
-            ids, groups, units = ids[-WINDOW:], groups[-WINDOW:], units[-WINDOW:]
+            ids, groups, units = ids[-window:], groups[-window:], units[-window:]
 
     return ordered.mapInArrow(scan, "a long, b long")
 
 
+def share_found(vectors: DataFrame, components: DataFrame) -> float:
+    """The share of true pairs that lie within a component, as the mean over a sample of vectors that have any."""
+    placed = vectors.select("vec_id", "family", "unit").join(components.withColumnRenamed("id", "vec_id"), "vec_id", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "vec_id"))
+    sample = placed.orderBy(F.xxhash64("vec_id"), "vec_id").limit(QUERIES).toArrow().combine_chunks()
+    ids, groups, parts = (sample[c].to_numpy() for c in ("vec_id", "family", "component"))
+    units = matrix(sample["unit"].chunk(0))
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        true, found = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
+        for batch in batches:
+            for start in range(0, batch.num_rows, BLOCK):
+                rows = batch.slice(start, BLOCK)
+                own, family, part = (rows.column(c).to_numpy()[:, None] for c in ("vec_id", "family", "component"))
+                alike = (matrix(rows.column("unit")) @ units.T >= COSINE) & (family == groups) & (own != ids)
+                true += alike.sum(axis=0)
+                found += (alike & (part == parts)).sum(axis=0)
+        some = np.flatnonzero(true)
+        yield pa.record_batch([ids[some], true[some], found[some]], names=["vec_id", "true", "found"])
+
+    counts = placed.mapInArrow(compare, "vec_id long, true long, found long").groupBy("vec_id").agg((F.sum("found") / F.sum("true")).alias("share"))
+    share = counts.agg(F.avg("share")).first()[0]
+    return 1.0 if share is None else share
+
+
+def find_components(vectors: DataFrame, length: int, workspace: Workspace) -> DataFrame:
+    """``id`` and ``component`` of the linked vectors, which all have the given length."""
+    largest = vectors.groupBy("family").count().agg(F.max("count")).first()[0]
+    passes, window, seed = passes_needed(largest), WINDOW, 11
+    links = vectors.sparkSession.createDataFrame([], "a long, b long")
+    order = ["family", "key", "vec_id"]
+    while True:
+        keyed = workspace.store(with_sort_keys(with_centres(vectors, length), passes, seed))
+        for number in range(passes):
+            keys = keyed.withColumn("key", F.col("keys")[number]).select(*order, "unit")
+            # Ranges end anywhere, so another pass has to find the pairs across an end.
+            links = links.unionByName(window_links(keys.repartitionByRange(*order).sortWithinPartitions(*order), window))
+        components = workspace.store(connected_components(workspace.store(links.distinct()), workspace))
+        workspace.drop(keyed)
+        if share_found(vectors, components) >= RECALL:
+            return components
+        links, window, seed = components.toDF("b", "a"), 2 * window, seed + 1
+
+
 def count_links(members: DataFrame) -> DataFrame:
     """``vec_id`` and ``found``: the copies of all other vectors of its component that are alike."""
 
@@ -159,17 +226,10 @@ def near_duplicate_vectors(embeddings: DataFrame) -> DataFrame:
     classes = workspace.store(classes)
     first = workspace.store(first.select("vec_id", "family", "length", "copies", "unit"))
 
-    links = embeddings.sparkSession.createDataFrame([], "a long, b long")
-    for row in first.groupBy("length").agg(F.count("*")).select("length").collect():
+    components = embeddings.sparkSession.createDataFrame([], "id long, component long")
+    for row in first.select("length").distinct().collect():
         same = first.where(F.col("length") == row["length"])
-        largest = same.groupBy("family").count().agg(F.max("count")).first()[0]
-        passes = passes_needed(largest)
-        keyed = workspace.store(with_sort_keys(same.select("vec_id", "family", "unit"), passes))
-        for number in range(passes):
-            order = ["family", "key", "vec_id"]
-            dealt = keyed.withColumn("key", F.col("keys")[number]).select(*order, "unit").repartitionByRange(*order).sortWithinPartitions(*order)
-            links = links.unionByName(window_links(dealt))
-    components = workspace.store(connected_components(workspace.store(links.distinct()), workspace))
+        components = components.unionByName(find_components(same, row["length"], workspace))
     members = first.join(components.withColumnRenamed("id", "vec_id"), "vec_id")
     counts = workspace.store(count_links(members))
 

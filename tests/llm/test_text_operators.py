@@ -172,6 +172,20 @@ def test_vectors_against_all_pairs(spark):
     assert [got[i] for i in range(78)] == [*(alike.sum(1) - 1), 0, 0, 0, 0, 0]
 
 
+def test_pairs_among_vectors_that_are_all_alike(spark):
+    # Made-up vectors with a mean cosine of 0.8, each with one partner at a cosine of about 0.94.
+    rng = np.random.default_rng(6)
+    centre = np.eye(64)[0] * 2
+    single = centre + rng.normal(size=(10_000, 64)) / 8
+    points = np.concatenate([single, single + rng.normal(size=single.shape) * 0.098])
+    units = points / np.linalg.norm(points, axis=1)[:, None]
+    expected = np.concatenate([(units[k : k + 1000] @ units.T >= 0.93).sum(axis=1) - 1 for k in range(0, len(units), 1000)])
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(units)), "embedding": list(units), "label": np.zeros(len(units), np.int32)}))
+    found = embedding_neighbours.near_duplicate_vectors(table).agg(F.sum("n_links")).first()[0]
+    assert expected.sum() > 5000
+    assert found >= 0.99 * expected.sum()
+
+
 def test_models_learn_and_handle_empty_texts(spark, documents):
     clean = [words(i, 30) for i in range(60)]
     rude = [f"{words(100 + i, 30)} zzinsult{'abc'[i % 3]} {words(i, 5)}" for i in range(60)]  # a made-up insult
