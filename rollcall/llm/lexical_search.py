@@ -61,7 +61,7 @@ class ItemBlock:
         return out
 
 
-def item_blocks(items: DataFrame, limit: int = BLOCK_CELLS) -> Iterator[ItemBlock]:
+def item_blocks(items: DataFrame, limit: int) -> Iterator[ItemBlock]:
     """The distinct items in blocks of at most ``limit`` terms times items; an item above that is a block of its own."""
     block = ItemBlock([], {}, [])
     for row in items.select("item_id", F.coalesce("text", F.lit("")).alias("text")).distinct().toLocalIterator():
@@ -157,7 +157,7 @@ def search_block(documents: DataFrame, block: ItemBlock, top: int, workspace: Wo
     return best
 
 
-def best_matches(documents: DataFrame, items: DataFrame, top: int = TOP) -> DataFrame:
+def best_matches(documents: DataFrame, items: DataFrame, top: int = TOP, block_cells: int = BLOCK_CELLS) -> DataFrame:
     """The ``top`` documents that match each item best, with scores above 0: ``item_id``, ``rank``, ``doc_id``, ``score``.
 
     ``documents`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
@@ -166,11 +166,12 @@ def best_matches(documents: DataFrame, items: DataFrame, top: int = TOP) -> Data
     Equal scores rank by the smaller ``doc_id``, rows without an id last. Every
     row of ``documents`` counts and ranks by itself, also one that repeats an id;
     an item stored twice is searched once. The items are searched in blocks of
-    bounded size, each with one pass over all documents.
+    bounded size (``block_cells`` terms times items), each with one pass over all
+    documents.
     """
     workspace = Workspace(documents.sparkSession)
     found = documents.sparkSession.createDataFrame([], "item_id long, rank int, doc_id long, score long")
-    for block in item_blocks(items):
+    for block in item_blocks(items, block_cells):
         found = found.unionByName(search_block(documents, block, top, workspace))
     return found
 
