@@ -2,77 +2,88 @@
 
 Matching compares every sighting with every gallery entry: sightings x
 gallery x 128 multiply-adds. Spark's higher-order array functions evaluate
-that one element at a time; here each task takes an Arrow batch of rows
-(``mapInPandas``), stacks the embeddings into a matrix and computes all
-squared distances to the gallery with one matrix product. Pairs whose
-distance lies within a hair of the tolerance are recomputed exactly from
-the differences, so every accept/reject decision equals the plain
-definition ``sqrt(sum((x - g)^2)) <= tolerance`` in double precision.
-
-The gallery is a small dimension (one row per enrolled student). A
-broadcast holds at most ``max_rows`` entries (proved by a top-k read of at
-most one row more than the bound); within it the entries are sorted by
-(enrol_order, student_id) and shipped once to every executor as a broadcast
-variable. Larger galleries are matched in blocks of that size (see
-``identity.label_sightings``). Sightings are never shuffled by these
-kernels.
+that one element at a time; here each task takes an Arrow batch of rows,
+stacks the embeddings into a matrix and computes all squared distances to a
+block of the gallery with one matrix product. Pairs whose distance lies
+within a hair of the tolerance are recomputed exactly from the differences,
+so every accept/reject decision equals the plain definition
+``sqrt(sum((x - g)^2)) <= tolerance`` in double precision.
+
+The gallery is a stored table. Tasks read it block by block from shared storage
+and keep each sighting's best match so far, so its size bounds neither the
+driver's memory nor a task's. Sightings are never shuffled by these kernels.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest gallery shipped to every task: 100,000 students of 128 doubles is
-# about 100 MB per Python worker, far above any single campus.
-MAX_BROADCAST_GALLERY = 100_000
+# Gallery entries that a task holds at once: 16 MB of 128 doubles each.
+GALLERY_BLOCK = 16_384
 # Work per matrix block, in gallery cells, bounding task memory.
 _BLOCK_CELLS = 1 << 22
 
 
-class GalleryTooLarge(ValueError):
-    """Raised when a gallery exceeds the broadcast bound of exact matching."""
-
-
-def broadcast_gallery(gallery: DataFrame, dim: int = 128, max_rows: int = MAX_BROADCAST_GALLERY):
-    """Collect and broadcast a gallery of (student_id, enrol_order, embedding), at most ``max_rows``.
-
-    At most ``max_rows + 1`` rows ever reach the driver: one more than the
-    bound proves the gallery too large. Rows are ordered by (enrol_order,
-    student_id), so the first True in a row of the match mask is the first
-    match in enrolment order.
-    """
-    ordered = gallery.select("student_id", "enrol_order", "embedding").orderBy("enrol_order", "student_id")
-    table = ordered.limit(max_rows + 1).toArrow()
-    if table.num_rows > max_rows:
-        raise GalleryTooLarge(f"gallery has over {max_rows} entries, the broadcast bound of exact matching")
-    ids = np.array(table.column("student_id").to_pylist(), dtype=object)
-    orders = np.array(table.column("enrol_order").to_pylist(), dtype=np.int64)
-    values = table.column("embedding").combine_chunks()
-    mat = values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(table.num_rows, dim)
-    sc = gallery.sparkSession.sparkContext
-    return sc.broadcast({"ids": ids, "orders": orders, "mat": mat, "sq": (mat * mat).sum(1), "dim": dim})
-
-
-def embedding_matrix(values: pd.Series, dim: int) -> tuple[np.ndarray, np.ndarray]:
-    """Stack embeddings into (n, dim) doubles; ``valid`` marks complete ones (right length, no NULL)."""
-    n = len(values)
-    mat = np.zeros((n, dim), dtype=np.float64)
-    valid = np.zeros(n, dtype=bool)
-    for i, v in enumerate(values):
-        if v is None or len(v) != dim:
-            continue
-        row = np.asarray(v, dtype=np.float64)
-        if np.isnan(row).any():
-            continue
-        mat[i] = row
-        valid[i] = True
+@dataclass(frozen=True)
+class StoredGallery:
+    """A gallery written in enrolment order: where it lies, its vectors' length, and the entries to hold at once."""
+
+    path: str
+    dim: int = 128
+    block_rows: int = GALLERY_BLOCK
+
+    def blocks(self) -> Iterator[dict]:
+        """The entries in enrolment order, at most ``block_rows`` at a time, with the squares of their lengths."""
+        files, folder = fs.FileSystem.from_uri(self.path.replace("s3a://", "s3://"))
+        found = files.get_file_info(fs.FileSelector(folder))
+        for name in sorted(f.path for f in found if f.path.endswith(".parquet")):
+            with files.open_input_file(name) as source:
+                for batch in pq.ParquetFile(source).iter_batches(self.block_rows, columns=["student_id", "enrol_order", "embedding"]):
+                    values = batch.column("embedding").flatten().to_numpy(zero_copy_only=False)
+                    mat = values.astype(np.float64).reshape(batch.num_rows, self.dim)
+                    ids = np.array(batch.column("student_id").to_pylist(), dtype=object)
+                    orders = batch.column("enrol_order").to_numpy(zero_copy_only=False)
+                    yield {"ids": ids, "orders": orders, "mat": mat, "sq": (mat * mat).sum(1)}
+
+    def reader(self) -> Callable[[], Iterator[dict]]:
+        """Gives the blocks as often as asked; a gallery of one block is read once and kept."""
+        held: list[dict] = []
+
+        def read() -> Iterator[dict]:
+            if held:
+                yield from held
+                return
+            count = 0
+            for block in self.blocks():
+                count += 1
+                held[:] = [block] if count == 1 else []
+                yield block
+
+        return read
+
+
+def embedding_matrix(values: pa.ListArray, dim: int) -> tuple[np.ndarray, np.ndarray]:
+    """Stack embeddings into (n, dim) doubles; ``valid`` marks complete ones (right length, no NULL or NaN)."""
+    if isinstance(values, pd.Series):
+        values = pa.array(values, pa.list_(pa.float32()))
+    right = (values.value_lengths().fill_null(0).to_numpy(zero_copy_only=False) == dim)
+    flat = values.filter(pa.array(right)).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dim)
+    complete = ~np.isnan(flat).any(1)
+    valid = right.copy()
+    valid[right] = complete
+    mat = np.zeros((len(values), dim))
+    mat[valid] = flat[complete]
     return mat, valid
 
 
@@ -155,31 +166,40 @@ def label(
     return pick, dist
 
 
-def match_batches(bc, tolerance: float, rule: str, unknown: str, keep: list[str]):
-    """``mapInPandas`` function: label each row; keeps the ``keep`` columns and adds
-    student_id, distance and the chosen entry's enrol_order (NULL when unknown)."""
+def match_batches(gallery: StoredGallery, tolerance: float, rule: str, unknown: str, keep: list[str]):
+    """``mapInArrow`` function: label each row; keeps the ``keep`` columns and adds
+    student_id, distance and the chosen entry's enrol_order (NULL when unknown).
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        g = bc.value
-        for pdf in batches:
-            x, valid = embedding_matrix(pdf["embedding"], g["dim"])
-            idx, dist = label(x, valid, g, tolerance, rule)
-            out = pdf[keep].copy()
-            hit = idx >= 0
-            safe = np.where(hit, idx, 0)
-            ids = g["ids"][safe] if len(g["ids"]) else np.full(len(idx), unknown, dtype=object)
-            orders = g["orders"][safe] if len(g["orders"]) else np.zeros(len(idx), dtype=np.int64)
-            out["student_id"] = np.where(hit, ids, unknown)
-            out["distance"] = np.where(hit, dist, np.nan)
-            out["enrol_order"] = pd.array(orders, dtype="Int64")
-            out.loc[~hit, "enrol_order"] = pd.NA
-            yield out
+    The blocks come in enrolment order. With ``rule="first"`` a row is therefore
+    settled by the first block that holds a match, and later blocks skip it.
+    """
+    read = gallery.reader()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, valid = embedding_matrix(batch.column("embedding"), gallery.dim)
+            ids = np.full(len(x), unknown, dtype=object)
+            best, orders = np.full(len(x), np.inf), np.zeros(len(x), dtype=np.int64)
+            open_rows = np.flatnonzero(valid)
+            for block in read():
+                if not len(open_rows):
+                    break
+                idx, dist = label(x[open_rows], np.ones(len(open_rows), dtype=bool), block, tolerance, rule)
+                # Equal distances stay with the earlier block, the earlier enrolled student.
+                better = (idx >= 0) & (dist < best[open_rows])
+                rows, idx = open_rows[better], idx[better]
+                ids[rows], orders[rows], best[rows] = block["ids"][idx], block["orders"][idx], dist[better]
+                if rule == "first":
+                    open_rows = open_rows[~better]
+            none = np.isinf(best)
+            found = [pa.array(ids, pa.string()), pa.array(best, mask=none), pa.array(orders, mask=none)]
+            yield pa.record_batch([*(batch.column(c) for c in keep), *found], names=[*keep, "student_id", "distance", "enrol_order"])
 
     return run
 
 
-def pair_batches(bc, within: float | None, key: str, exclude_same: bool, nearest_only: bool):
-    """``mapInPandas`` function over rows with ``key`` and ``embedding``.
+def pair_batches(gallery: StoredGallery, within: float | None, key: str, exclude_same: bool, nearest_only: bool):
+    """``mapInArrow`` function over rows with ``key`` and ``embedding``.
 
     Emits (key, other, d): every gallery entry within ``within`` (excluding
     the row's own key when ``exclude_same``), or with ``nearest_only`` the
@@ -187,48 +207,46 @@ def pair_batches(bc, within: float | None, key: str, exclude_same: bool, nearest
     """
     if within is None and not nearest_only:
         raise ValueError("all pairs at any distance would be the full product; give a bound or ask for the nearest")
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        g = bc.value
-        pos = {k: i for i, k in enumerate(g["ids"])}
-        by_id = np.argsort(np.argsort(g["ids"].astype(str), kind="stable"), kind="stable")
-        for pdf in batches:
-            x, valid = embedding_matrix(pdf["embedding"], g["dim"])
-            keys = pdf[key].to_numpy(dtype=object)
-            own = np.array([pos.get(k, -1) for k in keys], dtype=np.int64) if exclude_same else None
-            if nearest_only:
-                idx, dist = label(x, valid, g, within, "nearest", own, by_id)
-                ok = idx >= 0
-                yield pd.DataFrame({key: keys[ok], "other": g["ids"][idx[ok]], "d": dist[ok]})
-                continue
-            out_k, out_o, out_d = [], [], []
-            for a, b in _blocks(len(x), g):
-                mask = within_mask(x[a:b], g, within) & valid[a:b, None]
-                if own is not None:
+    read = gallery.reader()
+
+    def pairs(keys: np.ndarray, others: np.ndarray, d: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(keys, pa.string()), pa.array(others, pa.string()), pa.array(d, pa.float64())], names=[key, "other", "d"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, valid = embedding_matrix(batch.column("embedding"), gallery.dim)
+            keys = np.array(batch.column(key).to_pylist(), dtype=object)
+            nearest, best = np.full(len(x), "", dtype=object), np.full(len(x), np.inf)
+            for block in read():
+                pos = {k: i for i, k in enumerate(block["ids"])} if exclude_same else {}
+                own = np.array([pos.get(k, -1) for k in keys], dtype=np.int64)
+                if nearest_only:
+                    by_id = np.argsort(np.argsort(block["ids"].astype(str), kind="stable"), kind="stable")
+                    idx, dist = label(x, valid, block, within, "nearest", own, by_id)
+                    found = np.where(idx >= 0, block["ids"][idx], "")
+                    better = (idx >= 0) & ((dist < best) | (dist == best) & (found < nearest))
+                    nearest[better], best[better] = found[better], dist[better]
+                    continue
+                for a, b in _blocks(len(x), block):
+                    mask = within_mask(x[a:b], block, within) & valid[a:b, None]
                     rows = np.nonzero(own[a:b] >= 0)[0]
                     mask[rows, own[a:b][rows]] = False
-                i, j = np.nonzero(mask)
-                out_k.append(keys[a + i])
-                out_o.append(g["ids"][j])
-                out_d.append(_exact(x[a:b], g, i, j))
-            yield pd.DataFrame(
-                {
-                    key: np.concatenate(out_k) if out_k else np.array([], dtype=object),
-                    "other": np.concatenate(out_o) if out_o else np.array([], dtype=object),
-                    "d": np.concatenate(out_d) if out_d else np.array([], dtype=np.float64),
-                }
-            )
+                    i, j = np.nonzero(mask)
+                    yield pairs(keys[a + i], block["ids"][j], _exact(x[a:b], block, i, j))
+            if nearest_only:
+                ok = np.isfinite(best)
+                yield pairs(keys[ok], nearest[ok], best[ok])
 
     return run
 
 
 def close_pairs(
-    rows: DataFrame, key: str, gallery_bc, within: float | None, exclude_same: bool = True, nearest_only: bool = False
+    rows: DataFrame, key: str, gallery: StoredGallery, within: float | None, exclude_same: bool = True, nearest_only: bool = False
 ) -> DataFrame:
-    """(key, other, d) pairs of ``rows`` against the broadcast gallery (see ``pair_batches``)."""
+    """(key, other, d) pairs of ``rows`` against the stored gallery (see ``pair_batches``)."""
     schema = f"{key} string, other string, d double"
-    return rows.select(F.col(key).cast("string"), "embedding").mapInPandas(
-        pair_batches(gallery_bc, within, key, exclude_same, nearest_only), schema
+    return rows.select(F.col(key).cast("string"), "embedding").mapInArrow(
+        pair_batches(gallery, within, key, exclude_same, nearest_only), schema
     )
 
 

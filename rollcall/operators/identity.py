@@ -1,41 +1,39 @@
 """Face identity: the enrolment gallery, matching sightings to it, and gallery audits.
 
-The gallery (one row per enrolled student) is the small side of every
-match: it is checked against a size bound, then broadcast, and the distance
-work runs per Arrow batch with NumPy (see ``facematch``), so sightings
-stream past it without a shuffle. The one shuffle of a match is the final
-deduplication of re-sent sightings, on small label rows. A gallery beyond
-the bound is matched exactly in broadcast blocks.
+The gallery (one row per enrolled student) is stored in enrolment order, and the
+tasks that hold the sightings read it block by block (see ``facematch``). So
+matching works alike for any number of students, in batch and in streams, and
+sightings pass it without a shuffle. The one shuffle of a match is the final
+deduplication of re-sent sightings, on small label rows.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions import euclidean_distance, valid_embedding
 from rollcall.operators.facematch import (
-    MAX_BROADCAST_GALLERY,
-    GalleryTooLarge,
-    broadcast_gallery,
+    GALLERY_BLOCK,
+    StoredGallery,
     close_pairs,
     lsh_batches,
     lsh_planes,
     match_batches,
     pair_distance_batches,
 )
-from rollcall.sources.tables import scratch_root
+from rollcall.sources.tables import new_run_dir, scratch_root
 
 UNKNOWN = "Unknown"
 # Euclidean distance at or under which two face embeddings are one person.
 DEFAULT_TOLERANCE = 0.6
 
 __all__ = [
-    "DEFAULT_TOLERANCE", "GalleryTooLarge", "MAX_BROADCAST_GALLERY", "UNKNOWN", "approximate_match",
-    "calibrate_tolerance", "centroid_gallery", "confirmed_checkins", "enrol_gallery", "label_sightings",
-    "lookalike_groups", "match_identity", "template_quality_audit", "valid_templates",
+    "DEFAULT_TOLERANCE", "StoredGallery", "UNKNOWN", "approximate_match", "calibrate_tolerance", "centroid_gallery",
+    "confirmed_checkins", "enrol_gallery", "label_sightings", "lookalike_groups", "match_identity", "store_gallery",
+    "template_quality_audit", "valid_templates",
 ]
 
 
@@ -62,83 +60,47 @@ def enrol_gallery(templates: DataFrame) -> DataFrame:
     )
 
 
-LABEL_SCHEMA = (
-    "sighting_id bigint, ts timestamp_ntz, confirmed boolean, student_id string, distance double, enrol_order bigint"
-)
-
-
-def _label_with(sightings: DataFrame, bc, tolerance: float, rule: str) -> DataFrame:
-    return sightings.select("sighting_id", "ts", "confirmed", "embedding").mapInPandas(
-        match_batches(bc, tolerance, rule, UNKNOWN, ["sighting_id", "ts", "confirmed"]), LABEL_SCHEMA
-    )
+def store_gallery(gallery: DataFrame, path: str | None = None, block_rows: int = GALLERY_BLOCK) -> StoredGallery:
+    """Write a gallery in enrolment order, replacing any earlier one, for tasks to read.
 
+    ``path`` (by default a new folder beside the checkpoints) must be one that
+    Python on the executors can open: a shared or mounted folder, HDFS or S3.
+    """
+    path = path or new_run_dir(gallery.sparkSession, "gallery")
+    ordered = gallery.select("student_id", "enrol_order", "embedding").orderBy("enrol_order", "student_id")
+    ordered.write.mode("overwrite").parquet(path)
+    return StoredGallery(path, block_rows=block_rows)
 
-def gallery_blocks(gallery: DataFrame, max_rows: int) -> tuple[DataFrame, int]:
-    """Split a gallery into hash blocks of at most ``max_rows`` entries: (gallery with ``_block``, count).
 
-    The number of blocks doubles until the largest block, measured by a
-    small aggregate, fits the bound.
-    """
-    n = gallery.count()
-    blocks = max(2, 2 * -(-n // max_rows))
-    while True:
-        tagged = gallery.withColumn("_block", F.pmod(F.xxhash64("student_id"), F.lit(blocks)).cast("int"))
-        largest = tagged.groupBy("_block").count().agg(F.max("count")).first()[0] or 0
-        if largest <= max_rows:
-            return tagged, blocks
-        blocks *= 2
+def stored(gallery: DataFrame | StoredGallery) -> StoredGallery:
+    return gallery if isinstance(gallery, StoredGallery) else store_gallery(gallery)
 
 
 def label_sightings(
     sightings: DataFrame,
-    gallery: DataFrame,
+    gallery: DataFrame | StoredGallery,
     tolerance: float = DEFAULT_TOLERANCE,
     rule: str = "first",
-    max_gallery: int = MAX_BROADCAST_GALLERY,
+    keep: Sequence[str] = ("sighting_id", "ts", "confirmed"),
 ) -> DataFrame:
-    """Label sighting rows: (sighting_id, ts, confirmed, student_id, distance, enrol_order).
-
-    A gallery within ``max_gallery`` rows is broadcast once and the pass is
-    narrow (one output row per input row, copies included), for batch and
-    streaming alike. A larger gallery is matched exactly in hash blocks of at
-    most ``max_gallery`` entries: the sightings are labelled against each
-    block's broadcast in turn and each sighting keeps the winner across
-    blocks (first in enrolment order, or nearest), one row per sighting id.
-    The work is sightings x gallery either way, as exact first-match needs;
-    the blocks bound what any task holds. The block path is batch only.
+    """Label sighting rows: the ``keep`` columns with (student_id, distance, enrol_order).
+
+    A narrow pass with one output row per input row, copies included, for
+    batch and streaming alike. A gallery given as a DataFrame is stored first.
     """
-    try:
-        return _label_with(sightings, broadcast_gallery(gallery, max_rows=max_gallery), tolerance, rule)
-    except GalleryTooLarge:
-        if sightings.isStreaming:
-            raise
-    tagged, blocks = gallery_blocks(gallery, max_gallery)
-    parts = [
-        _label_with(sightings, broadcast_gallery(tagged.where(F.col("_block") == b).drop("_block"), max_rows=max_gallery),
-                    tolerance, rule)
-        for b in range(blocks)
-    ]
-    labelled = reduce(DataFrame.unionByName, parts)
-    known = F.col("student_id") != UNKNOWN
-    key = ["enrol_order", "student_id", "distance"] if rule == "first" else ["distance", "enrol_order", "student_id"]
-    best = F.min(F.when(known, F.struct(*key)))
-    out = labelled.groupBy("sighting_id").agg(
-        F.first("ts").alias("ts"), F.first("confirmed").alias("confirmed"), best.alias("b")
-    )
-    return out.select(
-        "sighting_id", "ts", "confirmed",
-        F.coalesce(F.col("b.student_id"), F.lit(UNKNOWN)).alias("student_id"),
-        F.col("b.distance").alias("distance"),
-        F.col("b.enrol_order").alias("enrol_order"),
+    rows = sightings.select(*keep, "embedding")
+    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
+    return rows.mapInArrow(
+        match_batches(stored(gallery), tolerance, rule, UNKNOWN, list(keep)),
+        f"{kept}, student_id string, distance double, enrol_order bigint",
     )
 
 
 def match_identity(
     sightings: DataFrame,
-    gallery: DataFrame,
+    gallery: DataFrame | StoredGallery,
     tolerance: float = DEFAULT_TOLERANCE,
     rule: str = "first",
-    max_gallery: int = MAX_BROADCAST_GALLERY,
 ) -> DataFrame:
     """Label each distinct sighting with a gallery student or ``Unknown``.
 
@@ -149,7 +111,7 @@ def match_identity(
     precision, is at most ``tolerance``; a sighting with a NULL, short or
     NULL-holding embedding matches nothing.
 
-    Plan: a narrow labelling pass against the broadcast gallery, then one
+    Plan: a narrow labelling pass against the stored gallery, then one
     hash deduplication of the small label rows. Re-sent copies of a sighting
     are identical rows and get identical labels, so distinct label rows are
     distinct sightings.
@@ -158,7 +120,7 @@ def match_identity(
     cols = ["sighting_id", "ts", "confirmed", "student_id"]
     if rule == "nearest":
         cols.append("distance")
-    return label_sightings(sightings, gallery, tolerance, rule, max_gallery).select(*cols).distinct()
+    return label_sightings(sightings, gallery, tolerance, rule).select(*cols).distinct()
 
 
 def confirmed_checkins(matches: DataFrame) -> DataFrame:
@@ -175,42 +137,27 @@ def approximate_match(
     sightings: DataFrame,
     gallery: DataFrame,
     tolerance: float = DEFAULT_TOLERANCE,
-    n_tables: int = 40,
+    n_tables: int = 60,
     n_bits: int = 6,
     bucket: float = 1.0,
     dim: int = 128,
     seed: int = 17,
-    method: str = "auto",
-    max_gallery: int = MAX_BROADCAST_GALLERY,
 ) -> DataFrame:
     """Nearest-face labels that may miss a small share of matches: (sighting_id, student_id).
 
-    ``method="auto"`` labels exactly (the broadcast nearest match, no
-    misses) when the gallery fits ``max_gallery``, which is also the faster
-    route there, and uses the hash join otherwise; ``method="lsh"`` always
-    uses the hash join.
-
-    Hash join: for galleries too large to broadcast. Each embedding gets ``n_tables``
+    For galleries so large that comparing every sighting with every entry
+    takes too long. Each embedding gets ``n_tables``
     hash keys, each the bucket numbers of ``n_bits`` random projections of
     width ``bucket`` (computed per Arrow batch). Sightings and gallery are
     equi-joined on (table, key), so both sides shuffle and neither is
     broadcast; only pairs sharing a key have their exact distance computed,
     and only those within ``tolerance`` are kept. With the defaults a true
-    match at distance 0.35 shares a key with probability 99.8 percent (98.6
-    at 0.40), while a face at distance 1.0 does so with about 8 percent, so
+    match at distance 0.35 shares a key with probability 99.99 percent (99.8
+    at 0.40), while a face at distance 1.0 does so with about 12 percent, so
     each sighting is scored against a small share of the gallery. A
     sighting whose match is missed may get the next-nearest student within
     tolerance, or ``Unknown``.
     """
-    if method not in ("auto", "lsh"):
-        raise ValueError(f"unknown method {method!r}")
-    if method == "auto":
-        try:
-            bc = broadcast_gallery(gallery, max_rows=max_gallery)
-        except GalleryTooLarge:
-            bc = None
-        if bc is not None:
-            return _label_with(sightings, bc, tolerance, "nearest").select("sighting_id", "student_id").distinct()
     planes, offsets = lsh_planes(dim, n_tables, n_bits, bucket, seed)
     schema_s = "sighting_id bigint, t int, h bigint"
     schema_g = "student_id string, t int, h bigint"
@@ -239,54 +186,20 @@ def approximate_match(
 # --- gallery audits ----------------------------------------------------------------
 
 
-def gallery_pairs(
-    rows: DataFrame, key: str, gallery: DataFrame, within: float | None, exclude_same: bool = True,
-    nearest_only: bool = False, max_gallery: int = MAX_BROADCAST_GALLERY,
-) -> DataFrame:
-    """(key, other, d): rows with ``key`` and ``embedding`` against the gallery.
-
-    Every gallery entry within ``within`` (the row's own key excluded when
-    ``exclude_same``), or with ``nearest_only`` each row's nearest entry
-    (equal distances to the smaller id). The gallery is broadcast when it
-    fits ``max_gallery``; otherwise the rows meet each hash block of the
-    gallery in turn and, for the nearest, the best over blocks is kept.
-    """
-    try:
-        bc = broadcast_gallery(gallery, max_rows=max_gallery)
-        return close_pairs(rows, key, bc, within, exclude_same, nearest_only)
-    except GalleryTooLarge:
-        pass
-    tagged, blocks = gallery_blocks(gallery, max_gallery)
-    parts = [
-        close_pairs(
-            rows, key, broadcast_gallery(tagged.where(F.col("_block") == b).drop("_block"), max_rows=max_gallery),
-            within, exclude_same, nearest_only,
-        )
-        for b in range(blocks)
-    ]
-    pairs = reduce(DataFrame.unionByName, parts)
-    if not nearest_only:
-        return pairs
-    best = pairs.groupBy(key).agg(F.min(F.struct("d", "other")).alias("b"))
-    return best.select(key, F.col("b.other").alias("other"), F.col("b.d").alias("d"))
-
-
-def _self_pairs(gallery: DataFrame, max_gallery: int, within: float | None, nearest_only: bool = False) -> DataFrame:
+def _self_pairs(gallery: DataFrame, within: float | None, nearest_only: bool = False) -> DataFrame:
     """(a, b, d): gallery students against the gallery, self excluded.
 
     All pairs within ``within``, or with ``nearest_only`` each student's
-    nearest other student.
+    nearest other student (equal distances to the smaller id).
     """
-    pairs = gallery_pairs(gallery, "student_id", gallery, within, True, nearest_only, max_gallery)
+    pairs = close_pairs(gallery, "student_id", stored(gallery), within, True, nearest_only)
     return pairs.select(F.col("student_id").alias("a"), F.col("other").alias("b"), "d")
 
 
-def lookalike_groups(
-    gallery: DataFrame, tolerance: float = DEFAULT_TOLERANCE, max_gallery: int = MAX_BROADCAST_GALLERY
-) -> DataFrame:
+def lookalike_groups(gallery: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
     """Connected groups of students whose reference faces link within ``tolerance``.
 
-    Links come from the checked-broadcast self match. Groups are connected
+    Links come from matching the gallery with itself. Groups are connected
     components by minimum-label propagation: each round a student takes the
     smallest label among its own, its neighbours' and that of the student its
     label names, until no label changes. Following labels doubles the reach
@@ -297,7 +210,7 @@ def lookalike_groups(
     smallest student id in it.
     """
     scratch_root(gallery.sparkSession)
-    edges = _self_pairs(gallery, max_gallery, tolerance).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    edges = _self_pairs(gallery, tolerance).select(F.col("a").alias("src"), F.col("b").alias("dst"))
     edges = edges.checkpoint()
     labels = edges.select(F.col("src").alias("student_id")).distinct().withColumn("group_id", F.col("student_id"))
     changing = True
@@ -353,10 +266,7 @@ def _template_pairs(valid: DataFrame) -> DataFrame:
     )
 
 
-def template_quality_audit(
-    templates: DataFrame, gallery: DataFrame, tolerance: float = DEFAULT_TOLERANCE,
-    max_gallery: int = MAX_BROADCAST_GALLERY,
-) -> DataFrame:
+def template_quality_audit(templates: DataFrame, gallery: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
     """Flag students whose templates disagree or whose reference face is near another's.
 
     Returns (student_id, n_templates, max_self_distance, nearest_other_id,
@@ -365,7 +275,7 @@ def template_quality_audit(
     valid = valid_templates(templates)
     counts = valid.groupBy("student_id").agg(F.count(F.lit(1)).alias("n_templates"))
     spread = _template_pairs(valid).groupBy("student_id").agg(F.max("d").alias("max_self_distance"))
-    nearest = _self_pairs(gallery, max_gallery, None, nearest_only=True).select(
+    nearest = _self_pairs(gallery, None, nearest_only=True).select(
         F.col("a").alias("student_id"), F.struct("d", "b").alias("n")
     )
     out = (
@@ -387,9 +297,7 @@ def template_quality_audit(
     return out.withColumn("flagged", flagged)
 
 
-def calibrate_tolerance(
-    templates: DataFrame, gallery: DataFrame, lo: int = 30, hi: int = 100, max_gallery: int = MAX_BROADCAST_GALLERY,
-) -> DataFrame:
+def calibrate_tolerance(templates: DataFrame, gallery: DataFrame, lo: int = 30, hi: int = 100) -> DataFrame:
     """Pick the match tolerance (in hundredths from ``lo`` to ``hi``) minimising FAR + FRR.
 
     Genuine pairs are two valid templates of one student; impostor pairs a
@@ -404,7 +312,7 @@ def calibrate_tolerance(
     valid = valid_templates(templates).select("student_id", "embedding")
     t_max = hi / 100.0
     genuine = _template_pairs(valid_templates(templates)).select("d")
-    impostor = gallery_pairs(valid, "student_id", gallery, t_max, True, False, max_gallery).select("d")
+    impostor = close_pairs(valid, "student_id", stored(gallery), t_max).select("d")
 
     def first_accepting(d: F.Column) -> F.Column:
         # Smallest i with d <= (lo + i) / 100, or NULL when d exceeds every threshold.

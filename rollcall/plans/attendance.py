@@ -254,7 +254,7 @@ matches AS (
 checkins AS (SELECT sighting_id, student_id, ts FROM matches WHERE confirmed AND student_id <> 'Unknown')"""
 
 
-def _slot_sql(ts: str, otherwise: str = "NULL") -> str:
+def slot_sql(ts: str, otherwise: str = "NULL") -> str:
     m = f"(epoch_us({ts}) - epoch_us(date_trunc('day', {ts})))"
     parts = []
     for n, a, b in ((1, "08:00:00", "10:00:00"), (2, "10:20:00", "12:20:00"), (3, "14:00:00", "16:00:00")):
@@ -267,7 +267,7 @@ def _slot_sql(ts: str, otherwise: str = "NULL") -> str:
 SLOTTED_CTE = f"""{MATCHES_CTE},
 slotted AS (
     SELECT * FROM (SELECT sighting_id, student_id, ts, CAST(ts AS DATE) AS session_date,
-                          {_slot_sql('ts')} AS slot FROM checkins) x
+                          {slot_sql('ts')} AS slot FROM checkins) x
     WHERE slot IS NOT NULL
 )"""
 
@@ -327,7 +327,7 @@ FROM s LEFT JOIN near n USING (sighting_id)
 """
 
 UNKNOWN_SIGHTINGS_BY_SLOT_SQL = f"""WITH {MATCHES_CTE}
-SELECT CAST(ts AS DATE) AS session_date, {_slot_sql('ts', '0')} AS slot, count(*) AS n_unknown
+SELECT CAST(ts AS DATE) AS session_date, {slot_sql('ts', '0')} AS slot, count(*) AS n_unknown
 FROM matches WHERE student_id = 'Unknown' GROUP BY 1, 2
 """
 

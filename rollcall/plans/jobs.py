@@ -2,28 +2,29 @@
 
 Every job writes to a location passed in by the caller and can be rerun: a
 rerun replaces its own earlier output (whole tables, or only the dates it
-covers for the partitioned register). Rows that a job reads from its own
-target are staged in full under the session's checkpoint folder before the
-target is overwritten.
+covers for the partitioned register).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators import attendance as att
+from rollcall.operators import identity as idn
 from rollcall.operators import prepare, quality, reports
 from rollcall.plans import attendance as ap
 from rollcall.plans import records as rp
 from rollcall.plans.sql_fragments import ADMISSIONS_CTE, LONG_CTE, MARKS_CTE, PAPERS_CTE
-from rollcall.schemas import REGISTER_KEY
+from rollcall.schemas import REGISTER_KEY, REGISTER_SCHEMA
 from rollcall.sources.csv import export_daily_sheets, read_csv_report, write_csv_report
-from rollcall.sources.files import path_exists, staged_overwrite, write_table, write_tables
+from rollcall.sources.files import write_table, write_tables
 from rollcall.sources.tables import new_run_dir, read_table
+from rollcall.sources.versions import commit_partitions, read_partitions
 
 REGISTER_COLUMNS = [*REGISTER_KEY, "present"]
 
@@ -31,9 +32,9 @@ REGISTER_COLUMNS = [*REGISTER_KEY, "present"]
 # --- attendance register ---------------------------------------------------------------
 
 
-def read_register(spark: SparkSession, register_path: str) -> DataFrame:
-    """The stored register in its column order: (course_id, student_id, session_date, slot, present)."""
-    return spark.read.parquet(register_path).select(*REGISTER_COLUMNS)
+def read_register(spark: SparkSession, register_path: str, dates: Iterable[dt.date] | None = None) -> DataFrame:
+    """The stored register, or its rows of some dates: (course_id, student_id, session_date, slot, present)."""
+    return read_partitions(spark, register_path, REGISTER_SCHEMA, "session_date", dates)
 
 
 def upsert_register(
@@ -41,20 +42,15 @@ def upsert_register(
 ) -> None:
     """Merge ``updates`` (register rows dated ``start`` to ``end``) into the stored register.
 
-    The register is Parquet partitioned by ``session_date``. Only the
-    partitions of the applied dates are read (partition pruning), merged
-    (an update replaces the row with its key; other rows stay), staged in
-    full, and written back with dynamic partition overwrite, so every other
-    date is untouched and applying the same rows again changes nothing.
+    The register is partitioned by ``session_date``. Only the partitions of
+    the applied dates are read and merged (an update replaces the row with its
+    key; other rows stay), so every other date is untouched and applying the
+    same rows again changes nothing. Readers see all of the change or none.
     """
     rows = updates.where(F.col("session_date").between(F.lit(start), F.lit(end))).select(*REGISTER_COLUMNS)
-    if not path_exists(spark, register_path):
-        # Nothing is read from the target, so nothing needs staging.
-        write_table(rows, register_path, ["session_date"])
-        return
-    existing = read_register(spark, register_path).where(F.col("session_date").between(F.lit(start), F.lit(end)))
-    merged = att.merge_register(existing, rows)
-    staged_overwrite(spark, merged, register_path, ["session_date"])
+    dates = [start + dt.timedelta(days=k) for k in range((end - start).days + 1)]
+    merged = att.merge_register(read_register(spark, register_path, dates), rows)
+    commit_partitions(spark, merged, register_path, "session_date")
 
 
 def enrolled_routed(spark: SparkSession, base_dir: str, start: dt.date, end: dt.date) -> DataFrame:
@@ -97,7 +93,7 @@ def register_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def store_gallery(spark: SparkSession, base_dir: str, gallery_path: str) -> None:
     """Build the recognition gallery from the face templates and write it, replacing any earlier one."""
-    write_table(ap.gallery(spark, base_dir), gallery_path)
+    idn.store_gallery(ap.gallery(spark, base_dir), gallery_path)
 
 
 def gallery_enrolment(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -46,6 +46,8 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "sightings": _schema(
         ("sighting_id", L), ("ts", TimestampNTZType()), ("embedding", VEC), ("confirmed", BooleanType())
     ),
+    "sighting_deliveries": _schema(("delivery_id", L), ("sighting_id", L), ("received_at", TimestampNTZType())),
+    "course_enrolments": _schema(("course_id", S), ("student_id", S)),
 }
 
 # The attendance matrix has one count column per lettered paper.

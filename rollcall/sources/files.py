@@ -1,4 +1,4 @@
-"""File sinks: Parquet tables (whole or by partition) and staged rewrites."""
+"""File sinks: Parquet tables, whole or by partition."""
 
 from __future__ import annotations
 
@@ -7,8 +7,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.sources.tables import new_run_dir
-
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet. With ``partition_by`` and ``mode="overwrite"`` only
@@ -45,28 +43,3 @@ def is_file(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(p) and fs.getFileStatus(p).isFile()
-
-
-def remove_own_dir(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the calling code created itself in this run (a staging copy)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
-def staged_overwrite(
-    spark: SparkSession, df: DataFrame, target: str, partition_by: Sequence[str] = (), staging_root: str | None = None
-) -> None:
-    """Overwrite ``target`` with ``df`` even when ``df`` reads from ``target``.
-
-    The rows are first written in full to a new staging folder that this
-    call creates under ``staging_root`` (by default the session's checkpoint
-    folder), then copied from there over the target, so a failure while
-    overwriting never loses rows: the staged copy is complete. Only that
-    staging folder is removed, after the target is written.
-    """
-    staging = new_run_dir(spark, "stage", staging_root)
-    write_table(df, staging, partition_by)
-    staged = spark.read.parquet(staging)
-    write_table(staged, target, partition_by)
-    remove_own_dir(spark, staging)

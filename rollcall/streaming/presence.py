@@ -1,9 +1,8 @@
 """Live presence and live counts from a stream of camera sightings.
 
 The sightings arrive as files in a folder (or any streaming source with the
-sightings schema). Each micro-batch is labelled against the static,
-size-checked broadcast gallery by the same narrow kernel as batch matching,
-so identification keeps no state.
+sightings schema). Each micro-batch is labelled against the stored gallery by
+the same narrow kernel as batch matching, so identification keeps no state.
 
 Deduplication is the stateful step, and its state lives in the query's
 checkpoint folder with the source progress, so a stopped query restarts
@@ -14,8 +13,8 @@ where it stopped with nothing lost or repeated:
 * counts: the same deduplication (or on the sighting id for unknown faces)
   feeds a streaming ``groupBy(date, slot).count()`` in update mode; each
   micro-batch upserts the changed counts into a table partitioned by date,
-  staging the touched dates before overwriting them. Replaying a batch
-  writes the same counts again.
+  of which readers see the old or the new version. Replaying a batch writes
+  the same counts again, whole dates at a time.
 
 A sighting may arrive days after later-stamped ones and must still count,
 so by default no watermark is set and the state keeps every key (one per
@@ -28,13 +27,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollcall.functions import CLASS_SLOTS, slot_of, slot_start
 from rollcall.operators.identity import DEFAULT_TOLERANCE, UNKNOWN, enrol_gallery, label_sightings
 from rollcall.plans import attendance as _att
 from rollcall.schemas import RAW_SCHEMAS
-from rollcall.sources.files import is_file, path_exists, staged_overwrite, write_table
+from rollcall.sources.files import is_file, path_exists
 from rollcall.sources.tables import new_run_dir, read_table, table_path
+from rollcall.sources.versions import commit_partitions, read_partitions
 
 PRESENCE_KEY = ["student_id", "session_date", "slot"]
 COUNT_KEY = ["session_date", "slot"]
@@ -57,14 +58,15 @@ def presence_events(
 ) -> DataFrame:
     """(student_id, session_date, slot, event_time) of confirmed, recognised check-ins in a class slot.
 
-    Stateless. ``event_time`` is the slot's start, the same for every
+    Stateless. Sightings are filtered before their faces are matched, the
+    expensive step. ``event_time`` is the slot's start, the same for every
     check-in of one presence.
     """
-    labels = label_sightings(sightings, gallery, tolerance)
+    wanted = sightings.where(F.col("confirmed") & slot_of("ts", slots).isNotNull())
     return (
-        labels.where(F.coalesce("confirmed", F.lit(False)) & (F.col("student_id") != UNKNOWN))
+        label_sightings(wanted, gallery, tolerance)
+        .where(F.col("student_id") != UNKNOWN)
         .select("student_id", F.to_date("ts").alias("session_date"), slot_of("ts", slots).alias("slot"))
-        .where(F.col("slot").isNotNull())
         .withColumn("event_time", slot_start("session_date", "slot", slots))
     )
 
@@ -111,23 +113,19 @@ def run_presence(
     q.awaitTermination()
 
 
-def _counts_schema(count_col: str) -> str:
-    return f"slot int, {count_col} bigint, session_date date"
+def _counts_schema(count_col: str) -> StructType:
+    return StructType().add("session_date", "date").add("slot", "integer").add(count_col, "long")
 
 
 def upsert_counts(spark: SparkSession, changed: DataFrame, table: str, count_col: str) -> None:
-    """Replace the rows of ``table`` (partitioned by date) whose (date, slot) is in ``changed``."""
-    if path_exists(spark, table):
-        # A micro-batch changes the counts of a bounded set of dates.
-        dates = changed.select("session_date").distinct()
-        held = (
-            spark.read.schema(_counts_schema(count_col)).parquet(table)
-            .join(F.broadcast(dates), "session_date", "left_semi")
-        )
-        merged = held.join(changed.select(*COUNT_KEY), COUNT_KEY, "left_anti").unionByName(changed)
-        staged_overwrite(spark, merged, table, ["session_date"])
-    else:
-        write_table(changed, table, ["session_date"])
+    """Replace the rows of ``table`` (partitioned by date) whose (date, slot) is in ``changed``.
+
+    A micro-batch changes the counts of a bounded set of dates.
+    """
+    dates = [row[0] for row in changed.select("session_date").distinct().collect()]
+    held = read_partitions(spark, table, _counts_schema(count_col), "session_date", dates)
+    merged = held.join(changed.select(*COUNT_KEY), COUNT_KEY, "left_anti").unionByName(changed)
+    commit_partitions(spark, merged, table, "session_date")
 
 
 def _run_counts(spark: SparkSession, deduped: DataFrame, count_col: str, table: str, checkpoint: str) -> None:
@@ -167,9 +165,7 @@ def run_slot_headcount(spark: SparkSession, sightings: DataFrame, gallery: DataF
 
 def read_counts(spark: SparkSession, table: str, count_col: str) -> DataFrame:
     """A count table kept by ``run_unknown_counts`` or ``run_slot_headcount``."""
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], f"session_date date, slot int, {count_col} bigint")
-    return spark.read.schema(_counts_schema(count_col)).parquet(table).select("session_date", "slot", count_col)
+    return read_partitions(spark, table, _counts_schema(count_col), "session_date")
 
 
 # --- queries over a folder of input tables -------------------------------------------------

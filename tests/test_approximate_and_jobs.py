@@ -1,7 +1,5 @@
 """Approximate queries against exact brute force, and rerun safety of the jobs and streams."""
 
-import os
-
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +10,7 @@ from rollcall.operators import identity as idn
 from rollcall.plans import attendance, jobs, records
 from rollcall.sources.csv import read_csv_report, write_csv_report
 from rollcall.sources.tables import new_run_dir, table_path
+from rollcall.sources.versions import partition_folders
 from rollcall.streaming import presence
 
 
@@ -20,11 +19,10 @@ def mid(mid_dir):
     return mid_dir
 
 
-@pytest.mark.parametrize("method", ["auto", "lsh"])
-def test_approximate_match_stays_within_stated_error(spark, mid, method):
+def test_approximate_match_stays_within_stated_error(spark, mid):
     exact = {r[0]: r[1] for r in attendance.nearest_identity_match(spark, mid).select("sighting_id", "student_id").collect()}
     sightings = spark.read.parquet(table_path(mid, "sightings"))
-    approx = {r[0]: r[1] for r in idn.approximate_match(sightings, attendance.gallery(spark, mid), method=method).collect()}
+    approx = {r[0]: r[1] for r in idn.approximate_match(sightings, attendance.gallery(spark, mid)).collect()}
     assert approx.keys() == exact.keys()
     known = [k for k, v in exact.items() if v != idn.UNKNOWN]
     same = sum(approx[k] == exact[k] for k in known)
@@ -83,8 +81,7 @@ def test_register_job_rerun_and_partial_rerun_leave_same_rows(spark, odd_dir):
 
     jobs.close_attendance(spark, odd_dir, path, dt.date(2024, 2, 1), dt.date(2024, 2, 10))
     assert sorted(tuple(r) for r in jobs.read_register(spark, path).collect()) == first
-    dates = {d.name for d in os.scandir(path.replace("file:", "")) if d.name.startswith("session_date=")}
-    assert len(dates) == len({r[2] for r in first})
+    assert partition_folders(spark, path).keys() == {r[2].isoformat() for r in first}
 
 
 def test_records_ingest_rerun_replaces_output(spark, odd_dir):
@@ -194,20 +191,20 @@ def test_stored_reports_equal_the_report_queries(spark, odd_dir):
 
 
 @pytest.mark.parametrize("rule", ["first", "nearest"])
-def test_gallery_beyond_the_broadcast_bound_matches_in_blocks(spark, odd_dir, rule):
+def test_block_size_changes_no_label(spark, odd_dir, rule):
     sightings = spark.read.parquet(table_path(odd_dir, "sightings"))
     gallery = attendance.gallery(spark, odd_dir)
-    whole = sorted(map(tuple, idn.match_identity(sightings, gallery, 0.6, rule).collect()), key=str)
-    blocked = sorted(map(tuple, idn.match_identity(sightings, gallery, 0.6, rule, max_gallery=2).collect()), key=str)
-    assert blocked == whole
+    found = [
+        sorted(map(tuple, idn.match_identity(sightings, idn.store_gallery(gallery, block_rows=n), 0.6, rule).collect()), key=str)
+        for n in (1, 2, 1000)
+    ]
+    assert found[0] == found[1] == found[2]
 
 
-def test_gallery_audits_beyond_the_broadcast_bound_use_blocks(spark, odd_dir):
+def test_block_size_changes_no_audit(spark, odd_dir, monkeypatch):
     templates = spark.read.parquet(table_path(odd_dir, "face_templates"))
     gallery = idn.enrol_gallery(templates)
-    for make in (
-        lambda m: idn.template_quality_audit(templates, gallery, 0.6, max_gallery=m),
-        lambda m: idn.lookalike_groups(gallery, 0.6, max_gallery=m),
-        lambda m: idn.calibrate_tolerance(templates, gallery, max_gallery=m),
-    ):
-        assert sorted(map(tuple, make(3).collect()), key=str) == sorted(map(tuple, make(1000).collect()), key=str)
+    audits = (idn.template_quality_audit, lambda _, g: idn.lookalike_groups(g), idn.calibrate_tolerance)
+    whole = [sorted(map(tuple, audit(templates, gallery).collect()), key=str) for audit in audits]
+    monkeypatch.setattr(idn.store_gallery, "__defaults__", (None, 3))
+    assert [sorted(map(tuple, audit(templates, gallery).collect()), key=str) for audit in audits] == whole

@@ -257,15 +257,17 @@ def test_overlapping_slots_are_rejected():
     assert check_slots(((2, "10:20:00", "12:20:00"), (1, "08:00:00", "10:00:00")))[0][0] == 1
 
 
-def test_stream_refuses_a_gallery_beyond_the_broadcast_bound(spark, odd_dir, tmp_path):
-    from rollcall.operators.facematch import GalleryTooLarge
-    from rollcall.sources.tables import table_path
-    from rollcall.streaming.presence import sighting_stream
-
-    gallery = idn.enrol_gallery(spark.read.parquet(table_path(odd_dir, "face_templates")))
-    stream = sighting_stream(spark, table_path(odd_dir, "sightings"))
-    with pytest.raises(GalleryTooLarge):
-        idn.label_sightings(stream, gallery, 0.6, max_gallery=2)
+def test_stream_matches_a_gallery_of_many_blocks(spark, odd_dir, tmp_path):
+    from rollcall.sources.tables import read_table, table_path
+    from rollcall.streaming import presence
+
+    gallery = idn.enrol_gallery(read_table(spark, odd_dir, "face_templates"))
+    found = []
+    for n in (2, 1000):
+        stream = presence.sighting_stream(spark, table_path(odd_dir, "sightings"))
+        presence.run_presence(spark, stream, idn.store_gallery(gallery, block_rows=n), str(tmp_path / f"t{n}"), str(tmp_path / f"c{n}"))
+        found.append(rows(presence.read_presence(spark, str(tmp_path / f"t{n}"))))
+    assert found[0] == found[1] != []
 
 
 def test_all_pairs_at_any_distance_is_refused():
