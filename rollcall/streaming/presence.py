@@ -41,9 +41,9 @@ PRESENCE_KEY = ["student_id", "session_date", "slot"]
 COUNT_KEY = ["session_date", "slot"]
 
 
-def sighting_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the sighting files under ``source`` (a folder, file or glob) in arrival order."""
-    reader = spark.readStream.schema(RAW_SCHEMAS["sightings"])
+def file_stream(spark: SparkSession, source: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the files under ``source`` (a folder, file or glob) in arrival order, with the declared columns of ``table``."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if is_file(spark, source):
         # A file source lists a folder; a one-element glob names a single file.
         parent, name = source.rsplit("/", 1)
@@ -53,6 +53,11 @@ def sighting_stream(spark: SparkSession, source: str, files_per_trigger: int | N
     return reader.parquet(source)
 
 
+def sighting_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream sighting files (see ``file_stream``)."""
+    return file_stream(spark, source, "sightings", files_per_trigger)
+
+
 def presence_events(
     sightings: DataFrame, gallery: DataFrame, tolerance: float = DEFAULT_TOLERANCE, slots=CLASS_SLOTS
 ) -> DataFrame:
