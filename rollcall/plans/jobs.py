@@ -8,15 +8,16 @@ covers for the partitioned register).
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from rollcall.operators import attendance as att
 from rollcall.operators import identity as idn
-from rollcall.operators import prepare, quality, reports
+from rollcall.operators import prepare, reports
 from rollcall.plans import attendance as ap
 from rollcall.plans import records as rp
 from rollcall.plans.sql_fragments import ADMISSIONS_CTE, LONG_CTE, MARKS_CTE, PAPERS_CTE
@@ -196,18 +197,15 @@ CLEAN_KEYS: dict[str, list[str]] = {
     "departments": ["department_id"],
     "staff": ["employee_id", "department_id"],
 }
+RAW_TABLES = (
+    "departments", "staff", "exam_results", "admission_requests", "gate_passes",
+    "disciplinary_cases", "attendance_counts", "paper_totals",
+)
 CLEAN_TABLES = ("papers", "marks", "admissions", "departments", "staff", "gate_passes", "suspensions", "attendance_long")
 
 
-def cleaned_records(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """Raw inputs read with their declared schemas, cleaned and normalised."""
-    raw = {
-        name: read_table(spark, base_dir, name, declared=True)
-        for name in (
-            "departments", "staff", "exam_results", "admission_requests", "gate_passes",
-            "disciplinary_cases", "attendance_counts", "paper_totals",
-        )
-    }
+def clean_records(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The ``CLEAN_TABLES`` from the ``RAW_TABLES``: cleaned and normalised."""
     return {
         "papers": prepare.papers_dimension(raw["exam_results"]),
         "marks": prepare.marks_fact(raw["exam_results"]),
@@ -220,11 +218,20 @@ def cleaned_records(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def _violating_rows(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows whose key is NULL in any part or shared with another row."""
-    bad = quality.key_violations(df, keys).select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(bad[f"_k_{k}"]) for k in keys])
-    return df.join(bad, cond, "left_semi")
+def violating_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows whose declared key is NULL in any part or shared with another row: (table_name, key_values, row_json).
+
+    Each table is partitioned by its key once.
+    """
+    found = []
+    for name, keys in CLEAN_KEYS.items():
+        df = tables[name]
+        missing = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+        alike = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+        bad = df.select("*", (missing | (alike > 1)).alias("_bad")).where("_bad")
+        key_values = F.array(*[F.col(k).cast("string") for k in keys])
+        found.append(bad.select(F.lit(name).alias("table_name"), key_values.alias("key_values"), F.to_json(F.struct(*df.columns)).alias("row_json")))
+    return reduce(DataFrame.unionByName, found)
 
 
 def records_ingest_to(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
@@ -236,21 +243,9 @@ def records_ingest_to(spark: SparkSession, base_dir: str, out_dir: str) -> DataF
     row per table: (table_name, n_rows, n_key_violations), counted from the
     written files.
     """
-    tables = cleaned_records(spark, base_dir)
+    tables = clean_records({name: read_table(spark, base_dir, name) for name in RAW_TABLES})
     write_tables({f"{out_dir}/{name}": tables[name] for name in CLEAN_TABLES})
-    quarantine = []
-    for name in CLEAN_TABLES:
-        keys = CLEAN_KEYS.get(name)
-        if keys:
-            written = spark.read.parquet(f"{out_dir}/{name}")
-            quarantine.append(
-                _violating_rows(written, keys).select(
-                    F.lit(name).alias("table_name"),
-                    F.array(*[F.col(k).cast("string") for k in keys]).alias("key_values"),
-                    F.to_json(F.struct(*written.columns)).alias("row_json"),
-                )
-            )
-    write_table(reduce(DataFrame.unionByName, quarantine), f"{out_dir}/quarantine")
+    write_table(violating_rows({name: spark.read.parquet(f"{out_dir}/{name}") for name in CLEAN_KEYS}), f"{out_dir}/quarantine")
     # Row counts come from the written files; violation counts from the
     # quarantine just written, which holds exactly the violating rows.
     bad = (
@@ -276,15 +271,10 @@ def records_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return records_ingest_to(spark, base_dir, new_run_dir(spark, "records"))
 
 
-def run_reports(spark: SparkSession, clean_dir: str, out_dir: str) -> DataFrame:
-    """Run the twelve records reports over tables written by ``records_ingest_to``.
-
-    Each report is written to ``out_dir/<report_name>``, replacing an earlier
-    one. Returns (report_name, n_rows) counted from the written tables.
-    """
-    t = {name: spark.read.parquet(f"{clean_dir}/{name}") for name in CLEAN_TABLES}
+def twelve_reports(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The records reports by name, over the ``CLEAN_TABLES``."""
     results = reports.student_semester_results(t["marks"], t["papers"])
-    out = {
+    return {
         "approved_reason_share": reports.approved_reason_share(t["gate_passes"]),
         "best_pass_reason": reports.best_pass_reason(t["gate_passes"]),
         "substance_incidents_by_department": reports.substance_incidents_by_department(t["suspensions"], t["admissions"]),
@@ -300,6 +290,15 @@ def run_reports(spark: SparkSession, clean_dir: str, out_dir: str) -> DataFrame:
         ),
         "pass_reason_distribution": reports.pass_reason_distribution(t["gate_passes"]),
     }
+
+
+def run_reports(spark: SparkSession, clean_dir: str, out_dir: str) -> DataFrame:
+    """Run the twelve records reports over tables written by ``records_ingest_to``.
+
+    Each report is written to ``out_dir/<report_name>``, replacing an earlier
+    one. Returns (report_name, n_rows) counted from the written tables.
+    """
+    out = twelve_reports({name: spark.read.parquet(f"{clean_dir}/{name}") for name in CLEAN_TABLES})
     write_tables({f"{out_dir}/{name}": df for name, df in out.items()})
     parts = []
     for name in out:
