@@ -96,8 +96,11 @@ def edited_paragraphs(text: Column, tree: Column, other: Column) -> Column:
     return F.filter(paragraphs(text), lambda p: F.array_contains(changed, F.substring(F.md5(p), 1, 16)))
 
 
-def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
-    """The documents with struct ``next``: the given columns of the one that follows by ``doc_id``; the first follows the last.
+def with_next(documents: DataFrame, added: dict[str, Column]) -> DataFrame:
+    """The documents with the ``added`` columns and struct ``next``: ``text`` and those columns of the one that follows by ``doc_id``.
+
+    The first follows the last. The added columns are computed where the texts
+    have been dealt to, so they needn't travel with them.
 
     The ids are cut into ranges that begin at ids of the table. Each range is
     ordered by itself, and the first document of a range is also sent to the
@@ -114,7 +117,8 @@ def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
     homes = F.when(F.col("doc_id").isin(starts), F.array(own, before)).otherwise(F.array(own))
     placed = documents.select("*", F.posexplode(F.when(F.col("doc_id").isNull(), F.array(F.lit(-1))).otherwise(homes)).alias("guest", "range"))
     # Rows with one id keep a fixed order; a guest only serves as successor and comes last.
-    follows = f"lead(struct({', '.join(columns)})) over (partition by range order by guest, doc_id, xxhash64(text))"
+    placed = placed.repartition("range").withColumns(added)
+    follows = f"lead(struct({', '.join(['text', *added])})) over (partition by range order by guest, doc_id, xxhash64(text))"
     return placed.withColumn("next", F.when(F.col("doc_id").isNotNull(), F.expr(follows))).where("guest = 0").drop("guest", "range")
 
 
@@ -125,7 +129,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     the next document.
     """
     documents = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    followed = with_next(documents.withColumn("fingerprint", fingerprint(F.col("text"))), ["text", "fingerprint"])
+    followed = with_next(documents, {"fingerprint": fingerprint(F.col("text"))})
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - half), F.coalesce(F.substring("next.text", F.lit(1), half), F.lit("")))
     return (
