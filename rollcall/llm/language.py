@@ -30,6 +30,8 @@ BUCKETS = 1 << 16
 SAMPLE_DOCUMENTS = 3000
 #: Bytes of text from which training takes n-grams at once; this bounds the driver's memory.
 TRAINING_BYTES = 1 << 19
+#: Bytes of text from which a task takes n-grams at once; it needs about 60 times as many.
+PIECE_BYTES = 1 << 20
 UNDETERMINED = "und"
 
 
@@ -73,7 +75,7 @@ def document_frequencies(documents: DataFrame) -> tuple[np.ndarray, int]:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, texts, mark = np.zeros(BUCKETS, np.int64), 0, np.zeros(BUCKETS, bool)
-        for piece in pieces(batches, "text"):
+        for piece in pieces(batches, "text", PIECE_BYTES):
             text_of_word, word, grams = word_ngrams(piece.column(0), NGRAM_SIZES, BUCKETS)
             parts = [(np.searchsorted(text_of_word[word[at]], np.arange(piece.num_rows + 1)), bucket) for at, bucket in grams]
             for k in range(piece.num_rows):
@@ -169,7 +171,7 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.predict(piece.column(0)) for piece in pieces([batch.select(["text"])], "text")]
+            found = [shared.value.predict(piece.column(0)) for piece in pieces([batch.select(["text"])], "text", PIECE_BYTES)]
             names, scores = (np.concatenate(x) for x in zip(*found, strict=True)) if found else ([], [])
             added = [pa.array(names, pa.string()), pa.array(scores, pa.float64())]
             yield pa.record_batch([*batch.columns, *added], names=[*batch.schema.names, "lang_pred", "score"])

@@ -27,8 +27,10 @@ LENGTH = 200
 ANCHOR = 32
 #: Stretches with one anchor that are compared at once; more are compared block by block.
 BLOCK = 20_000
-#: Bytes of stretches for which one suffix array is built.
-CHUNK_BYTES = 8 << 20
+#: Bytes of stretches for which one suffix array is built; a task needs about 50 times as many.
+CHUNK_BYTES = 2 << 20
+#: Bytes of text that are searched for anchors at once; a task needs about 40 times as many.
+PIECE_BYTES = 1 << 20
 
 _STEP = 0x9E3779B97F4A7C15
 _LETTERS = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_STEP))
@@ -84,7 +86,7 @@ def anchors(documents: DataFrame) -> DataFrame:
     """``doc_id`` and, for each run of windows, ``value``, ``whole``, ``start`` and ``stop``, of texts of ``LENGTH`` bytes or more."""
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text"):
+        for piece in pieces(batches, "text", PIECE_BYTES):
             data, offsets = flat_bytes(piece.column(1))
             value, whole, start, stop = anchored_runs(data, offsets)
             text = np.searchsorted(offsets, start, side="right") - 1
@@ -234,6 +236,7 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
     it goes if it has 200 bytes.
     """
     workspace = Workspace(documents.sparkSession)
+    marked_by = "_".join(["spans", *documents.columns])  # no column of the documents has this name
     documents = documents.drop("kept", "n_bytes", "n_removed", "n_spans").withColumn("doc_id", F.col("doc_id").cast("long"))
     texts = documents.select("doc_id", "text").where("doc_id is not null")
     found = workspace.store(anchors(texts))
@@ -251,7 +254,7 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
             names = piece.schema.names
             data, offsets = flat_bytes(piece.column("text"))
             kept, removed, runs_removed = [], [], []
-            for k, spans in enumerate(piece.column("_spans")):
+            for k, spans in enumerate(piece.column(marked_by)):
                 text = data[offsets[k] : offsets[k + 1]]
                 edge = np.zeros(len(text) + 1, np.int64)
                 if spans.is_valid and len(spans.values):
@@ -266,11 +269,11 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
                 removed.append(int(gone.sum()))
                 runs_removed.append(int((gone & ~np.append(False, gone[:-1])).sum()) if len(gone) else 0)
             added = [pa.array(kept, pa.binary()), pa.array(np.diff(offsets)), pa.array(removed, pa.int64()), pa.array(runs_removed, pa.int64())]
-            shown = [c for c in names if c != "_spans"]
+            shown = [c for c in names if c != marked_by]
             yield pa.record_batch([*(piece.column(c) for c in shown), *added], names=[*shown, "kept", "n_bytes", "n_removed", "n_spans"])
 
     placed = runs.join(spans, ["value", "whole"]).select("doc_id", (F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end"))
-    of_document = placed.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("_spans"))
+    of_document = placed.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias(marked_by))
     marked = documents.join(of_document, "doc_id", "left")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select(*marked.columns[:-1]).schema.fields)
     return marked.mapInArrow(cut, f"{columns}, kept binary, n_bytes long, n_removed long, n_spans long")
