@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.operators import prepare, quality, reports
+from rollcall.operators import papers, prepare, quality, reports
 from rollcall.plans.sql_fragments import (
     ADMISSIONS_CTE,
     LONG_CTE,
@@ -612,6 +612,11 @@ SELECT paper_id, n_students, n_resit, {half_up_sql('n_resit', 'n_students', 3)}
 """
 
 
+def fair_paper_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each paper's mean mark as if all students had sat it, beside the plain mean."""
+    return papers.fair_means(marks(spark, base_dir))
+
+
 def repeat_disciplinary_students(spark: SparkSession, base_dir: str) -> DataFrame:
     """Students with more than one disciplinary case."""
     return reports.repeat_disciplinary_students(read_table(spark, base_dir, "disciplinary_cases"))
