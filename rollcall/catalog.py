@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.plans import attendance, jobs, nightly, records, students
+from rollcall.plans import attendance, jobs, nightly, records, repair, students
 from rollcall.streaming import lateness, presence
 
 QUERIES = (
@@ -32,6 +32,7 @@ QUERIES = (
     attendance.slot_assignment,
     attendance.student_course_attendance,
     attendance.template_quality_audit,
+    attendance.unknown_people,
     attendance.unknown_sightings_by_slot,
     attendance.weekly_course_presence,
     jobs.attendance_day_close,
@@ -68,6 +69,7 @@ QUERIES = (
     records.column_rule_violations,
     records.department_scorecard,
     records.department_semester_toppers,
+    records.fair_paper_means,
     records.foreign_key_violations,
     records.low_performers_by_department,
     records.marks_fact,
@@ -88,6 +90,7 @@ QUERIES = (
     records.student_semester_results,
     records.substance_incidents_by_department,
     records.suspended_pass_requests,
+    repair.records_repair,
     students.daily_students_away,
     students.semester_result_forecast,
     students.student_record_card,

@@ -37,23 +37,26 @@ _BLOCK_CELLS = 1 << 22
 
 @dataclass(frozen=True)
 class StoredGallery:
-    """A gallery written in enrolment order: where it lies, its vectors' length, and the entries to hold at once."""
+    """Faces written in order, as a rule of enrolment: where they lie, their length, and the entries to hold at once."""
 
     path: str
     dim: int = 128
     block_rows: int = GALLERY_BLOCK
+    id_column: str = "student_id"
+    order_column: str = "enrol_order"
 
     def blocks(self) -> Iterator[dict]:
         """The entries in enrolment order, at most ``block_rows`` at a time, with the squares of their lengths."""
         files, folder = fs.FileSystem.from_uri(self.path.replace("s3a://", "s3://"))
         found = files.get_file_info(fs.FileSelector(folder))
+        columns = [*{self.id_column, self.order_column}, "embedding"]
         for name in sorted(f.path for f in found if f.path.endswith(".parquet")):
             with files.open_input_file(name) as source:
-                for batch in pq.ParquetFile(source).iter_batches(self.block_rows, columns=["student_id", "enrol_order", "embedding"]):
+                for batch in pq.ParquetFile(source).iter_batches(self.block_rows, columns=columns):
                     values = batch.column("embedding").flatten().to_numpy(zero_copy_only=False)
                     mat = values.astype(np.float64).reshape(batch.num_rows, self.dim)
-                    ids = np.array(batch.column("student_id").to_pylist(), dtype=object)
-                    orders = batch.column("enrol_order").to_numpy(zero_copy_only=False)
+                    ids = np.array(batch.column(self.id_column).to_pylist(), dtype=object)
+                    orders = batch.column(self.order_column).to_numpy(zero_copy_only=False)
                     yield {"ids": ids, "orders": orders, "mat": mat, "sq": (mat * mat).sum(1)}
 
     def reader(self) -> Callable[[], Iterator[dict]]:
@@ -240,6 +243,43 @@ def pair_batches(gallery: StoredGallery, within: float | None, key: str, exclude
     return run
 
 
+def smallest_joined(own: np.ndarray, other: np.ndarray, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest id that each of ``own`` and ``other`` hangs together with through the pairs (own[i], other[j])."""
+    own, other = own.copy(), other.copy()
+    while True:
+        least = np.minimum(own[i], other[j])
+        if np.array_equal(least, own[i]) and np.array_equal(least, other[j]):
+            return own, other
+        np.minimum.at(own, i, least)
+        np.minimum.at(other, j, least)
+
+
+def joining_batches(faces: StoredGallery, within: float):
+    """``mapInArrow`` function over rows (sighting_id, embedding) of the stored ``faces``.
+
+    Emits links (src, dst) that join all rows within the distance, directly or
+    through others. Whatever hangs together in one comparison of rows with a
+    block is linked to its smallest id, so there are no more links than rows
+    compared. A pair is left to the task that holds its smaller id where the
+    block has only smaller ones.
+    """
+    read = faces.reader()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, valid = embedding_matrix(batch.column("embedding"), faces.dim)
+            x, ids = x[valid], batch.column("sighting_id").to_numpy()[valid]
+            for block in read():
+                if not len(ids) or block["orders"][-1] < ids.min():
+                    continue
+                for a, b in _blocks(len(x), block):
+                    own, other = smallest_joined(ids[a:b], block["orders"], *np.nonzero(within_mask(x[a:b], block, within)))
+                    src, dst = np.concatenate([ids[a:b], block["orders"]]), np.concatenate([own, other])
+                    yield pa.record_batch([src[src != dst], dst[src != dst]], names=["src", "dst"])
+
+    return run
+
+
 def close_pairs(
     rows: DataFrame, key: str, gallery: StoredGallery, within: float | None, exclude_same: bool = True, nearest_only: bool = False
 ) -> DataFrame:

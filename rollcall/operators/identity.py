@@ -19,12 +19,14 @@ from rollcall.operators.facematch import (
     GALLERY_BLOCK,
     StoredGallery,
     close_pairs,
+    joining_batches,
     lsh_batches,
     lsh_planes,
     match_batches,
     pair_distance_batches,
 )
-from rollcall.sources.tables import new_run_dir, scratch_root
+from rollcall.operators.groups import connected_groups
+from rollcall.sources.tables import new_run_dir
 
 UNKNOWN = "Unknown"
 # Euclidean distance at or under which two face embeddings are one person.
@@ -33,7 +35,7 @@ DEFAULT_TOLERANCE = 0.6
 __all__ = [
     "DEFAULT_TOLERANCE", "StoredGallery", "UNKNOWN", "approximate_match", "calibrate_tolerance", "centroid_gallery",
     "confirmed_checkins", "enrol_gallery", "label_sightings", "lookalike_groups", "match_identity", "store_gallery",
-    "template_quality_audit", "valid_templates",
+    "template_quality_audit", "unknown_people", "valid_templates",
 ]
 
 
@@ -130,6 +132,46 @@ def confirmed_checkins(matches: DataFrame) -> DataFrame:
     ).select("sighting_id", "student_id", "ts")
 
 
+# --- people without an enrolled face ----------------------------------------------
+
+
+def unknown_people(
+    sightings: DataFrame, gallery: DataFrame | StoredGallery, tolerance: float = DEFAULT_TOLERANCE, block_rows: int = GALLERY_BLOCK
+) -> DataFrame:
+    """The people whom the gallery doesn't know, told apart by their faces.
+
+    Sightings that match nobody are linked if their faces lie within
+    ``tolerance`` of each other; a person is a set of sightings linked directly or
+    through others. Returns (person_id, embedding, n_sightings, n_dates,
+    first_seen, last_seen); the person's id and face are those of the smallest
+    sighting id. Re-sent copies count once, sightings without a complete face never.
+
+    The unmatched faces are stored once, and tasks compare their share with that
+    table block by block. They pass on only links that join people, not all close
+    pairs, so somebody seen very often doesn't flood the shuffle.
+    """
+    spark = sightings.sparkSession
+    whole = sightings.where(valid_embedding("embedding")).withColumn("face", F.col("embedding"))
+    unmatched = label_sightings(whole, gallery, tolerance, keep=("sighting_id", "ts", "face")).where(F.col("student_id") == UNKNOWN)
+    unmatched = unmatched.select("sighting_id", "ts", F.col("face").alias("embedding")).dropDuplicates(["sighting_id"])
+    path = new_run_dir(spark, "unmatched")
+    unmatched.orderBy("sighting_id").write.parquet(path)
+    faces = spark.read.schema(unmatched.schema).parquet(path)
+
+    # The table is small for the work on it, so its size doesn't tell how many tasks are needed.
+    shares = faces.select("sighting_id", "embedding").repartitionByRange(4 * spark.sparkContext.defaultParallelism, "sighting_id")
+    table = StoredGallery(path, block_rows=block_rows, id_column="sighting_id", order_column="sighting_id")
+    links = shares.mapInArrow(joining_batches(table, tolerance), "src bigint, dst bigint").distinct()
+    people = connected_groups(links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+    placed = faces.join(people.withColumnRenamed("id", "sighting_id"), "sighting_id", "left")
+    seen = placed.groupBy(F.coalesce("group_id", "sighting_id").alias("person_id")).agg(
+        F.count("*").alias("n_sightings"), F.count_distinct(F.to_date("ts")).alias("n_dates"), F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen")
+    )
+    return seen.join(faces.select(F.col("sighting_id").alias("person_id"), "embedding"), "person_id").select(
+        "person_id", "embedding", "n_sightings", "n_dates", "first_seen", "last_seen"
+    )
+
+
 # --- approximate matching for large galleries ------------------------------------
 
 
@@ -199,33 +241,12 @@ def _self_pairs(gallery: DataFrame, within: float | None, nearest_only: bool = F
 def lookalike_groups(gallery: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
     """Connected groups of students whose reference faces link within ``tolerance``.
 
-    Links come from matching the gallery with itself. Groups are connected
-    components by minimum-label propagation: each round a student takes the
-    smallest label among its own, its neighbours' and that of the student its
-    label names, until no label changes. Following labels doubles the reach
-    every round, so long chains settle in few rounds.
-    Labels are checkpointed each round, which cuts the lineage and keeps a
-    lost executor from replaying earlier rounds. Returns (student_id,
+    Links come from matching the gallery with itself. Returns (student_id,
     group_id, group_size) for groups of two or more; the group id is the
     smallest student id in it.
     """
-    scratch_root(gallery.sparkSession)
-    edges = _self_pairs(gallery, tolerance).select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    edges = edges.checkpoint()
-    labels = edges.select(F.col("src").alias("student_id")).distinct().withColumn("group_id", F.col("student_id"))
-    changing = True
-    while changing:
-        offers = edges.join(labels.withColumnRenamed("student_id", "src"), "src").select(
-            F.col("dst").alias("student_id"), F.col("group_id").alias("offer")
-        )
-        best = offers.groupBy("student_id").agg(F.min("offer").alias("offer"))
-        further = labels.select(F.col("student_id").alias("group_id"), F.col("group_id").alias("further"))
-        least = F.least("group_id", "offer", "further")
-        new = labels.join(best, "student_id", "left").join(further, "group_id", "left").select(
-            "student_id", least.alias("group_id"), (least < F.col("group_id")).alias("changed")
-        ).checkpoint()
-        labels = new.select("student_id", "group_id")
-        changing = not new.where(F.col("changed")).isEmpty()
+    links = _self_pairs(gallery, tolerance).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    labels = connected_groups(links).withColumnRenamed("id", "student_id")
     sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "group_id").select("student_id", "group_id", "group_size")
 

@@ -144,6 +144,11 @@ def unknown_sightings_by_slot(spark: SparkSession, base_dir: str) -> DataFrame:
     return att.unknown_by_slot(unknown.select("sighting_id", "ts", "student_id").distinct())
 
 
+def unknown_people(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The unrecognised people at the camera, told apart, with a reference face for each."""
+    return idn.unknown_people(read_table(spark, base_dir, "sightings"), gallery(spark, base_dir), TOLERANCE)
+
+
 def daily_campus_span(spark: SparkSession, base_dir: str) -> DataFrame:
     """First and last confirmed check-in per student and day."""
     return att.daily_campus_span(checkins(spark, base_dir))
