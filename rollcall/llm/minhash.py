@@ -8,8 +8,9 @@ pairs that may pass are checked on their full shingle sets.
 Two things keep large groups cheap without losing a link. Equal shingle sets
 count as one. And only the components of the links are asked for: each list
 first proposes one member as the partner of all others, so that a group grows
-together from a few pairs for each document. Documents that are still apart
-although a chain of lists joins them are compared in blocks, inside the tasks.
+together from a few pairs for each document. After that, short lists give the
+pairs of their members that are still apart. Members of long lists are compared
+in blocks, inside the tasks.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ SIMILARITY = 75
 SKETCH = 48
 #: A pair needs this share of common hashes in its sketches. At similarity 0.75 the share is below it about once in 100,000 pairs.
 SKETCH_SHARE = 0.45
+#: Lists with more members than this don't give pairs; their members are compared in blocks.
+SHORT_LIST = 100
 #: Documents of a family that are compared at once, twice over.
 BLOCK = 1000
 
@@ -109,6 +112,17 @@ def inverted_lists(sketched: DataFrame) -> DataFrame:
     )
 
 
+def pairs_still_apart(lists: DataFrame, documents: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` that share a list, lie in different components and are close enough in size to be linked.
+
+    ``documents`` has ``doc_id``, ``n_shingles`` and ``component``.
+    """
+    members = lists.join(documents, "doc_id").select("value", "doc_id", "n_shingles", "component")
+    pairs = members.toDF("value", "a", "size_a", "component_a").join(members.toDF("value", "b", "size_b", "component_b"), "value")
+    close = 100 * F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b")
+    return pairs.where((F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b")) & close).select("a", "b").distinct()
+
+
 def alike_by_sketch(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` whose union's sketch holds enough hashes of both."""
     of = sketched.select("doc_id", "sketch")
@@ -217,23 +231,29 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     first = filled.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     lists = workspace.store(inverted_lists(first))
     listed = workspace.store(lists.select("doc_id").distinct())
-    candidates = workspace.store(first.select("doc_id", "sketch").join(listed, "doc_id", "left_semi"))
+    candidates = workspace.store(first.select("doc_id", "n_shingles", "sketch").join(listed, "doc_id", "left_semi"))
     sets = workspace.store(full_sets(documents.join(listed, "doc_id", "left_semi").dropDuplicates(["doc_id"])))
 
     # One member of each list, drawn by a hash, is proposed as the partner of the others.
-    partner = lists.groupBy("value").agg(F.min_by("doc_id", F.xxhash64("value", "doc_id")).alias("a"))
-    proposed = lists.join(partner, "value").where("a != doc_id").groupBy("a", F.col("doc_id").alias("b")).agg(F.count("*").alias("times"))
-    proposed = workspace.store(proposed)
+    partner = workspace.store(lists.groupBy("value").agg(F.min_by("doc_id", F.xxhash64("value", "doc_id")).alias("a"), F.count("*").alias("members")))
+    proposed = lists.join(partner, "value").where("a != doc_id").groupBy("a", F.col("doc_id").alias("b"))
+    proposed = workspace.store(proposed.agg(F.count("*").alias("times"), F.max("members").alias("members")))
     most_common = proposed.groupBy("b").agg(F.max_by("a", F.struct("times", "a")).alias("a")).select("a", "b")
 
     links = workspace.store(verified(alike_by_sketch(most_common, candidates), sets))
     components = workspace.store(connected_components(links, workspace))
-
-    # Documents that can be linked share a list, and so a family of lists that overlap.
-    families = workspace.store(connected_components(proposed.select("a", "b"), workspace)).toDF("doc_id", "family")
-    placed = families.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").join(sets, "doc_id")
-    more = links_within_families(placed.select("family", "doc_id", F.coalesce("component", "doc_id").alias("component"), "shingles"))
-    components = workspace.store(connected_components(workspace.store(more).unionByName(components.toDF("a", "b")), workspace))
+    placed = candidates.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    placed = workspace.store(placed.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
+
+    short = lists.join(partner.where(F.col("members") <= SHORT_LIST).select("value"), "value", "left_semi")
+    apart = verified(alike_by_sketch(pairs_still_apart(short, placed), candidates), sets)
+
+    # Members of long lists that overlap, directly or through others, form a family.
+    long = proposed.where(F.col("members") > SHORT_LIST).select("a", "b")
+    families = workspace.store(connected_components(long, workspace)).toDF("doc_id", "family")
+    within = links_within_families(families.join(placed, "doc_id").join(sets, "doc_id").select("family", "doc_id", "component", "shingles"))
+    more = workspace.store(apart.unionByName(within))
+    components = workspace.store(connected_components(more.unionByName(components.toDF("a", "b")), workspace))
 
     named = sketched.join(classes, prints, "left").select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("id"))
     component = F.coalesce("component", "id")

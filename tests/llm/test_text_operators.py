@@ -43,6 +43,32 @@ def test_near_duplicates(spark, documents):
     assert minhash.near_duplicates(documents.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("short_list", [3, 100])
+def test_near_duplicates_among_common_phrases(spark, monkeypatch, short_list):
+    # Made-up texts of phrases that many of them share, some with a near copy or a chain of ever less similar ones.
+    monkeypatch.setattr(minhash, "SHORT_LIST", short_list)
+    draw = random.Random(12)
+    phrases = [words(500 + k, 12) for k in range(60)]
+    made = [draw.sample(phrases, 12) for _ in range(300)]
+    for k in range(0, 120, 2):
+        changed = list(made[k])
+        changed[draw.randrange(12)] = draw.choice(phrases)
+        made.append(changed)
+        made.append([*changed[:-1], words(900 + k, 4)])
+    texts = [" ".join(parts) for parts in made]
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    expected = list(range(len(sets)))
+    for b in range(len(sets)):
+        for a in range(b):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if c == high else c for c in expected]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {row["doc_id"]: row["component_id"] for row in minhash.near_duplicates(table).collect()}
+    assert len(set(expected)) < len(sets) - 60
+    assert [got[i] for i in range(len(sets))] == expected
+
+
 def test_one_row_of_a_repeated_document_passes_the_stages(spark):
     # Made-up documents: 1 is stored twice, 2 also without its text, and two rows have no id.
     rows = [(1, words(51, 80)), (1, words(51, 80)), (2, words(52, 80)), (2, None), (3, words(53, 80)), (None, words(54, 9)), (None, words(55, 9))]
@@ -154,7 +180,7 @@ def test_unchanged_parts_of_long_sentences_keep_their_leaves(spark):
 
 def test_every_document_has_the_next_one(documents, monkeypatch):
     monkeypatch.setattr(fingerprints, "DOCUMENTS_PER_RANGE", 4)
-    got = {row["doc_id"]: row["next"]["doc_id"] for row in fingerprints.with_next(documents, ["doc_id"]).collect()}
+    got = {row["doc_id"]: row["next"]["own_id"] for row in fingerprints.with_next(documents, {"own_id": F.col("doc_id")}).collect()}
     assert got == {i: (i + 1) % 15 for i in range(15)}
 
 
