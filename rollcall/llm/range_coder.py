@@ -22,12 +22,16 @@ SCALE = 1 << 18
 _SLOTS = 1 << 10  # remembered contexts of a block, for each order
 _DIGIT = np.uint64(31)  # bits of the coder's digits; the 32nd takes a carry
 _MASK = np.uint64((1 << 31) - 1)
-FULL = np.uint64(1 << 31)  # a shorter span takes in the next digit
+#: A shorter span takes in the next digit. Once for each id is enough: a block's counts sum to less than 2**13,
+#: so what its choice of a prediction leaves of the span is still at least ``SCALE``.
+FULL = np.uint64(1 << 31)
 
 
 def frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids and their frequencies, at least 1 and ``SCALE`` in all."""
     distinct, count = np.unique(ids, return_counts=True)
+    if len(distinct) > SCALE:
+        raise ValueError(f"a segment can hold {SCALE} distinct ids, not {len(distinct)}")
     scaled = 1 + (count * ((SCALE - len(distinct)) / max(1, len(ids)))).astype(np.int64)
     if len(distinct):
         scaled[count.argmax()] += SCALE - scaled.sum()
@@ -67,7 +71,7 @@ class Mixer:
 def encode_blocks(ids: np.ndarray, distinct: np.ndarray, weights: np.ndarray) -> list[bytes]:
     """The code of each block of ``BLOCK_IDS`` ids; the last may be shorter."""
     blocks = -(-len(ids) // BLOCK_IDS)
-    steps = np.append(ids, np.repeat(ids[-1:], blocks * BLOCK_IDS - len(ids))).reshape(blocks, -1).T
+    steps = np.append(ids, np.repeat(ids[-1:], blocks * BLOCK_IDS - len(ids))).reshape(blocks, -1).T.copy()
     places = np.searchsorted(distinct, steps)
     weights = weights.astype(np.uint64)
     below = np.cumsum(weights) - weights
@@ -89,7 +93,6 @@ def encode_blocks(ids: np.ndarray, distinct: np.ndarray, weights: np.ndarray) ->
         part, first = span // ends[3 * blocks :], ends[place]
         low += part * first
         np.multiply(part, ends[place + blocks] - first, out=span)
-        shift()
         # An id that was predicted takes the whole span.
         new = np.flatnonzero(event == 2)
         part, at = span[new] >> SCALE_BITS, at[new]
@@ -134,7 +137,6 @@ def decode_blocks(codes: Sequence[bytes], distinct: np.ndarray, weights: np.ndar
         first = ends[place]
         ahead -= part * first
         np.multiply(part, ends[place + blocks] - first, out=span)
-        shift()
         ids = np.where(event == 0, mixer.guess2, mixer.guess1)
         new = np.flatnonzero(event == 2)
         part = span[new] >> SCALE_BITS

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -39,6 +40,9 @@ KINDS[[*range(65, 91), *range(97, 123)]] = LETTER
 KINDS[48:58] = DIGIT
 KINDS[39] = APOSTROPHE
 KINDS[10] = LINE_END
+#: The bytes that begin no white space. Some characters that begin with the four named here are white space.
+VISIBLE = ~is_space(np.arange(256))
+VISIBLE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 
 
 def cuts(data: np.ndarray) -> np.ndarray:
@@ -60,8 +64,7 @@ def cuts(data: np.ndarray) -> np.ndarray:
     change |= (before == APOSTROPHE) & (after == LINE_END)
     begins = np.zeros(len(data), bool)
     begins[1:] = change
-    # Some characters that begin with these bytes are white space too.
-    begins[:-1] |= (data[:-1] == 32) & ~is_space(data[1:]) & ~np.isin(data[1:], (0xC2, 0xE1, 0xE2, 0xE3))
+    begins[:-1] |= (data[:-1] == 32) & VISIBLE[data[1:]]
     return begins
 
 
@@ -80,7 +83,7 @@ class ByteTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words = WordCache()
+        self.words = WordCache(limit=1_000_000)
 
     def holds_added_token(self, texts: pa.Array) -> np.ndarray:
         """Which texts contain the characters of an added token."""
@@ -114,13 +117,19 @@ class ByteTokenizer:
         return np.insert(ids, np.cumsum(lengths), END_ID), lengths + 1
 
 
+@lru_cache(maxsize=1)
+def tokenizer_of(definition: str) -> ByteTokenizer:
+    """The tokenizer of a Python worker, which keeps the words it has met from one task to the next."""
+    return ByteTokenizer(definition)
+
+
 def write_token_files(documents: DataFrame, tokenizer_path: str, path: str) -> None:
     """Encode every text and write the files to a new folder; a NULL text counts as empty, a NULL ``doc_id`` sorts first."""
     with open(tokenizer_path, encoding="utf-8") as file:
         shared = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part = ByteTokenizer(shared.value), TaskContext.get().partitionId()
+        tokenizer, part = tokenizer_of(shared.value), TaskContext.get().partitionId()
         for segment, piece in enumerate(pieces(batches, "text", SEGMENT_BYTES)):
             ids, lengths = tokenizer.encode(piece.column(1))
             distinct, weights = frequencies(ids)

@@ -155,6 +155,19 @@ def test_a_damaged_block_is_noticed():
         token_files.decode_segment(row)
 
 
+def test_surprises_after_long_runs_survive_the_coder():
+    # Made-up ids: runs that one prediction gets right, broken by ids that occur once among very many frequent ones.
+    ids = np.zeros(20 * range_coder.BLOCK_IDS, np.int32)
+    ids[np.random.default_rng(4).choice(len(ids), 60, replace=False)] = np.arange(1, 61)
+    ids[range_coder.BLOCK_IDS - 1 :: range_coder.BLOCK_IDS] = np.arange(100, 120)
+    distinct, weights = range_coder.frequencies(ids)
+    codes = range_coder.encode_blocks(ids, distinct, weights)
+    assert (range_coder.decode_blocks(codes, distinct, weights) == ids).all()
+    assert sum(map(len, codes)) < 1000
+    with pytest.raises(ValueError, match="distinct"):
+        range_coder.frequencies(np.arange(range_coder.SCALE + 1))
+
+
 def test_fingerprints(spark, documents):
     tree = fingerprints.fingerprint(F.col("text"))
     got = {row[0]: row[1] for row in documents.select("doc_id", tree).collect()}
