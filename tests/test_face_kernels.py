@@ -52,3 +52,8 @@ def test_decisions_equal_the_plain_distance(tmp_path, offset, rule):
     label = facematch.match_batches(stored(tmp_path, gallery), 0.6, rule, "Unknown", ["sighting_id"])
     got = next(label(iter([sightings(seen)]))).column("student_id").to_pylist()
     assert got == [f"S{c}" if n.any() else "Unknown" for c, n in zip(chosen, near)]
+
+
+def test_memory_does_not_grow_with_the_gallery(tmp_path):
+    faces = np.random.default_rng(2).normal(0, 0.06, (30_000, 128))
+    assert peak_of_labelling(stored(tmp_path, faces), sightings(faces[:2000])) < 40
