@@ -57,3 +57,15 @@ def test_decisions_equal_the_plain_distance(tmp_path, offset, rule):
 def test_memory_does_not_grow_with_the_gallery(tmp_path):
     faces = np.random.default_rng(2).normal(0, 0.06, (30_000, 128))
     assert peak_of_labelling(stored(tmp_path, faces), sightings(faces[:2000])) < 40
+
+
+def test_somebody_seen_often_gives_few_links(tmp_path):
+    faces = np.random.default_rng(4).normal(0, 0.01, (1000, 128))
+    table = stored(tmp_path, faces, block_rows=100, id_column="sighting_id", order_column="sighting_id")
+    links = [pair for batch in facematch.joining_batches(table, 0.6)(iter([sightings(faces)])) for pair in zip(*(c.to_pylist() for c in batch.columns))]
+    assert len(links) < 2 * len(faces)
+    smallest = np.arange(len(faces))
+    for _ in range(5):
+        for src, dst in links:
+            smallest[src] = smallest[dst] = min(smallest[src], smallest[dst])
+    assert not smallest.any()
