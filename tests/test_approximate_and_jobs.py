@@ -30,6 +30,12 @@ def test_approximate_match_stays_within_stated_error(spark, mid):
     assert all(approx[k] == idn.UNKNOWN for k, v in exact.items() if v == idn.UNKNOWN)
 
 
+def test_approximate_match_shuffles_neither_faces_nor_pairs(spark, mid):
+    sightings = spark.read.parquet(table_path(mid, "sightings"))
+    plan = idn.approximate_match(sightings, attendance.gallery(spark, mid))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning(sighting_id") == 1 == plan.count("Exchange")
+
+
 def test_approximate_headcount_within_five_percent(spark, mid):
     exact = attendance.slotted(spark, mid).groupBy("session_date").agg(F.count_distinct("student_id").alias("n"))
     approx = attendance.approximate_daily_headcount(spark, mid)
