@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from rollcall.llm import embedding_neighbours, fingerprints, language, minhash, mixing, range_coder, repeats, sentencepiece_bpe, token_files, toxicity, url_reputation
+from rollcall.llm import components, embedding_neighbours, fingerprints, language, minhash, mixing, range_coder, repeats, sentencepiece_bpe, token_files, toxicity, url_reputation
+from rollcall.llm.workspace import Workspace
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -69,6 +70,20 @@ def test_near_duplicates_among_common_phrases(spark, monkeypatch, short_list):
     assert [got[i] for i in range(len(sets))] == expected
 
 
+@pytest.mark.parametrize("at_once", [4, 1 << 20])
+def test_components_of_chains_and_dense_groups(spark, monkeypatch, at_once):
+    # A chain of 200, a group in which each of 60 is tied to 15 others, and a pair given twice.
+    monkeypatch.setattr(components, "LINKS_AT_ONCE", at_once)
+    links = [(k + 1, k) for k in range(199)] + [(300 + k, 300 + (k + step) % 60) for k in range(60) for step in range(1, 16)] + [(400, 401), (401, 400), (5, 5)]
+    random.Random(8).shuffle(links)
+    workspace = Workspace(spark)
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long").repartition(7), workspace)
+    expected = {k: 0 for k in range(200)} | {300 + k: 300 for k in range(60)} | {400: 400, 401: 400}
+    assert sorted(map(tuple, found.collect())) == sorted(expected.items())
+    # A task that holds all links settles them without joins, however many a group has.
+    assert workspace.tables == 1 or at_once == 4
+
+
 def test_one_row_of_a_repeated_document_passes_the_stages(spark):
     # Made-up documents: 1 is stored twice, 2 also without its text, and two rows have no id.
     rows = [(1, words(51, 80)), (1, words(51, 80)), (2, words(52, 80)), (2, None), (3, words(53, 80)), (None, words(54, 9)), (None, words(55, 9))]
