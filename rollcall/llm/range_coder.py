@@ -51,8 +51,8 @@ class Mixer:
 
     def predict(self) -> np.ndarray:
         """For each block (column), the summed weights before and after: order 2 is right, order 1 is right, neither."""
-        self.slot1 = self.row + (self.last * 40503 >> 3) % _SLOTS
-        self.slot2 = self.row + ((self.last * 40503 ^ self.before * 30011) >> 2) % _SLOTS
+        self.slot1 = self.row + (self.last * 40503 >> 3 & _SLOTS - 1)
+        self.slot2 = self.row + ((self.last * 40503 ^ self.before * 30011) >> 2 & _SLOTS - 1)
         self.guess1, self.guess2 = self.table1[self.slot1], self.table2[self.slot2]
         self.now = self.state + self.right + 2 * (self.guess2 >= 0) + 4 * (self.guess1 != self.guess2)
         ends = np.zeros((4, len(self.now)), np.uint64)
@@ -72,7 +72,9 @@ def encode_blocks(ids: np.ndarray, distinct: np.ndarray, weights: np.ndarray) ->
     """The code of each block of ``BLOCK_IDS`` ids; the last may be shorter."""
     blocks = -(-len(ids) // BLOCK_IDS)
     steps = np.append(ids, np.repeat(ids[-1:], blocks * BLOCK_IDS - len(ids))).reshape(blocks, -1).T.copy()
-    places = np.searchsorted(distinct, steps)
+    place_of = np.zeros(distinct.max(initial=0) + 1, np.int32)
+    place_of[distinct] = np.arange(len(distinct))
+    places = place_of[steps]
     weights = weights.astype(np.uint64)
     below = np.cumsum(weights) - weights
     mixer, every = Mixer(blocks), np.arange(blocks)
@@ -103,6 +105,7 @@ def encode_blocks(ids: np.ndarray, distinct: np.ndarray, weights: np.ndarray) ->
     for rest in (low >> _DIGIT, low & _MASK):
         digits[filled, every] = rest
         filled += 1
+    digits = digits[: filled.max(initial=0)]
     while (carry := digits >> _DIGIT).any():
         digits &= _MASK
         digits[:-1] += carry[1:]

@@ -27,7 +27,8 @@ from rollcall.sources.tables import read_table
 
 #: Put after every document.
 END_ID = 2
-SEGMENT_BYTES = 8 << 20
+#: A segment ends once it has so many ids. Coding costs the less for each id, the more blocks lie side by side.
+SEGMENT_IDS = 6_000_000
 SCHEMA = """part int, segment int, n_ids long, doc_ids array<long>, lengths array<int>,
     distinct array<int>, weights array<int>, codes array<binary>, checksums array<long>"""
 
@@ -123,6 +124,23 @@ def tokenizer_of(definition: str) -> ByteTokenizer:
     return ByteTokenizer(definition)
 
 
+def segments(encoded: Iterable[tuple[pa.Array, np.ndarray, np.ndarray]]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Consecutive runs of documents (their ids, token ids and lengths) put together until they have ``SEGMENT_IDS``."""
+    held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
+
+    def joined() -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        doc_ids, ids, lengths = zip(*held, strict=True)
+        held.clear()
+        return pa.concat_arrays(doc_ids), np.concatenate(ids), np.concatenate(lengths)
+
+    for run in encoded:
+        held.append(run)
+        if sum(len(ids) for _, ids, _ in held) >= SEGMENT_IDS:
+            yield joined()
+    if held:
+        yield joined()
+
+
 def write_token_files(documents: DataFrame, tokenizer_path: str, path: str) -> None:
     """Encode every text and write the files to a new folder; a NULL text counts as empty, a NULL ``doc_id`` sorts first."""
     with open(tokenizer_path, encoding="utf-8") as file:
@@ -130,12 +148,12 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, path: str) -> N
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part = tokenizer_of(shared.value), TaskContext.get().partitionId()
-        for segment, piece in enumerate(pieces(batches, "text", SEGMENT_BYTES)):
-            ids, lengths = tokenizer.encode(piece.column(1))
+        encoded = ((piece.column(0), *tokenizer.encode(piece.column(1))) for piece in pieces(batches, "text"))
+        for segment, (doc_ids, ids, lengths) in enumerate(segments(encoded)):
             distinct, weights = frequencies(ids)
             codes = encode_blocks(ids, distinct, weights)
             row = {
-                "part": part, "segment": segment, "n_ids": len(ids), "doc_ids": piece.column(0).to_pylist(), "lengths": lengths,
+                "part": part, "segment": segment, "n_ids": len(ids), "doc_ids": doc_ids.to_pylist(), "lengths": lengths,
                 "distinct": distinct, "weights": weights, "codes": codes, "checksums": [crc32(code) for code in codes],
             }
             yield pa.RecordBatch.from_pylist([row], schema=FILE_SCHEMA)

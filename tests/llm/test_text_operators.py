@@ -133,6 +133,16 @@ def test_token_files_round_trip(spark, documents, texts, tmp_path):
         start += len(expected)
 
 
+def test_a_segment_takes_documents_until_it_is_full(monkeypatch):
+    monkeypatch.setattr(token_files, "SEGMENT_IDS", 10)
+    runs = [(pa.array([2 * k, 2 * k + 1]), np.full(4, k, np.int32), np.array([1, 3])) for k in range(5)]
+    found = [(doc_ids.to_pylist(), ids.tolist(), lengths.tolist()) for doc_ids, ids, lengths in token_files.segments(runs)]
+    assert found == [
+        ([0, 1, 2, 3, 4, 5], [0] * 4 + [1] * 4 + [2] * 4, [1, 3] * 3),
+        ([6, 7, 8, 9], [3] * 4 + [4] * 4, [1, 3] * 2),
+    ]
+
+
 def test_cuts_change_no_token():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         tokenizer = token_files.ByteTokenizer(file.read())
